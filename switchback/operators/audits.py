@@ -1,0 +1,101 @@
+"""Reports on what ingestion skipped, repaired, replaced or lost."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from switchback.functions.parsing import base_name, discarded_offset_minutes
+from switchback.functions.sql import named
+from switchback.schemas import POINT, POINT_MEASURES
+from switchback.scratch import materialize
+from switchback.sources.archives import VERSION_ORDER
+from switchback.sources.point_csv import field_text, with_typed_fields
+
+
+def list_documents(parsed: DataFrame) -> DataFrame:
+    """Name, size, status and element counts of every parsed document."""
+    return parsed.withColumn("file_name", base_name("source_path")).select(
+        "source_path", "file_name", "size_bytes", "status", "n_tracks", "n_segments", "n_points"
+    )
+
+
+def audit_archives(entries: DataFrame) -> DataFrame:
+    """For each unpacked archive: whether it could be read, and how many of its GPX files no later one replaced."""
+    entries = materialize(entries.drop("content", "sha256"), "archive-entries")
+    kept = (
+        entries.where("file_name IS NOT NULL")
+        .groupBy("file_name")
+        .agg(*named(archive_id=f"max_by(archive_id, {VERSION_ORDER})"))
+        .selectExpr("archive_id", "true AS is_kept")
+    )
+    archives = (
+        entries.unionByName(kept, allowMissingColumns=True)
+        .groupBy("archive_id")
+        .agg(
+            *named(
+                is_sound="count(damage) = 0",
+                n_members="max(n_members)",
+                n_gpx="count(file_name)",
+                gpx_bytes="coalesce(sum(size_bytes), 0)",
+                n_kept="count(is_kept)",
+                n_replaced="count(file_name) - count(is_kept)",
+            )
+        )
+    )
+    return archives.selectExpr(
+        "archive_id",
+        "CASE WHEN NOT is_sound THEN 'damaged' WHEN n_gpx = 0 THEN 'no_gpx' ELSE 'ok' END AS status",
+        *(f"IF(is_sound, {n}, NULL) AS {n}" for n in ("n_members", "n_gpx", "gpx_bytes", "n_kept", "n_replaced")),
+    )
+
+
+def audit_times(document_fixes: DataFrame) -> DataFrame:
+    """For each document: how many times were absent, unreadable, repaired or fine, and the worst repair."""
+    fixes = document_fixes.withColumn("discarded_min", discarded_offset_minutes("time_text"))
+    is_written = r"(time_text RLIKE r'\S') IS TRUE"
+    return fixes.groupBy("source_path").agg(
+        *named(
+            n_absent=f"count_if(NOT {is_written})",
+            n_invalid=f"count_if({is_written} AND time IS NULL)",
+            n_repaired="count_if(time IS NOT NULL AND discarded_min IS NOT NULL)",
+            n_valid="count_if(time IS NOT NULL AND discarded_min IS NULL)",
+            max_discarded_min="max(IF(time IS NOT NULL, discarded_min, NULL))",
+            first_time="min(time)",
+            last_time="max(time)",
+        )
+    )
+
+
+def multi_track_activities(measured_points: DataFrame) -> DataFrame:
+    """File names that cover several tracks: the distance a summary reports, beside that of all the tracks."""
+    tracks = measured_points.groupBy("file_name", "source_path", "trk_idx", "activity_type").agg(
+        *named(length_m="max(distance_m)")
+    )
+    activities = tracks.groupBy("file_name").agg(
+        *named(
+            n_files="count(DISTINCT source_path)",
+            n_tracks="count(*)",
+            n_types="count(DISTINCT activity_type)",
+            reported_m="max(length_m)",
+            summed_m="sum(length_m)",
+        )
+    )
+    return activities.where("n_tracks >= 2")
+
+
+def audit_csv_records(records: DataFrame) -> DataFrame:
+    """One row for each rejected line, each padded line, and each value that is written but reads as null."""
+
+    def finding(condition: str, problem: str, raw_text: str) -> str:
+        return f"IF({condition}, struct({problem} AS problem, {raw_text} AS raw_text), NULL)"
+
+    faults = [finding(f"size(fields) < {len(POINT)}", "'short_line'", "csv_line")] + [
+        finding(rf"{name} IS NULL AND {field_text(name)} RLIKE r'\S'", f"'bad_{name}'", field_text(name))
+        for name in (*POINT_MEASURES, "time")
+    ]
+    return with_typed_fields(records).selectExpr(
+        "line_no",
+        f"""inline(IF(rejection IS NULL, array_compact(array({", ".join(faults)})),
+                      array(struct(rejection AS problem, csv_line AS raw_text))))""",
+        "rejection IS NOT NULL AS rejected",
+    )
