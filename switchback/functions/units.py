@@ -32,4 +32,4 @@ def speed_kmh(metres: str, seconds: str) -> Column:
 
 def fixed_point_text(value: str, decimals: int) -> Column:
     """The number with exactly that many decimals and no grouping or exponent, in every locale."""
-    return F.expr(f"format_string('%.{decimals:d}f', DOUBLE({value}))")
+    return F.expr(f"CASE WHEN {value} IS NOT NULL THEN format_string('%.{decimals:d}f', DOUBLE({value})) END")

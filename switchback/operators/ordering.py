@@ -229,20 +229,15 @@ def _assign_blocks(
         located = rows.withColumn("_fences", fences.scalar())
 
     # Binary search for the number of fences at or before the row, unrolled so that it runs in generated code.
-    located = located.selectExpr("*", f"struct({', '.join(order)}) AS _position", "0 AS _passed")
+    # Casting once and setting bits keeps that code small enough for the JVM to compile, even at full depth.
+    position = F.struct(*order).cast(fences.schema["_fences"].dataType.elementType)
+    located = located.select("*", *named(_position=position, _is_cut="_fences IS NOT NULL", _passed="0"))
     for bit in reversed(range(max_fences.bit_length())):
-        further = f"_passed + {2**bit}"
-        located = located.withColumn(
-            "_passed", F.expr(f"IF(get(_fences, {further} - 1) <= _position, {further}, _passed)")
-        )
-
-    def placement(shift: int) -> str:
-        block = f"IF(_fences IS NULL, 0, (_passed + 1) DIV 3 + {1 + shift})"
-        return f"struct({block} AS _block, {shift != 0} AS _margin)"
+        step = f"IF(get(_fences, _passed | {2**bit - 1}) <= _position, _passed | {2**bit}, _passed)"
+        located = located.withColumn("_passed", F.expr(step))
 
-    own, following, preceding = placement(0), placement(1), placement(-1)
+    # Between a cut's first two fences a row is also lent to the next block, between its last two to the previous.
+    shifts = "CASE _passed % 3 WHEN 1 THEN array(0, 1) WHEN 2 THEN array(0, -1) ELSE array(0) END"
     return located.selectExpr(
-        *rows.columns,
-        f"""inline(CASE _passed % 3 WHEN 1 THEN array({own}, {following})
-                                    WHEN 2 THEN array({own}, {preceding}) ELSE array({own}) END)""",
-    )
+        *rows.columns, "explode(array(IF(_is_cut, (_passed + 4) DIV 3, 0))) AS _home", f"explode({shifts}) AS _shift"
+    ).selectExpr(*rows.columns, "_home + _shift AS _block", "_shift <> 0 AS _margin")

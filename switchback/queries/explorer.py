@@ -184,12 +184,18 @@ def publish_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishing.publish_report(summarise_points(points, track_ids=True), points, scratch_path(spark, "report")).table
 
 
+def _in_range(measure: str, bound: str) -> str:
+    return f"""{measure} IS NOT NULL
+        AND (min_{bound} IS NULL OR isnan(min_{bound}) OR {measure} >= min_{bound})
+        AND (max_{bound} IS NULL OR isnan(max_{bound}) OR {measure} <= max_{bound})"""
+
+
 _SAVED_MATCHES = f"""
 SELECT * FROM saved_selections, ({ACTIVITY_SUMMARY_SQL})
 WHERE (activity_types IS NULL OR list_contains(activity_types, activity_type))
-    AND total_distance_km BETWEEN coalesce(nullif(min_km, 'nan'), '-inf') AND coalesce(max_km, 'inf')
-    AND round(total_dplus_m, 6) BETWEEN coalesce(nullif(min_dplus_m, 'nan'), '-inf') AND coalesce(max_dplus_m, 'inf')
-    AND duration_h BETWEEN coalesce(nullif(min_hours, 'nan'), '-inf') AND coalesce(max_hours, 'inf')"""
+    AND {_in_range("total_distance_km", "km")}
+    AND {_in_range("round(total_dplus_m, 6)", "dplus_m")}
+    AND {_in_range("duration_h", "hours")}"""
 
 
 def selection_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording Python call sites costs a dozen JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs generate far more than the default 100 classes, and an evicted one is compiled and warmed up anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

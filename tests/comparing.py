@@ -63,3 +63,8 @@ def _same(value, other) -> bool:
     if isinstance(value, float) and isinstance(other, (float, int)):
         return math.isclose(value, other, rel_tol=1e-9, abs_tol=1e-7)
     return value == other
+
+
+def only(rows: list[dict], *names: str) -> list[dict]:
+    """The rows with just these columns, in this order."""
+    return [{name: row[name] for name in names} for row in rows]
