@@ -14,11 +14,13 @@ from switchback.operators.selection import DEFAULT_ROUTE_COUNT, Selection
 from switchback.plans import enrichment, ingest, publishing
 from switchback.plans.preparation import Preparation
 from switchback.plans.results import JobResult
+from switchback.queries import catalogue
 from switchback.scratch import temporary_tables
 from switchback.session import build_session
 from switchback.sources.archives import read_gpx_archives
 from switchback.sources.gpx import read_gpx_documents
 from switchback.sources.point_csv import read_csv_lines, read_enriched
+from switchback.sources.tables import store_table
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -56,6 +58,12 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> JobResult:
     return publishing.publish_report(summary, enriched, args.output, selection, args.markers, args.routes)
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> JobResult:
+    path = f"{args.output}/{args.name}"
+    table = store_table(catalogue()[args.name](spark, args.input), path)
+    return JobResult(table, {"path": path, "n_rows": table.count()})
+
+
 def _settings(args: argparse.Namespace) -> Enrichment:
     return Enrichment(args.window, args.epsilon_m, args.max_jump_m, args.time_zone)
 
@@ -94,4 +102,7 @@ def _parser() -> argparse.ArgumentParser:
         report.add_argument(measure, nargs=2, type=float, default=(None, None), metavar=("MIN", "MAX"))
     report.add_argument("--markers", type=int, default=DEFAULT_MARKER_COUNT, help="starts on the map")
     report.add_argument("--routes", type=int, default=DEFAULT_ROUTE_COUNT, help="routes on the map")
+
+    query = command("query", _query, "store the result of a ready-made query", "folder of input tables")
+    query.add_argument("name", choices=sorted(catalogue()), metavar="name", help="one of %(choices)s")
     return parser

@@ -54,6 +54,11 @@ def decode_utf8(content: str) -> Column:
     return F.expr(f"try_validate_utf8(CAST({content} AS STRING))")
 
 
+def lacks_noncharacters_sql(text: str) -> str:
+    """SQL for whether the text is free of the two characters that XML forbids but `from_xml` lets through."""
+    return f"NOT contains({text}, '\ufffe') AND NOT contains({text}, '\uffff')"
+
+
 def base_name(path: str) -> Column:
     """What follows the last slash."""
     return F.expr(f"substring_index({path}, '/', -1)")

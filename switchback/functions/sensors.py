@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from switchback.functions.parsing import parse_number_sql
+from switchback.functions.parsing import lacks_noncharacters_sql, parse_number_sql
 from switchback.functions.sql import double
 from switchback.functions.units import KMH_PER_METRE_PER_SECOND
 
@@ -15,6 +15,7 @@ LEAST_KMH_READING = 50
 
 _WRAPPER = "switchback.extensions"
 _NAME = r"[A-Za-z_][\w.-]*+(?::[A-Za-z_][\w.-]*+)?"
+_READING = rf"<[^/>]*{SPEED_TAG}[^/>]*+>([^<]*+)"
 _PLAIN_TEXT = r"[\w \t\r\n.,:;/+-]*+"
 # Elements that hold only text elements, without attributes or entities: what devices nearly always write.
 _TWO_PLAIN_LEVELS = (
@@ -25,17 +26,16 @@ _TWO_PLAIN_LEVELS = (
 def sensor_speed(extensions: str) -> Column:
     """The last readable speed among the children of the fragment's top-level elements, as recorded.
 
-    Fragments of the usual shape are read by pattern. Only the others pay for a DOM, and they are checked
-    first because `xpath` fails the job on malformed XML, which simply has no readings.
+    Fragments of the usual shape are read by one pattern. The others are first checked by an XML parser, since
+    malformed XML has no readings. `xpath` is no option: it builds a DOM per row and fails the job on odd input.
     """
     wrapped = f"concat('<{_WRAPPER}>', {extensions}, '</{_WRAPPER}>')"
+    is_well_formed = f"""NOT contains({extensions}, '</{_WRAPPER}') AND {lacks_noncharacters_sql(extensions)}
+        AND from_xml({wrapped}, '_corrupt_record STRING')._corrupt_record IS NULL"""
     texts = f"""CASE
         WHEN {extensions} IS NULL OR NOT contains({extensions}, '{SPEED_TAG}') THEN NULL
-        WHEN {extensions} RLIKE r'{_TWO_PLAIN_LEVELS}'
-            THEN regexp_extract_all({extensions}, r'<[^/>]*{SPEED_TAG}[^>]*+>([^<]*+)')
-        WHEN NOT contains({extensions}, '</{_WRAPPER}')
-            AND from_xml({wrapped}, '_corrupt_record STRING')._corrupt_record IS NULL
-            THEN xpath({wrapped}, '/*/*/*[contains(name(), "{SPEED_TAG}")]/text()')
+        WHEN {extensions} RLIKE r'{_TWO_PLAIN_LEVELS}' THEN regexp_extract_all({extensions}, r'{_READING}')
+        WHEN {is_well_formed} THEN regexp_extract_all({_second_level_tags(extensions)}, r'{_READING}')
     END"""
     return F.expr(f"try_element_at(array_compact(transform({texts}, text -> {parse_number_sql('text')})), -1)")
 
@@ -43,3 +43,16 @@ def sensor_speed(extensions: str) -> Column:
 def speed_to_kmh(reading: str) -> Column:
     """A sensor reading in km/h. Devices do not state their unit, so it is told from the size of the value."""
     return F.expr(f"IF({reading} < {LEAST_KMH_READING}, ({reading}) * {double(KMH_PER_METRE_PER_SECOND)}, {reading})")
+
+
+def _second_level_tags(fragment: str) -> str:
+    """SQL for the start tags one level down in well-formed XML, without attributes, each with the text after it."""
+    unmarked = rf"regexp_replace({fragment}, r'(?s)<!--.*?-->|<\?.*?\?>|<!\[CDATA\[(?:([^<]*?)|.*?)\]\]>', '$1')"
+    bare = rf"""regexp_replace({unmarked}, r'(<[^\s>]++)\s(?:[^>/"\x27]++|"[^"]*+"|\x27[^\x27]*+\x27)*+', '$1')"""
+    descent = r"CASE WHEN startswith(tag, '</') THEN -1 WHEN tag RLIKE r'\A[^>]*/>' THEN 0 ELSE 1 END"
+    return f"""aggregate(
+        regexp_extract_all({bare}, '<[^<]*+', 0),
+        struct(0 AS depth, '' AS tags),
+        (seen, tag) -> struct(
+            seen.depth + {descent} AS depth,
+            IF(seen.depth = 1 AND contains(tag, '{SPEED_TAG}'), concat(seen.tags, tag), seen.tags) AS tags)).tags"""

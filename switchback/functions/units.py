@@ -30,6 +30,11 @@ def speed_kmh(metres: str, seconds: str) -> Column:
     return F.expr(f"CASE WHEN {seconds} > 0 THEN ({metres}) / ({seconds}) * {double(KMH_PER_METRE_PER_SECOND)} END")
 
 
+def rounded(value: str, decimals: int) -> Column:
+    """The number rounded in plain arithmetic. Spark's `round` takes every value through text and a decimal."""
+    return F.expr(f"IF(abs({value}) < {2**52}, rint(({value}) * {10**decimals}) / {10**decimals}, {value})")
+
+
 def fixed_point_text(value: str, decimals: int) -> Column:
     """The number with exactly that many decimals and no grouping or exponent, in every locale."""
     return F.expr(f"CASE WHEN {value} IS NOT NULL THEN format_string('%.{decimals:d}f', DOUBLE({value})) END")

@@ -121,7 +121,9 @@ def weekly_streaks(summary: DataFrame, uploads: DataFrame, time_zone: str = HOME
         .agg(*named(n_activities="count(*)", total_km=TOTALS["total_km"]))
     )
     streaks = (
-        weeks.selectExpr("*", "unix_date(week) - 7 * row_number() OVER (PARTITION BY athlete_id ORDER BY week) AS streak")
+        weeks.selectExpr(
+            "*", "unix_date(week) - 7 * row_number() OVER (PARTITION BY athlete_id ORDER BY week) AS streak"
+        )
         .groupBy("athlete_id", "streak")
         .agg(
             *named(
@@ -158,7 +160,9 @@ def athlete_exploration(points: DataFrame, uploads: DataFrame, time_zone: str =
         .groupBy("athlete_id", "month_start")
         .agg(*named(n_cells="count(*)", n_new_cells="count_if(n_earlier_months = 0)"))
     )
-    return months.selectExpr("*", "sum(n_new_cells) OVER (PARTITION BY athlete_id ORDER BY month_start) AS n_cells_so_far")
+    return months.selectExpr(
+        "*", "sum(n_new_cells) OVER (PARTITION BY athlete_id ORDER BY month_start) AS n_cells_so_far"
+    )
 
 
 def _owned_and_timed(summary: DataFrame, uploads: DataFrame) -> DataFrame:

@@ -15,7 +15,11 @@ HISTOGRAM_BINS = 50
 
 # Display columns, each with the measure it shows and its number of decimals.
 KPI_TEXTS = {"km_text": ("total_km", 1), "dplus_text": ("total_dplus_m", 0), "hours_text": ("total_h", 1)}
-TOOLTIP_TEXTS = {"km_text": ("total_distance_km", 1), "dplus_text": ("total_dplus_m", 0), "hours_text": ("duration_h", 1)}
+TOOLTIP_TEXTS = {
+    "km_text": ("total_distance_km", 1),
+    "dplus_text": ("total_dplus_m", 0),
+    "hours_text": ("duration_h", 1),
+}
 
 
 def format_measures(rows: DataFrame, texts: Mapping[str, tuple[str, int]] = TOOLTIP_TEXTS) -> DataFrame:
@@ -25,7 +29,8 @@ def format_measures(rows: DataFrame, texts: Mapping[str, tuple[str, int]] = TOOL
 
 def activity_kpis(selected: DataFrame) -> DataFrame:
     """One row with the number, distance, gain and duration of the activities, as numbers and as text."""
-    return format_measures(selected.agg(*named(n_activities="count(*)", has_matches="count(*) > 0", **TOTALS)), KPI_TEXTS)
+    figures = selected.agg(*named(n_activities="count(*)", has_matches="count(*) > 0", **TOTALS))
+    return format_measures(figures, KPI_TEXTS)
 
 
 def activity_type_counts(selected: DataFrame) -> DataFrame:

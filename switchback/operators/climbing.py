@@ -55,7 +55,7 @@ def detect_climbs(
         f"end_idx > start_idx AND length_m >= {double(min_length_m)} AND round(gain_m, 3) >= {double(min_gain_m)}"
     )
     return climbs.selectExpr(
-        "file_name", "start_idx", "end_idx", "length_m", "gain_m", "try_divide(100 * gain_m, length_m) AS grade_pct", "elapsed_s"
+        "* EXCEPT (ascent_no, elapsed_s)", "try_divide(100 * gain_m, length_m) AS grade_pct", "elapsed_s"
     )
 
 

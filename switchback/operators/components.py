@@ -29,7 +29,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.toDF("a", "b")
     merges: list[DataFrame] = []
     while True:
-        edges = materialize(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges")
+        undirected = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        edges = materialize(undirected.distinct(), "edges")
         n_shares = max(math.ceil(edges.count() / share_edges), 1)
         seed = len(merges)
         offers = (
@@ -46,8 +47,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges.append(merge)
         if n_shares == 1:
             break
-        for _ in "ab":
-            edges = edges.join(merge.toDF("a", "merged"), "a").selectExpr("b AS a", "merged AS b")
+        edges = edges.join(merge.toDF("a", "new_a"), "a").join(merge.toDF("b", "new_b"), "b")
+        edges = edges.selectExpr("new_a AS a", "new_b AS b")
 
     components = merges.pop()
     for merge in reversed(merges):

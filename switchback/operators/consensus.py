@@ -28,7 +28,10 @@ _SPOTS_PER_DEGREE = 5000
 
 
 def consensus_routes(
-    points: DataFrame, routes: DataFrame, min_recordings: int = MIN_RECORDINGS, settings: Enrichment = DEFAULT_ENRICHMENT
+    points: DataFrame,
+    routes: DataFrame,
+    min_recordings: int = MIN_RECORDINGS,
+    settings: Enrichment = DEFAULT_ENRICHMENT,
 ) -> DataFrame:
     """The vertices of each route of `habitual_routes` that was recorded at least `min_recordings` times.
 
@@ -36,8 +39,8 @@ def consensus_routes(
     it, and their root-mean-square `spread_m`. Detours that most recordings do not take are left out.
     """
     frequent = materialize(routes.where(f"route_size >= {min_recordings:d}"), "frequent-routes")
-    steps = measure_steps(points.join(frequent.drop("n_cells"), "file_name"), settings)
-    segments = materialize(_segments(steps), "segments")
+    steps = measure_steps(points, settings)
+    segments = materialize(_segments(steps, frequent), "segments")
     guide = segments.join(_most_typical(frequent), "file_name", "left_semi")
     marks = materialize(_marks(steps.regroup(guide, ["route_name"], ["time_order", "row_no"])), "marks")
 
@@ -70,9 +73,9 @@ def _wrapped(degrees: str) -> str:
     return f"(pmod({degrees} + 180, 360) - 180)"
 
 
-def _segments(steps: OrderedGroups) -> DataFrame:
+def _segments(steps: OrderedGroups, routes: DataFrame) -> DataFrame:
     """The straight stretches between consecutive usable points: their middle, extent and altitudes."""
-    ends = steps.derive(from_lat=steps.lag("lat"), from_lon=steps.lag("lon")).to_frame()
+    ends = steps.derive(from_lat=steps.lag("lat"), from_lon=steps.lag("lon")).attach(routes).to_frame()
     return (
         ends.where(is_usable_position() & is_usable_position("from_lat", "from_lon"))
         .withColumn("length_m", haversine_distance("lat", "lon", "from_lat", "from_lon"))
@@ -97,18 +100,18 @@ def _segments(steps: OrderedGroups) -> DataFrame:
 def _most_typical(routes: DataFrame) -> DataFrame:
     """For each route, the recording whose footprint is nearest to the mean size: neither cut short nor astray."""
     sizes = routes.groupBy("route_name", "n_cells").agg(*named(file_name="min(file_name)", n="count(*)"))
-    deviations = sizes.selectExpr(
-        "*", "abs(n_cells - sum(n * n_cells) OVER (PARTITION BY route_name) / sum(n) OVER (PARTITION BY route_name)) AS off"
-    )
+    # The window sees one row for each distinct size.
+    mean_size = "sum(n * n_cells) OVER (PARTITION BY route_name) / sum(n) OVER (PARTITION BY route_name)"
+    deviations = sizes.selectExpr("*", f"abs(n_cells - {mean_size}) AS off")
     return deviations.groupBy("route_name").agg(*named(file_name="min(struct(off, file_name)).file_name"))
 
 
 def _marks(guide: OrderedGroups) -> DataFrame:
     """Positions at even distances along the guide's segments."""
     travelled = guide.accumulate(end_m=Running("sum", "length_m")).to_frame()
-    marks = travelled.selectExpr(
-        "*", f"explode(sequence(floor((end_m - length_m) / {MARK_SPACING_M}), floor(end_m / {MARK_SPACING_M}))) AS mark_no"
-    ).selectExpr("*", f"(mark_no * {MARK_SPACING_M} - end_m) / length_m + 0.5 AS along")
+    nearby = f"sequence(floor((end_m - length_m) / {MARK_SPACING_M}), floor(end_m / {MARK_SPACING_M}))"
+    marks = travelled.selectExpr("*", f"explode({nearby}) AS mark_no")
+    marks = marks.selectExpr("*", f"(mark_no * {MARK_SPACING_M} - end_m) / length_m + 0.5 AS along")
     return marks.where("along >= -0.5 AND along < 0.5").selectExpr(
         "route_name",
         "route_size",

@@ -47,7 +47,8 @@ def explored_regions(points: DataFrame) -> DataFrame:
     cells = visits.select("cell").distinct()
     # East, and the three cells to the north. The other four neighbours find this cell from their side.
     onward = f"array(cell + 1, cell + {CELL_ID_ROW - 1}, cell + {CELL_ID_ROW}, cell + {CELL_ID_ROW + 1})"
-    touching = cells.selectExpr("cell AS origin", f"explode({onward}) AS neighbour").join(cells.toDF("neighbour"), "neighbour")
+    neighbours = cells.selectExpr("cell AS origin", f"explode({onward}) AS neighbour")
+    touching = neighbours.join(cells.toDF("neighbour"), "neighbour")
     regions = with_component(visits, "cell", connected_components(touching)).groupBy("component")
     return regions.agg(
         *named(

@@ -113,7 +113,8 @@ def elapsed_seconds(activities: OrderedGroups) -> OrderedGroups:
     clocked = activities.accumulate(
         start_time=Running("min", "time"), has_clock=Running("max", f"{activities.lag('time', -1)} IS NOT NULL")
     )
-    return clocked.derive(time_s=seconds_between("start_time", "time")).derive(time_s="IF(has_clock, time_s, point_idx)")
+    elapsed = clocked.derive(time_s=seconds_between("start_time", "time"))
+    return elapsed.derive(time_s="IF(has_clock, time_s, point_idx)")
 
 
 def assign_track_ids(per_activity: DataFrame, n_activities: int | None = None) -> DataFrame:

@@ -126,7 +126,8 @@ def habitual_routes(
     missed = shapes.similar(_pairs_across_drafts(shapes, drafts)).drop("similarity")
     routes = with_component(shapes.members, "shape", connected_components(drafts.union(missed)))
     names = routes.groupBy("component").agg(*named(route_name="min(file_name)", route_size="count(*)"))
-    return routes.join(materialize(names, "routes"), "component").select("file_name", "n_cells", "route_name", "route_size")
+    named_routes = routes.join(materialize(names, "routes"), "component")
+    return named_routes.select("file_name", "n_cells", "route_name", "route_size")
 
 
 def approx_similar_routes(
@@ -221,7 +222,8 @@ def _pairs_above_bars(shapes: _Shapes, bars: DataFrame) -> DataFrame:
     the join key keeps a demanding shape away from all entries that lie too deep.
     """
     leads = shapes.leads.drop("min_hashes")
-    probes = leads.join(bars, "shape").where("100 * n_left >= bar_pct * n_cells").selectExpr("*", "bar_pct DIV 10 AS tens")
+    probes = leads.join(bars.selectExpr("*", "bar_pct DIV 10 AS tens"), "shape")
+    probes = probes.where("100 * n_left >= bar_pct * n_cells")
     entries = leads.selectExpr("*", f"explode(sequence({shapes.min_pct // 10}L, 10 * n_left DIV n_cells)) AS tens")
     pairs = spread_join(probes, as_other(entries, ["cell", "tens"]), ["cell", "tens"])
     return pairs.where(f"shape <> other_shape AND {_reaches('least(n_left, other_n_left)', 'bar_pct')}")

@@ -53,12 +53,9 @@ def near_pairs(
     """
     side, radius = double(_CUBE_RADII * radius_m), double(radius_m)
     cube = [f"_cube_{axis}" for axis in "xyz"]
+    reach = {axis: f"floor(({axis} - {radius}) / {side}), floor(({axis} + {radius}) / {side})" for axis in "xyz"}
     touching = left.select("*", *earth_centred()).selectExpr(
-        *left.columns,
-        *(
-            f"explode(sequence(floor(({axis} - {radius}) / {side}), floor(({axis} + {radius}) / {side}))) AS _cube_{axis}"
-            for axis in "xyz"
-        ),
+        *left.columns, *(f"explode(sequence({reach[axis]})) AS _cube_{axis}" for axis in "xyz")
     )
     inside = right.select("*", *earth_centred()).selectExpr(
         *right.columns, *(f"floor({axis} / {side}) AS _cube_{axis}" for axis in "xyz")

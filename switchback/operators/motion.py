@@ -13,7 +13,7 @@ from switchback.functions.geo import ground_distance
 from switchback.functions.parsing import base_name, finite
 from switchback.functions.sensors import sensor_speed, speed_to_kmh
 from switchback.functions.sql import double, named
-from switchback.functions.units import seconds_between, speed_kmh
+from switchback.functions.units import rounded, seconds_between, speed_kmh
 from switchback.operators.ordering import OrderedGroups, Running, order_groups
 from switchback.operators.ranking import exact_median
 from switchback.schemas import FIX_KEY, MEASURED_POINT
@@ -40,8 +40,8 @@ def positive_rise(ele: str, previous_ele: str) -> Column:
 
 def order_fixes(fixes: DataFrame) -> OrderedGroups:
     """The fixes of each track in recorded order, copies counted once. Every column of `fixes` is shuffled."""
-    measures = [name for name in ("lat", "lon", "ele") if name in fixes.columns]
-    return order_groups(fixes.withColumns({name: finite(name) for name in measures}), TRACK_KEY, _TRACK_ORDER).distinct()
+    measures = {name: finite(name) for name in ("lat", "lon", "ele") if name in fixes.columns}
+    return order_groups(fixes.withColumns(measures), TRACK_KEY, _TRACK_ORDER).distinct()
 
 
 def gps_step_distance(tracks: OrderedGroups, max_jump_m: float = MAX_JUMP_M) -> OrderedGroups:
@@ -106,9 +106,9 @@ def measure_points(document_fixes: DataFrame, max_jump_m: float = MAX_JUMP_M) ->
 
 def format_points(measured: DataFrame) -> DataFrame:
     """Name each fix after its file and round its measures, which happens only after they were summed."""
-    sources = {"altitude_m": "ele", "distance_m": "distance_m", "dplus_m_cum": "dplus_m_cum", "speed_kmh": "speed_kmh"}
-    rounded = {name: F.round(source, STORED_DECIMALS) for name, source in sources.items()}
-    return measured.withColumns({"file_name": base_name("source_path"), **rounded}).selectExpr(*MEASURED_POINT)
+    measures = {name: rounded(name, STORED_DECIMALS) for name in ("distance_m", "dplus_m_cum", "speed_kmh")}
+    stored = {"file_name": base_name("source_path"), "altitude_m": rounded("ele", STORED_DECIMALS), **measures}
+    return measured.withColumns(stored).selectExpr(*MEASURED_POINT)
 
 
 def sensor_speed_agreement(speeds: DataFrame) -> DataFrame:

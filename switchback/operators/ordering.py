@@ -98,7 +98,7 @@ class OrderedGroups:
         return replace(self, rows=rows.distinct())
 
     def attach(self, per_group: DataFrame) -> OrderedGroups:
-        """Join a table that has one row for every group, without gathering a large group in one task."""
+        """Inner-join a table with at most one row per group, without gathering a large group in one task."""
         settled = self._settle()
         if not self.is_split:
             return replace(settled, rows=settled.rows.join(per_group, list(self.keys)))

@@ -66,9 +66,8 @@ def start_place_clusters(
     lonely = neighbours.groupBy("file_name").count().where(f"count < {min_starts:d}").select("file_name")
     cores = materialize(starts.join(lonely, "file_name", "left_anti"), "cores")
 
-    grouped = with_component(
-        cores.selectExpr("file_name", "STRING(cube) AS node"), "node", connected_components(_linked_cubes(cores, side, radius_m))
-    )
+    components = connected_components(_linked_cubes(cores, side, radius_m))
+    grouped = with_component(cores.selectExpr("file_name", "STRING(cube) AS node"), "node", components)
     names = materialize(grouped.groupBy("component").agg(*named(place_name="min(file_name)")), "place-names")
     core_places = grouped.join(names, "component").select("file_name", "place_name")
     other_places = (
@@ -88,7 +87,8 @@ def _usable_starts(summary: DataFrame) -> DataFrame:
 
 def _box(side: float, level: int) -> str:
     """SQL for the box that holds `x`, `y`, `z`. Level 0 is the cube."""
-    return "struct(" + ", ".join(f"floor({axis} / {double(side)} * {_BOX_SPLIT**level}) AS {axis}" for axis in "xyz") + ")"
+    numbers = ", ".join(f"floor({axis} / {double(side)} * {_BOX_SPLIT**level}) AS {axis}" for axis in "xyz")
+    return f"struct({numbers})"
 
 
 def _boxes(cores: DataFrame, side: float, level: int) -> DataFrame:

@@ -91,5 +91,7 @@ def duplicate_activities(points: DataFrame) -> DataFrame:
     return (
         find_copies(traces.where("n_located > 0"))
         .where("n_copies > 1")
-        .selectExpr("file_name", "original AS kept_file_name", "file_name = original AS is_kept", "n_copies", "n_points")
+        .selectExpr(
+            "file_name", "original AS kept_file_name", "file_name = original AS is_kept", "n_copies", "n_points"
+        )
     )

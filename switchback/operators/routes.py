@@ -23,6 +23,7 @@ from switchback.scratch import materialize
 
 DEFAULT_MARKER_COUNT = 50
 
+_MAX_FILTER_NAMES = 200
 _TOTALS = ("activity_type", "total_distance_km", "total_dplus_m")
 
 
@@ -52,13 +53,16 @@ def longest_located_activities(selected: DataFrame, n: int = DEFAULT_MARKER_COUN
 
 def start_markers(selected: DataFrame, n: int = DEFAULT_MARKER_COUNT) -> DataFrame:
     """A marker, with the figures of its tooltip, for the start of each of the `n` longest located activities."""
-    return longest_located_activities(selected, n).selectExpr(
-        "rank_no", "file_name", "activity_type", "lat_start", "lon_start", "total_distance_km", "total_dplus_m", "duration_h"
-    )
+    tooltip = ("total_distance_km", "total_dplus_m", "duration_h")
+    longest = longest_located_activities(selected, n)
+    return longest.selectExpr("rank_no", "file_name", "activity_type", "lat_start", "lon_start", *tooltip)
 
 
 def points_of_activities(points: DataFrame, activities: DataFrame) -> DataFrame:
-    """The points that belong to one of the activities."""
+    """The points that belong to one of the activities. A few names become a filter that the scan can skip by."""
+    names = [row.file_name for row in activities.select("file_name").take(_MAX_FILTER_NAMES + 1)]
+    if len(names) <= _MAX_FILTER_NAMES:
+        return points.where(F.col("file_name").isin(names))
     return points.join(activities, "file_name", "left_semi")
 
 

@@ -56,7 +56,10 @@ def filter_activities(summary: DataFrame, selection: Selection = EVERYTHING) ->
         "total_dplus_m": selection.dplus_m,
         "duration_h": selection.duration_h,
     }
-    tests = (_within(measure, *(double(math.nan if end is None else end) for end in ends)) for measure, ends in ranges.items())
+    tests = (
+        _within(measure, *(double(math.nan if end is None else end) for end in ends))
+        for measure, ends in ranges.items()
+    )
     return filter_activity_types(summary, selection.types).where(" AND ".join(tests))
 
 

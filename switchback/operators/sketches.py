@@ -63,9 +63,10 @@ def monthly_cell_sketches(points: DataFrame, time_zone: str = HOME_TIME_ZONE) ->
 
 def approx_explored_cells(sketches: DataFrame) -> DataFrame:
     """Distinct cells by type and month, with subtotals and a total. Filter the sketches first for any period."""
-    return sketches.cube("activity_short", "month_start").agg(
+    totals = sketches.cube("activity_short", "month_start").agg(
         *named(n_points="sum(n_points)", approx_cells="hll_sketch_estimate(hll_union_agg(sketch))")
-    ).selectExpr(
+    )
+    return totals.selectExpr(
         f"coalesce(activity_short, '{ALL_TYPES}') AS activity_short",
         f"coalesce(left(STRING(month_start), 7), '{ALL_PERIODS}') AS month_label",
         "n_points",

@@ -27,7 +27,9 @@ from switchback.schemas import SUMMARY, SUMMARY_FIGURES
 
 def activity_summary(enriched: DataFrame) -> DataFrame:
     """The summary of a table that is already enriched."""
-    figures = _aggregate(enriched, ["file_name", "track_id"], "point_idx", "activity_short", total_dplus_m="max(dplus_cum_m)")
+    figures = _aggregate(
+        enriched, ["file_name", "track_id"], "point_idx", "activity_short", total_dplus_m="max(dplus_cum_m)"
+    )
     return figures.selectExpr(*SUMMARY)
 
 

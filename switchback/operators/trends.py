@@ -20,9 +20,8 @@ ALL_PERIODS = "all"
 
 def totals_by_type_and_year(summary: DataFrame, time_zone: str = HOME_TIME_ZONE) -> DataFrame:
     """Totals, median and longest distance by type and starting year, with subtotals and a grand total."""
-    dated = summary.select(
-        "activity_type", "total_distance_km", "total_dplus_m", "duration_h", local_date("start_time", time_zone).alias("day")
-    )
+    day = local_date("start_time", time_zone).alias("day")
+    dated = summary.select("activity_type", "total_distance_km", "total_dplus_m", "duration_h", day)
     # Each activity counts in four rows. Unlike `cube`, spelling them out lets the median share the grouping.
     cells = materialize(dated, "dated-activities").withColumns(
         {
@@ -39,7 +38,9 @@ def totals_by_type_and_year(summary: DataFrame, time_zone: str = HOME_TIME_ZONE)
 def daily_totals(points: DataFrame, settings: Enrichment = DEFAULT_ENRICHMENT) -> DataFrame:
     """Distance and gain per local day and type. A step counts on the day it ends, so midnight splits an outing."""
     steps = measure_steps(points, settings).to_frame().where("time IS NOT NULL")
-    day_and_type = named(date=local_date("time", settings.time_zone), activity_short=normalize_activity("activity_type"))
+    day_and_type = named(
+        date=local_date("time", settings.time_zone), activity_short=normalize_activity("activity_type")
+    )
     return steps.groupBy(*day_and_type).agg(
         *named(
             n_points="count(*)",

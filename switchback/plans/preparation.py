@@ -56,13 +56,17 @@ class Preparation:
         files, seal = self._sealed(GPX_FILES)
         documents = files.select(*named(source_path="file_name", gpx_xml=decode_utf8("content")))
         max_jump_m = self.settings.max_jump_m
-        return self._stage(POINTS, (seal, max_jump_m), lambda: build_points(documents, self.output_dir, max_jump_m=max_jump_m))
+        return self._stage(
+            POINTS, (seal, max_jump_m), lambda: build_points(documents, self.output_dir, max_jump_m=max_jump_m)
+        )
 
     def enrich(self) -> JobResult:
         """Enrich the points, with their order in the document breaking ties in time."""
         measured, seal = self._sealed(POINTS)
         points = measured.selectExpr("*", "struct(trk_idx, seg_idx, pt_idx) AS row_no")
-        return self._stage(_ENRICHED, (seal, self.settings), lambda: store_enriched(points, self.output_dir, self.settings))
+        return self._stage(
+            _ENRICHED, (seal, self.settings), lambda: store_enriched(points, self.output_dir, self.settings)
+        )
 
     def summarise(self) -> JobResult:
         """Summarise the enriched points."""

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from switchback.operators import charts
@@ -44,7 +46,7 @@ def publish_report(
             "start_markers": start_markers(selected, n_markers),
             "route_points": route_points(points, selected, n_routes),
         }
-        stored = {name: store_table(view, f"{output_dir}/{name}") for name, view in views.items()}
+        stored = _store_side_by_side(views, output_dir)
     sizes = (
         table.selectExpr(f"'{name}' AS view_name", "count(*) AS n_rows", f"{n_selected}L AS n_selected")
         for name, table in stored.items()
@@ -63,4 +65,15 @@ def publish_heatmap(points: DataFrame, output_dir: str) -> JobResult:
 def publish_coverage(points: DataFrame, output_dir: str) -> JobResult:
     """Replace the monthly cell sketches, and estimate the ground covered from the stored sketches alone."""
     path = f"{output_dir}/{CELL_SKETCHES}"
-    return report("publish_coverage", approx_explored_cells(store_table(monthly_cell_sketches(points), path)), path=path)
+    sketches = store_table(monthly_cell_sketches(points), path)
+    return report("publish_coverage", approx_explored_cells(sketches), path=path)
+
+
+def _store_side_by_side(tables: dict[str, DataFrame], output_dir: str) -> dict[str, DataFrame]:
+    """Store tables at the same time, as most are far too small to keep a cluster busy on their own."""
+    with ThreadPoolExecutor(len(tables)) as pool:
+        writes = {
+            name: pool.submit(inheritable_thread_target(rows.sparkSession)(store_table), rows, f"{output_dir}/{name}")
+            for name, rows in tables.items()
+        }
+    return {name: write.result() for name, write in writes.items()}

@@ -26,7 +26,8 @@ totals AS (
         first(activity_type ORDER BY n_of_type DESC, activity_type) AS main_type
     FROM athletes LEFT JOIN owned USING (athlete_id) GROUP BY athlete_id, group_id)
 SELECT *,
-    CASE WHEN group_id IS NOT NULL THEN total_km / nullif(sum(total_km) OVER (PARTITION BY group_id), 0) END AS group_share
+    CASE WHEN group_id IS NOT NULL
+         THEN total_km / nullif(sum(total_km) OVER (PARTITION BY group_id), 0) END AS group_share
 FROM totals"""
 
 
@@ -71,12 +72,14 @@ def weekly_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WEEKLY_STREAKS_SQL = f"""
 WITH dated AS (SELECT *, date_trunc('week', day)::DATE AS monday FROM ({_OWNED}) WHERE day IS NOT NULL),
-numbered AS (SELECT *, monday - 7 * (dense_rank() OVER (PARTITION BY athlete_id ORDER BY monday))::INT AS run FROM dated),
+numbered AS (
+    SELECT *, monday - 7 * (dense_rank() OVER (PARTITION BY athlete_id ORDER BY monday))::INT AS run FROM dated),
 streaks AS (
     SELECT athlete_id, min(monday) AS first_week, max(monday) AS last_week, count(DISTINCT monday)::INT AS n_weeks,
         count(*) AS n_activities, coalesce(sum(total_distance_km), 0) AS total_km
     FROM numbered GROUP BY athlete_id, run)
-SELECT *, row_number() OVER (PARTITION BY athlete_id ORDER BY n_weeks DESC, first_week) = 1 AS is_longest FROM streaks"""
+SELECT *, row_number() OVER (PARTITION BY athlete_id ORDER BY n_weeks DESC, first_week) = 1 AS is_longest
+FROM streaks"""
 
 
 def athlete_exploration(spark: SparkSession, data_dir: str) -> DataFrame:

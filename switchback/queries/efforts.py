@@ -10,7 +10,8 @@ from switchback.queries.fragments import seconds
 from switchback.sources.tables import read_table
 
 _STEPS = f"""
-SELECT *, round(coalesce(distance_step_m, 0) * 100)::BIGINT AS step_cm, (sum(step_cm) OVER activity)::BIGINT AS progress,
+SELECT *, round(coalesce(distance_step_m, 0) * 100)::BIGINT AS step_cm,
+    (sum(step_cm) OVER activity)::BIGINT AS progress,
     epoch_us(time) - epoch_us(lag(time) OVER activity) AS step_us,
     altitude_smooth_m - lag(altitude_smooth_m) OVER activity AS rise
 FROM ({ENRICH_POINTS_SQL}) WINDOW activity AS (PARTITION BY file_name ORDER BY point_idx)"""
@@ -84,7 +85,8 @@ DETECT_CLIMBS_SQL = f"""
 WITH runs AS (
     SELECT *, count(*) FILTER (rise IS NULL OR rise < 0) OVER (PARTITION BY file_name ORDER BY point_idx) AS run
     FROM ({_STEPS}))
-SELECT file_name, min(point_idx) AS start_idx, max(point_idx) AS end_idx, (max(progress) - min(progress)) / 100 AS length_m,
+SELECT file_name, min(point_idx) AS start_idx, max(point_idx) AS end_idx,
+    (max(progress) - min(progress)) / 100 AS length_m,
     arg_max(altitude_smooth_m, point_idx) - arg_min(altitude_smooth_m, point_idx) AS gain_m,
     100 * gain_m / length_m AS grade_pct,
     {seconds("first(time ORDER BY point_idx)", "last(time ORDER BY point_idx)")} AS elapsed_s
@@ -115,7 +117,8 @@ def gain_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 GAIN_PARAMETER_SWEEP_SQL = f"""
-WITH sized AS (SELECT file_name, point_idx, altitude_m, unnest([1, 4, 7, 15]) AS window_size FROM ({ENRICH_POINTS_SQL})),
+WITH sized AS (
+    SELECT file_name, point_idx, altitude_m, unnest([1, 4, 7, 15]) AS window_size FROM ({ENRICH_POINTS_SQL})),
 smoothed AS (
     SELECT *, list_sort(list(altitude_m) FILTER (altitude_m IS NOT NULL) OVER (
             PARTITION BY file_name, window_size ORDER BY point_idx

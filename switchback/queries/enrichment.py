@@ -45,7 +45,8 @@ FROM ({_enriched(points)}) GROUP BY file_name, track_id"""
 
 def enrich_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order, number, smooth and label all stored points, and store them as the enriched table."""
-    return enrichment.store_enriched(read_table(spark, data_dir, "track_points"), scratch_path(spark, "enrichment")).table
+    points = read_table(spark, data_dir, "track_points")
+    return enrichment.store_enriched(points, scratch_path(spark, "enrichment")).table
 
 
 ENRICH_POINTS_SQL = _enriched(STORED_POINTS)
@@ -101,4 +102,5 @@ SELECT file_name,
     CASE WHEN original.file_name IS NULL THEN 'inserted' WHEN revised.file_name IS NULL THEN 'deleted'
          WHEN revision_no IS NULL THEN 'kept' ELSE 'updated' END AS change_kind,
     revised.* EXCLUDE (file_name, revision_no)
-FROM ({REVISED_SUMMARY_SQL}) revised FULL JOIN (SELECT DISTINCT file_name FROM track_points) original USING (file_name)"""
+FROM ({REVISED_SUMMARY_SQL}) revised
+FULL JOIN (SELECT DISTINCT file_name FROM track_points) original USING (file_name)"""

@@ -111,7 +111,8 @@ def distance_vs_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.distance_vs_gain(_day_outings(spark, data_dir))
 
 
-DISTANCE_VS_GAIN_SQL = f"SELECT file_name, activity_type, total_distance_km, total_dplus_m FROM ({FILTER_ACTIVITIES_SQL})"
+DISTANCE_VS_GAIN_SQL = f"""
+SELECT file_name, activity_type, total_distance_km, total_dplus_m FROM ({FILTER_ACTIVITIES_SQL})"""
 
 
 def sample_scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,7 +182,8 @@ FROM ({ROUTE_POINTS_SQL}) GROUP BY ALL"""
 def publish_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every table of the explorer page for the default selection, and list what was written."""
     points = read_table(spark, data_dir, "track_points")
-    return publishing.publish_report(summarise_points(points, track_ids=True), points, scratch_path(spark, "report")).table
+    summary = summarise_points(points, track_ids=True)
+    return publishing.publish_report(summary, points, scratch_path(spark, "report")).table
 
 
 def _in_range(measure: str, bound: str) -> str:

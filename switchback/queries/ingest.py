@@ -10,9 +10,8 @@ from switchback.plans import ingest
 from switchback.plans.preparation import Preparation
 from switchback.schemas import POINT, POINT_MEASURES
 from switchback.scratch import scratch_path
-from switchback.sources import gpx
+from switchback.sources import gpx, point_csv
 from switchback.sources.archives import unpack_archives
-from switchback.sources.point_csv import split_records
 from switchback.sources.tables import read_table
 
 
@@ -50,7 +49,15 @@ def audit_gpx_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_point_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure distance, raw gain and speed along all documents, and write the point CSV."""
-    return ingest.build_point_dataset(read_table(spark, data_dir, "gpx_documents"), scratch_path(spark, "dataset")).table
+    documents = read_table(spark, data_dir, "gpx_documents")
+    return ingest.build_point_dataset(documents, scratch_path(spark, "dataset")).table
+
+
+def write_points_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the measured points as CSV files and load them as enrichment would, with line order as `row_no`."""
+    output_dir = scratch_path(spark, "dataset")
+    ingest.build_point_dataset(read_table(spark, data_dir, "gpx_documents"), output_dir)
+    return point_csv.read_points_csv(spark, f"{output_dir}/{ingest.POINTS_CSV}")
 
 
 def multi_track_activities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +72,7 @@ def read_points_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_points_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every CSV line and value that loading rejects, pads or turns into null."""
-    return audits.audit_csv_records(split_records(read_table(spark, data_dir, "point_csv_lines")))
+    return audits.audit_csv_records(point_csv.split_records(read_table(spark, data_dir, "point_csv_lines")))
 
 
 def _parsed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,8 @@ STREAM_SUMMARY_UPSERTS_SQL = REVISED_SUMMARY_SQL
 
 def stream_live_track_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance, raw gain and last position of each live track."""
-    return LiveTrackTotals(spark, scratch_path(spark, "live-tracks")).catch_up(stream_table(spark, data_dir, "gps_fixes"))
+    job = LiveTrackTotals(spark, scratch_path(spark, "live-tracks"))
+    return job.catch_up(stream_table(spark, data_dir, "gps_fixes"))
 
 
 STREAM_LIVE_TRACK_TOTALS_SQL = f"""
@@ -99,4 +100,5 @@ STREAM_GROUP_STANDINGS_SQL = f"""
 WITH files AS (SELECT file_name, coalesce(max(distance_m), 0) / 1000 AS km FROM ({STORED_POINTS}) GROUP BY file_name)
 SELECT group_id, count(DISTINCT athlete_id) AS n_athletes, count(*) AS n_activities, sum(km) AS total_km,
     max(km) AS longest_km
-FROM files JOIN ({OWNERS}) USING (file_name) JOIN athletes USING (athlete_id) WHERE group_id IS NOT NULL GROUP BY group_id"""
+FROM files JOIN ({OWNERS}) USING (file_name) JOIN athletes USING (athlete_id)
+WHERE group_id IS NOT NULL GROUP BY group_id"""

@@ -30,7 +30,8 @@ FROM track_points, unnest([5, 8, 11, 14]) AS zooms (zoom) WHERE {USABLE} GROUP B
 
 def approx_explored_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ground covered per type and month, estimated from small stored sketches."""
-    return publishing.publish_coverage(read_table(spark, data_dir, "track_points"), scratch_path(spark, "coverage")).table
+    points = read_table(spark, data_dir, "track_points")
+    return publishing.publish_coverage(points, scratch_path(spark, "coverage")).table
 
 
 def explored_regions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,8 +18,8 @@ def activity_label_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ACTIVITY_LABEL_USAGE_SQL = f"""
 SELECT coalesce(activity_type, '') AS raw_label, activity_short,
-    raw_label IN ('Ride', 'VirtualRide', 'GravelRide', 'MountainBikeRide', 'Run', 'TrailRun', 'Walk', 'Hike', 'EBikeRide')
-        AS is_known,
+    raw_label IN ('Ride', 'VirtualRide', 'GravelRide', 'MountainBikeRide',
+                  'Run', 'TrailRun', 'Walk', 'Hike', 'EBikeRide') AS is_known,
     count(*) AS n_points, count(DISTINCT file_name) AS n_activities, count(*) FILTER (point_idx = 0) AS n_deciding
 FROM ({ENRICH_POINTS_SQL}) GROUP BY raw_label, activity_short"""
 
@@ -36,7 +36,8 @@ WITH logged AS (
 spikes AS (
     SELECT file_name, count(*) FILTER (abs(altitude_m - altitude_smooth_m) > 25) AS n_altitude_spikes
     FROM ({ENRICH_POINTS_SQL}) GROUP BY file_name)
-SELECT file_name, count(*) AS n_points, count(*) - count(time) AS n_untimed, count(*) - count(altitude_m) AS n_no_altitude,
+SELECT file_name, count(*) AS n_points, count(*) - count(time) AS n_untimed,
+    count(*) - count(altitude_m) AS n_no_altitude,
     count(*) FILTER ({USABLE} IS NOT TRUE) AS n_bad_position,
     count(*) - count(DISTINCT ({", ".join(POINT)})) AS n_repeated,
     count(*) FILTER (time = time0) AS n_same_time, count(*) FILTER (time < time0) AS n_backward_time,

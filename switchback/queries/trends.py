@@ -46,7 +46,8 @@ WITH dated AS (
     SELECT *, date_trunc('month', {paris_date("start_time")})::DATE AS month_start
     FROM ({ACTIVITY_SUMMARY_SQL}) WHERE start_time IS NOT NULL),
 calendar AS (
-    SELECT activity_type, unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start
+    SELECT activity_type,
+        unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start
     FROM dated GROUP BY activity_type),
 months AS (
     SELECT activity_type, month_start, {TOTALS}

@@ -14,13 +14,13 @@ from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from switchback.functions.parsing import base_name
 from switchback.functions.sql import named
 from switchback.operators.ordering import number_rows
 from switchback.schemas import GPX_FILE
-from switchback.sources.folders import file_content, list_files
+from switchback.sources.folders import list_files, with_content
 from switchback.sources.tables import use_all_cores
 
 # Of two members with one base name, the later by this order replaces the other.
@@ -38,28 +38,22 @@ _ENTRY = pa.schema(
         "content": pa.binary(),
     }
 )
-_ENTRY_DDL = """archive_id BIGINT, archive_path STRING, uploaded_us BIGINT, damage STRING, n_members BIGINT,
-    member_no INT, member_path STRING, content BINARY"""
 _ENTRIES_PER_BATCH = 64
-_ARCHIVES_PER_TASK = 16
 _CHECK_CHUNK_BYTES = 1 << 20
 
 
 def read_gpx_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The ZIP files beneath `folder` as an archive table: numbered in path order, dated by their last change."""
-    paths = list_files(spark, folder).where(r"path RLIKE r'(?i)\.zip\z'")
-    n_archives = paths.count()
-    n_tasks = max(spark.sparkContext.defaultParallelism, n_archives // _ARCHIVES_PER_TASK)
-    numbered = number_rows(paths, ["path"], "archive_id", at_most=n_archives).repartition(n_tasks, "archive_id")
-    return numbered.select(
-        "archive_id", *named(archive_path="path", uploaded_at="modified_at", zip_bytes=file_content(folder, F.col("path")))
+    paths = number_rows(list_files(spark, folder).where(r"path RLIKE r'(?i)\.zip\z'"), ["path"], "archive_id")
+    return with_content(paths, folder).selectExpr(
+        "archive_id", "path AS archive_path", "modified_at AS uploaded_at", "content AS zip_bytes"
     )
 
 
 def unpack_archives(archives: DataFrame) -> DataFrame:
     """One row for each archive, with `damage` or `n_members`, and one for each GPX member of a sound archive."""
     inputs = archives.selectExpr("archive_id", "archive_path", "unix_micros(uploaded_at) AS uploaded_us", "zip_bytes")
-    entries = use_all_cores(inputs).mapInArrow(_unpack_batches, _ENTRY_DDL)
+    entries = use_all_cores(inputs).mapInArrow(_unpack_batches, from_arrow_schema(_ENTRY))
     return entries.select(
         "*",
         *named(
@@ -78,7 +72,8 @@ def gpx_members(entries: DataFrame) -> DataFrame:
 
 def damaged_archives(entries: DataFrame) -> DataFrame:
     """The archives that could not be unpacked, each with the reason."""
-    return entries.where("damage IS NOT NULL").selectExpr("archive_id", "archive_path", "uploaded_at", "damage AS reason")
+    damaged = entries.where("damage IS NOT NULL")
+    return damaged.selectExpr("archive_id", "archive_path", "uploaded_at", "damage AS reason")
 
 
 def latest_files(versions: DataFrame) -> DataFrame:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Part files, partition folders, markers, checksums, and the working folder of an unfinished write.
+_TABLE_ENTRY = re.compile(r"part-\d+-.*|\w+=.*|_[A-Z]+(-\w+)?|\..*\.crc|_temporary")
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
@@ -28,6 +32,16 @@ def require(spark: SparkSession, path: str, description: str) -> None:
         raise FileNotFoundError(f"Cannot find {description} at {path}")
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Fail if `path` holds anything but a table that Spark wrote, since writing there would replace it all."""
+    filesystem, location = _locate(spark, path)
+    if not filesystem.exists(location):
+        return
+    names = (status.getPath().getName() for status in filesystem.listStatus(location))
+    if not filesystem.isDirectory(location) or not all(map(_TABLE_ENTRY.fullmatch, names)):
+        raise FileExistsError(f"Will not replace {path}, which is not a table written by Spark")
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     filesystem, location = _locate(spark, pattern)

@@ -12,18 +12,21 @@ from functools import reduce
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from switchback.functions.sql import Expression, column
 from switchback.scratch import materialize
 
-_ENTRY = pa.schema([("path", pa.string()), ("is_folder", pa.bool_()), ("modified_us", pa.int64())])
-_FILES_PER_TASK = 1000
+_ENTRY = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "size_bytes": pa.int64(), "modified_us": pa.int64()})
+_BYTES_PER_TASK = 128 << 20
+# Opening a file takes about as long as reading this much of it.
+_OPENING_COST_BYTES = 256 << 10
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """`path`, relative to `root`, and `modified_at` of every file beneath it. Each level is listed in parallel."""
-    filesystem, base = _open(root)
+    """The relative `path`, `size_bytes` and `modified_at` of every file beneath `root`, listed level by level."""
+    filesystem, base = open_folder(root)
     if filesystem.get_file_info(base).type != fs.FileType.Directory:
         raise FileNotFoundError(f"Cannot find a folder at {root}")
 
@@ -35,46 +38,47 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
                     [
                         [child.path.removeprefix(f"{base}/") for child in children],
                         [child.type == fs.FileType.Directory for child in children],
+                        [child.size for child in children],
                         [(child.mtime_ns or 0) // 1000 for child in children],
                     ],
                     schema=_ENTRY,
                 )
 
     cores = spark.sparkContext.defaultParallelism
-    levels, n_files = [], 0
-    folders, n_folders = spark.range(1).selectExpr("'' AS path"), 1
+    levels = []
+    folders, n_folders = spark.sql("SELECT '' AS path"), 1
     while n_folders:
-        children = folders.repartition(min(cores, n_folders)).mapInArrow(
-            list_children, "path STRING, is_folder BOOLEAN, modified_us BIGINT"
-        )
+        children = folders.repartition(min(cores, n_folders)).mapInArrow(list_children, from_arrow_schema(_ENTRY))
         levels.append(materialize(children, "listing"))
         folders = levels[-1].where("is_folder")
-        n_folders, n_new_files = levels[-1].selectExpr("count_if(is_folder)", "count_if(NOT is_folder)").first()
-        n_files += n_new_files
-    files = reduce(DataFrame.unionByName, levels).where("NOT is_folder")
-    return files.selectExpr("path", "timestamp_micros(modified_us) AS modified_at").repartition(
-        max(cores, n_files // _FILES_PER_TASK), "path"
-    )
+        n_folders = folders.count()
+    files = reduce(DataFrame.union, levels).where("NOT is_folder")
+    return files.selectExpr("path", "size_bytes", "timestamp_micros(modified_us) AS modified_at")
 
 
-def file_content(root: str, path: Column) -> Column:
-    """The bytes of the file at `path` beneath `root`. Nothing is read for a null path."""
-    filesystem, base = _open(root)
+def with_content(files: DataFrame, root: str, wanted: Expression = "true") -> DataFrame:
+    """Add `content`, the bytes at each `path` beneath `root`. It is null, and nothing is read, unless `wanted`."""
+    filesystem, base = open_folder(root)
 
-    def read(name: str) -> bytes:
-        with filesystem.open_input_file(f"{base}/{name}") as source:
+    def read(path: str) -> bytes:
+        with filesystem.open_input_file(f"{base}/{path}") as source:
             return source.read()
 
-    @F.arrow_udf("BINARY")
-    def read_files(paths: pa.Array) -> pa.Array:
-        return pa.array([None if name is None else read(name) for name in paths.to_pylist()], pa.binary())
+    def read_one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for position, file in enumerate(batch.select(["path", "wanted"]).to_pylist()):
+                content = pa.array([read(file["path"]) if file["wanted"] else None], pa.binary())
+                yield batch.slice(position, 1).append_column("content", content)
 
-    return read_files(path)
+    work = files.selectExpr(f"coalesce(sum(size_bytes + {_OPENING_COST_BYTES}), 0)").first()[0]
+    n_tasks = max(files.sparkSession.sparkContext.defaultParallelism, work // _BYTES_PER_TASK)
+    marked = files.withColumn("wanted", column(wanted)).repartition(n_tasks, "path")
+    return marked.mapInArrow(read_one_by_one, f"{marked.schema.toDDL()}, content BINARY").drop("wanted")
 
 
 def write_files(files: DataFrame, root: str) -> None:
     """Write each `content` to `<root>/<file_name>`. A retried task writes the same bytes again."""
-    filesystem, base = _open(root)
+    filesystem, base = open_folder(root)
     filesystem.create_dir(base)
 
     def write(rows: Iterator) -> None:
@@ -87,7 +91,8 @@ def write_files(files: DataFrame, root: str) -> None:
     files.select("file_name", "content").foreachPartition(write)
 
 
-def _open(root: str) -> tuple[fs.FileSystem, str]:
+def open_folder(root: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI, which tasks can take with them, and the path within it."""
     if ":/" not in root:
         return fs.LocalFileSystem(), os.path.abspath(root)
     filesystem, base = fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))

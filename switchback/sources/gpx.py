@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from switchback.functions.parsing import base_name, decode_utf8, parse_number_sql, parse_utc_time, repair_timestamp
+from switchback.functions.parsing import (
+    decode_utf8,
+    lacks_noncharacters_sql,
+    parse_number_sql,
+    parse_utc_time,
+    repair_timestamp,
+)
 from switchback.functions.sql import evaluated_once, named
-from switchback.sources.folders import file_content, list_files
+from switchback.sources.folders import list_files, with_content
 from switchback.sources.tables import use_all_cores
 
 # Values stay text here, because Spark's own conversions accept more than a GPX file may hold.
@@ -30,8 +36,7 @@ def is_gpx_path(path: str) -> Column:
 
 def read_gpx_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every file beneath `folder` as a document table. `gpx_xml` is null unless it is a GPX file in UTF-8."""
-    content = file_content(folder, F.when(is_gpx_path("path"), F.col("path")))
-    files = list_files(spark, folder).withColumn("content", content)
+    files = with_content(list_files(spark, folder), folder, wanted=is_gpx_path("path"))
     return files.select(*named(source_path="path", modified_at="modified_at", gpx_xml=decode_utf8("content")))
 
 
@@ -43,6 +48,7 @@ def parse_gpx_documents(documents: DataFrame) -> DataFrame:
     """
     wrapped = f"concat(regexp_replace(gpx_xml, r'{_PROLOG}', '$0<{_WRAPPER}>'), '</{_WRAPPER}>')"
     tree = f"""CASE WHEN is_gpx AND gpx_xml RLIKE r'{_PROLOG}' AND gpx_xml RLIKE r'{_EPILOG}'
+            AND {lacks_noncharacters_sql("gpx_xml")}
         THEN from_xml({wrapped}, '{GPX_SCHEMA}', map('ignoreSurroundingSpaces', 'false')) END"""
     parsed = (
         use_all_cores(documents.select("source_path", "gpx_xml"))

@@ -32,11 +32,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     filesystem.require(spark, path, f"the table {name}")
     # A file stream needs a folder or a pattern, so a single file is named by a pattern with one choice.
     source = path if filesystem.is_folder(spark, path) else f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(ddl(INPUT_TABLES[name])).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    reader = spark.readStream.schema(ddl(INPUT_TABLES[name]))
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
 def store_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at `path` with `rows`, and return it as stored."""
+    filesystem.require_replaceable(rows.sparkSession, path)
     rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.selectExpr(*rows.columns) if partition_by else stored

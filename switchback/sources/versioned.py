@@ -48,7 +48,7 @@ class AppendTable:
         """The rows up to version `as_of`, if wanted only those that agree with a row of `matching`."""
         folders = [commit.path for commit in self._live_commits(as_of)]
         if not folders:
-            return self.spark.range(0).selectExpr(*(f"CAST(NULL AS {t}) AS {c}" for c, t in self.schema.items())).limit(0)
+            return self.spark.createDataFrame([], ddl(self.schema)).limit(0)
         rows = self.spark.read.schema(ddl(self.schema)).parquet(*folders)
         return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 

@@ -47,7 +47,8 @@ class HourlyFixes(StreamingJob):
         super().__init__(spark, store_dir)
         self.late_after_s = late_after_s
         key = {"hour_start": "TIMESTAMP", "activity_short": "STRING"}
-        self.hours = KeyedTable(spark, f"{store_dir}/hours", {**key, **_COUNTS, "n_late": "BIGINT", "max_delay_s": "DOUBLE"}, key)
+        lateness = {"n_late": "BIGINT", "max_delay_s": "DOUBLE"}
+        self.hours = KeyedTable(spark, f"{store_dir}/hours", {**key, **_COUNTS, **lateness}, key)
         self.untimed = UntimedFixes(spark, f"{store_dir}/untimed")
 
     def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
@@ -62,9 +63,8 @@ class HourlyFixes(StreamingJob):
                 delay_s=seconds_between("time", "received_at"),
             ),
         )
-        return _count_distinct_fixes(
-            timed, self.hours.key, n_late=f"count_if(is_fix AND delay_s > {self.late_after_s:d})", max_delay_s="max(delay_s)"
-        )
+        n_late = f"count_if(is_fix AND delay_s > {self.late_after_s:d})"
+        return _count_distinct_fixes(timed, self.hours.key, n_late=n_late, max_delay_s="max(delay_s)")
 
     def apply(self, changes: DataFrame, version: int) -> None:
         self.hours.upsert(changes, version)

@@ -10,7 +10,7 @@ from switchback.functions.parsing import finite
 from switchback.functions.sql import named
 from switchback.functions.units import seconds_between
 from switchback.operators.motion import TRACK_KEY, accepted_step, elevation_rise, gps_step_distance, positive_rise
-from switchback.operators.ordering import OrderedGroups, Running, order_groups
+from switchback.operators.ordering import OrderedGroups, order_groups
 from switchback.schemas import FIX_KEY
 from switchback.scratch import materialize
 from switchback.sources.versioned import KeyedTable
@@ -74,7 +74,12 @@ class RecordingSessions(StreamingJob):
     def __init__(self, spark: SparkSession, store_dir: str, gap_s: int = SESSION_GAP_S):
         super().__init__(spark, store_dir)
         self.gap_s = gap_s
-        session = {"source_path": "STRING", "session_start": "TIMESTAMP", "session_end": "TIMESTAMP", "n_fixes": "BIGINT"}
+        session = {
+            "source_path": "STRING",
+            "session_start": "TIMESTAMP",
+            "session_end": "TIMESTAMP",
+            "n_fixes": "BIGINT",
+        }
         self.sessions = KeyedTable(spark, f"{store_dir}/sessions", session, ["source_path", "session_start"])
 
     def changes(self, stream: DataFrame) -> DataFrame:

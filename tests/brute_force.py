@@ -86,7 +86,11 @@ def sensor_agreement(speeds: list[dict]) -> list[dict]:
 def scan_document(path: str, text: str | None) -> tuple[dict, list[dict]]:
     """The document's line in the scan, and its fixes."""
     root = xml_tree(text)
-    line = {"source_path": path, "file_name": path.split("/")[-1], "size_bytes": None if text is None else len(text.encode())}
+    line = {
+        "source_path": path,
+        "file_name": path.split("/")[-1],
+        "size_bytes": None if text is None else len(text.encode()),
+    }
     no_counts = dict.fromkeys(("n_tracks", "n_segments", "n_points"))
     if not path.lower().endswith(".gpx") or any(part.startswith(".") for part in path.split("/")):
         return {**line, "status": "skipped", **no_counts}, []
@@ -110,7 +114,11 @@ def scan_document(path: str, text: str | None) -> tuple[dict, list[dict]]:
         for seg_idx, segment in enumerate(track.findall("trkseg"))
         for pt_idx, point in enumerate(segment.findall("trkpt"))
     ]
-    counts = {"n_tracks": len(root.findall("trk")), "n_segments": len(root.findall("trk/trkseg")), "n_points": len(fixes)}
+    counts = {
+        "n_tracks": len(root.findall("trk")),
+        "n_segments": len(root.findall("trk/trkseg")),
+        "n_points": len(fixes),
+    }
     return {**line, "status": "ok" if fixes else "empty", **counts}, fixes
 
 
@@ -175,7 +183,9 @@ def usable(points: Iterable[dict]) -> list[dict]:
 
 def haversine(a: tuple[float, float], b: tuple[float, float]) -> float:
     lat, lon, other_lat, other_lon = map(math.radians, (*a, *b))
-    term = math.sin((lat - other_lat) / 2) ** 2 + math.cos(lat) * math.cos(other_lat) * math.sin((lon - other_lon) / 2) ** 2
+    term = math.sin((lat - other_lat) / 2) ** 2 + math.cos(lat) * math.cos(other_lat) * math.sin(
+        (lon - other_lon) / 2
+    ) ** 2
     return 2 * RADIUS_M * math.asin(math.sqrt(term))
 
 

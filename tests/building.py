@@ -63,7 +63,11 @@ def deliver(folder: Path, table: str, rows: Iterable[dict]) -> None:
 
 def trkpt(lat=45.0, lon=5.0, ele=None, time=None, sensor=None) -> str:
     reading = f"<x:data><x:velocity_smooth>{sensor}</x:velocity_smooth></x:data>" if sensor is not None else None
-    children = {"ele": ele, "time": f"{time.isoformat()}Z" if isinstance(time, datetime) else time, "extensions": reading}
+    children = {
+        "ele": ele,
+        "time": f"{time.isoformat()}Z" if isinstance(time, datetime) else time,
+        "extensions": reading,
+    }
     inner = "".join(f"<{tag}>{text}</{tag}>" for tag, text in children.items() if text is not None)
     return f'<trkpt lat="{lat}" lon="{lon}">{inner}</trkpt>'
 

@@ -32,10 +32,8 @@ def table_rows(data_dir: str, name: str) -> list[dict]:
 
 
 def plain(row: dict) -> dict:
-    return {
-        name: value.astimezone(timezone.utc).replace(tzinfo=None) if isinstance(value, datetime) and value.tzinfo else value
-        for name, value in row.items()
-    }
+    zoned = {name: value for name, value in row.items() if isinstance(value, datetime) and value.tzinfo}
+    return {**row, **{name: time.astimezone(timezone.utc).replace(tzinfo=None) for name, time in zoned.items()}}
 
 
 def values(frame: DataFrame, name: str, *order: str) -> list:
@@ -45,7 +43,9 @@ def values(frame: DataFrame, name: str, *order: str) -> list:
 
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict]) -> None:
     """Both have the same columns, in the same order, and the same rows, in any order."""
-    found, wanted = (sorted(rows_of(rows) if isinstance(rows, DataFrame) else rows, key=_order) for rows in (actual, expected))
+    found, wanted = (
+        sorted(rows_of(rows) if isinstance(rows, DataFrame) else rows, key=_order) for rows in (actual, expected)
+    )
     for row, other in zip(found, wanted):
         assert list(row) == list(other), f"columns {list(row)}, expected {list(other)}"
         assert all(_same(row[name], other[name]) for name in row), f"\n   found {row}\nexpected {other}"

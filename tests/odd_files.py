@@ -21,15 +21,20 @@ ODD_TEXTS = [
     gpx(TRACK) + "</gpx>",
     gpx(TRACK)[:-4],
     gpx("<metadata>a & b</metadata>", TRACK),
+    gpx("<metadata>\uffff</metadata>", TRACK),
     gpx('<wpt lat="x" lon="1"/><rte><rtept lat="1" lon="1"/></rte>', f"<!-- {TRACK} -->"),
-    gpx("<trk/>", trk([]), trk([], [trkpt(), trkpt()], label=" Ski &amp; <![CDATA[<run>]]> "), trk([trkpt()], label="")),
+    gpx(
+        "<trk/>", trk([]), trk([], [trkpt(), trkpt()], label=" Ski &amp; <![CDATA[<run>]]> "), trk([trkpt()], label="")
+    ),
     gpx(f"<trk><link><type>text/html</type></link><trkseg>{trkpt(ele=' ', time=' ')}</trkseg></trk>"),
     gpx(trk(['<trkpt lon="1"/>'])),
     gpx(trk(["<trkpt/>"])),
     gpx(trk([trkpt(lat="NaN")])),
     gpx(trk([trkpt(ele="high")])),
     gpx(trk([trkpt(lat=" 4.5e1 ", ele="\n7\n")])),
-    gpx(trk([trkpt(time=f"2024-05-01T10:00:00{end}") for end in ("+02:00Z", "+05:30Z ", "-05:00Z", "+02:00", "", "x")])),
+    gpx(
+        trk([trkpt(time=f"2024-05-01T10:00:00{end}") for end in ("+02:00Z", "+05:30Z ", "-05:00Z", "+02:00", "", "x")])
+    ),
     gpx(trk([trkpt(time="2024-02-30T10:00:00+09:00Z")])),
     gpx(trk([trkpt(sensor="4</x:velocity_smooth><x:note>a &amp; b &lt; c</x:note><x:velocity_smooth>x")])),
 ]
@@ -40,9 +45,26 @@ ODD_DOCUMENTS = [{"source_path": f"{i}.gpx", "gpx_xml": text} for i, text in enu
 
 # Each archive with its upload time in seconds.
 _CONTENTS = [
-    (9, zip_of(("x/a.gpx", short_ride(2)), ("y/a.gpx", short_ride(3)), ("B.GPX", short_ride()), ("notes.txt", ""), ("x/", ""))),
-    (1, zip_of(("a.gpx", short_ride(4)), ("b.gpx", short_ride(5)), ("tie.gpx", short_ride(2)), ("spoilt.gpx", short_ride()))),
-    (1, zip_of(("tie.gpx", short_ride(3)), ("tie.gpx", short_ride(6)), ("spoilt.gpx", "<gpx>"), ("latin.gpx", b"\xe9"))),
+    (
+        9,
+        zip_of(
+            ("x/a.gpx", short_ride(2)),
+            ("y/a.gpx", short_ride(3)),
+            ("B.GPX", short_ride()),
+            ("notes.txt", ""),
+            ("x/", ""),
+        ),
+    ),
+    (
+        1,
+        zip_of(
+            ("a.gpx", short_ride(4)), ("b.gpx", short_ride(5)), ("tie.gpx", short_ride(2)), ("spoilt.gpx", short_ride())
+        ),
+    ),
+    (
+        1,
+        zip_of(("tie.gpx", short_ride(3)), ("tie.gpx", short_ride(6)), ("spoilt.gpx", "<gpx>"), ("latin.gpx", b"\xe9")),
+    ),
     (2, zip_of(("meta/._a.gpx", "x"), (".gpx", "x"), ("inner.zip", zip_of(("c.gpx", "x"))), ("folder.gpx/", ""))),
     (2, zip_of((".hidden/_é.gpx", short_ride()), ("empty.gpx", ""))),
     (10, zip_of(("a.gpx", short_ride(9)), ("c.gpx", "intact text")).replace(b"intact", b"spoilt")),
@@ -53,5 +75,7 @@ _CONTENTS = [
     (3, None),
 ]
 ODD_ARCHIVES = numbered(
-    ({"archive_path": "export.zip", "uploaded_at": at(when), "zip_bytes": content} for when, content in _CONTENTS), "archive_id"
+    (
+        {"archive_path": "export.zip", "uploaded_at": at(when), "zip_bytes": content} for when, content in _CONTENTS
+    ), "archive_id"
 )

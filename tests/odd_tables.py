@@ -39,7 +39,9 @@ def write_odd_tables(folder: Path) -> None:
 
     claims = [(row, rng.choice([1, 1, 1, 1, 1, 1, 2, 3, 4, 99])) for row in sorted({row["file_name"] for row in rows})]
     claims += [(names[0], None), (names[1], 5), ("unknown.gpx", 1)]
-    uploads = numbered(({"file_name": name, "athlete_id": who, "uploaded_at": at(0)} for name, who in claims), "upload_id")
+    uploads = numbered(
+        ({"file_name": name, "athlete_id": who, "uploaded_at": at(0)} for name, who in claims), "upload_id"
+    )
     deliver(folder, "activity_uploads", uploads + uploads[:5])
     deliver(folder, "athletes", numbered(({"group_id": group} for group in (1, 1, 1, None, 2, 3)), "athlete_id"))
     selections = [
@@ -105,12 +107,33 @@ def _revisions(rng: random.Random, names: list[str]) -> list[dict]:
 
 
 def _csv_lines(rng: random.Random, rows: list[dict]) -> list[str | None]:
-    faults = ["n/a", " 5 ", "1,5", "1e3", "1e999", "3m", " ", "2024-02-30 10:00:00", "2024-03-01T10:00:00.1234567-05:30"]
+    faults = [
+        "n/a",
+        " 5 ",
+        "1,5",
+        "1e3",
+        "1e999",
+        "3m",
+        " ",
+        "2024-02-30 10:00:00",
+        "2024-03-01T10:00:00.1234567-05:30",
+    ]
     text = io.StringIO()
     writer = csv.writer(text)
     for row in rows:
         writer.writerow([rng.choice(faults) if rng.random() < 0.02 else row[name] for name in POINT])
-    broken = [None, "", " ", ",".join(POINT), "short.gpx,Run", ",Run", '"",Run', 'a.gpx,"Run', 'a"b.gpx', "a.gpx" + "," * 9]
+    broken = [
+        None,
+        "",
+        " ",
+        ",".join(POINT),
+        "short.gpx,Run",
+        ",Run",
+        '"",Run',
+        'a.gpx,"Run',
+        'a"b.gpx',
+        "a.gpx" + "," * 9,
+    ]
     return text.getvalue().splitlines() + broken
 
 

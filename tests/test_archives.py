@@ -23,7 +23,9 @@ from tests.odd_files import ODD_ARCHIVES
 
 @pytest.fixture(scope="module")
 def archives(sample_dir) -> list[dict]:
-    return [{**row, "archive_id": -1 - row["archive_id"]} for row in table_rows(sample_dir, "gpx_archives")] + ODD_ARCHIVES
+    return [
+        {**row, "archive_id": -1 - row["archive_id"]} for row in table_rows(sample_dir, "gpx_archives")
+    ] + ODD_ARCHIVES
 
 
 @pytest.fixture(scope="module")

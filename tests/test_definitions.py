@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-import importlib
-import pkgutil
+import inspect
 
 import pytest
 
-from switchback import queries
+from switchback.queries import catalogue
 from tests.comparing import assert_same_rows, sql_rows
 
-_MODULES = [importlib.import_module(found.name) for found in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")]
-
 DEFINED = [
-    pytest.param(query, getattr(module, f"{name.upper()}_SQL"), id=name)
-    for module in _MODULES
-    for name, query in vars(module).items()
-    if hasattr(module, f"{name.upper()}_SQL") and getattr(query, "__module__", None) == module.__name__
+    pytest.param(query, definition, id=name)
+    for name, query in catalogue().items()
+    if (definition := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 ]
 
 

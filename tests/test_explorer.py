@@ -19,7 +19,9 @@ from tests.comparing import rows_of, sql_rows, values
 
 def summary(spark, *rows: dict):
     usual = {"activity_type": "Road", "total_distance_km": 10, "total_dplus_m": 100, "duration_h": 1}
-    return frame(spark, SUMMARY, ({"file_name": f"{i}.gpx", "track_id": i, **usual, **row} for i, row in enumerate(rows)))
+    return frame(
+        spark, SUMMARY, ({"file_name": f"{i}.gpx", "track_id": i, **usual, **row} for i, row in enumerate(rows))
+    )
 
 
 def distances(spark, *kilometres: float):
@@ -50,7 +52,11 @@ def test_histogram_edges(spark):
 def test_a_trend_line_needs_three_activities_and_two_distances(spark):
     shapes = {"few": [(1, 1), (2, 2)], "upright": [(1, 1), (1, 2), (1, 3)], "level": [(1, 0.1), (2, 0.1), (3, 0.1)]}
     shapes["sloped"] = [(1, 15), (2, 25), (4, 45)]
-    rows = [{"activity_type": t, "total_distance_km": x, "total_dplus_m": y} for t, pairs in shapes.items() for x, y in pairs]
+    rows = [
+        {"activity_type": t, "total_distance_km": x, "total_dplus_m": y}
+        for t, pairs in shapes.items()
+        for x, y in pairs
+    ]
     fits = {row[0]: row[2:] for row in charts.fit_gain_per_km(summary(spark, *rows)).collect()}
     assert fits.pop("sloped") == pytest.approx((10, 5, 1))
     assert fits == {"few": (None, None, None), "upright": (None, None, None), "level": (0, 0.1, None)}
@@ -79,7 +85,8 @@ def test_a_viewport_may_span_longitude_180(spark):
 
 
 def test_the_report_lists_the_tables_of_the_default_selection(spark, sample_dir):
-    everything = f"SELECT * FROM ({ACTIVITY_SUMMARY_SQL}) WHERE total_distance_km + total_dplus_m + duration_h IS NOT NULL"
+    is_measured = "total_distance_km + total_dplus_m + duration_h IS NOT NULL"
+    everything = f"SELECT * FROM ({ACTIVITY_SUMMARY_SQL}) WHERE {is_measured}"
     listing = explorer.publish_report(spark, sample_dir)
     sizes = view_sizes(listing)
     definitions = {name: getattr(explorer, f"{name.upper()}_SQL") for name in sizes}
@@ -95,7 +102,8 @@ def test_an_empty_selection_replaces_the_report_with_empty_tables(spark, tmp_pat
     activities, track = summary(spark, {}), points(spark, [{"file_name": "0.gpx"}])
     sizes = view_sizes(publish_report(activities, track, str(tmp_path)).table)
     assert [name for name, size in sizes.items() if size != 1] == ["start_markers"]
-    assert view_sizes(publish_report(activities, track, str(tmp_path), Selection(types=[])).table) == dict.fromkeys(sizes, 0)
+    emptied = publish_report(activities, track, str(tmp_path), Selection(types=[]))
+    assert view_sizes(emptied.table) == dict.fromkeys(sizes, 0)
 
 
 def test_the_command_line_leads_from_archives_to_a_report(spark, tmp_path, capsys):
@@ -109,5 +117,7 @@ def test_the_command_line_leads_from_archives_to_a_report(spark, tmp_path, capsy
     assert run("points", "gpx", "store", "--strict")["n_points"] == 22
     assert run("enrich", "store/points_csv", "store", "--format", "csv", "--window", "3")["n_rejected"] == 0
     run("summarise", "store/enriched_csv", "store", "--format", "csv")
-    assert run("report", "store", "page", "--format", "csv", "--types", "Road", "--distance-km", "1", "5") == {"n_selected": 1}
+    assert run(
+        "report", "store", "page", "--format", "csv", "--types", "Road", "--distance-km", "1", "5"
+    ) == {"n_selected": 1}
     assert spark.read.parquet(str(tmp_path / "page/route_points")).count() == 20

@@ -44,7 +44,16 @@ def test_times_are_read_one_by_one_as_utc(spark):
         "2024-03-10T10:00:00.1234569999Z": ten.replace(microsecond=123456),
         "2024-03-10T02:30:00": datetime(2024, 3, 10, 2, 30),
     }
-    endings = ["", "T10:00", "T24:00:00", "T10:00:60", "T10:00:00+02:00Z", "T10:00:00+02", "T10:00:00 UTC", "T10:00:00+02:61"]
+    endings = [
+        "",
+        "T10:00",
+        "T24:00:00",
+        "T10:00:60",
+        "T10:00:00+02:00Z",
+        "T10:00:00+02",
+        "T10:00:00 UTC",
+        "T10:00:00+02:61",
+    ]
     bad = dict.fromkeys([None, "", "now", "2023-02-29T10:00:00Z", *(f"2024-03-10{ending}" for ending in endings)])
     assert evaluate(spark, parsing.parse_utc_time("v"), {**good, **bad}) == {**good, **bad}
 
@@ -69,6 +78,7 @@ def test_sensor_takes_the_last_readable_grandchild(spark):
         f"<d>{tag('5')}</d>\n<e>\n{tag(' 7 ')}\n</e>": 7,
         '<d><avg_velocity_smooth_3s unit="m/s">4</avg_velocity_smooth_3s><note>a &amp; b</note></d>': 4,
         f"<d>{tag('<![CDATA[3]]>')}<!-- {tag('9')} --></d>": 3,
+        f"<d a='/>' b=\">\"><e/><velocity_smooth />8{tag('2')}<{'n' * 1100}/></d>": 2,
         tag("9"): None,
         f"<d><lap>{tag('9')}</lap></d>": None,
         "<d><Velocity_Smooth>9</Velocity_Smooth></d>": None,
@@ -83,11 +93,30 @@ def test_sensor_takes_the_last_readable_grandchild(spark):
 def test_sensor_survives_any_damage_to_a_fragment(spark):
     whole = '<x:d a="1"><!-- c --><t>5 &lt; 6</t><?p q?><![CDATA[z]]><x:velocity_smooth>64</x:velocity_smooth></x:d>'
     rng = random.Random(1)
-    junk = ["", "<", ">", "&", '"', "/", "--", "]]>", "\x01", "\ufffe", "&#1;", "<!DOCTYPE d>", "<?xml version='1.0'?>", " a='2'"]
+    junk = [
+        "",
+        "<",
+        ">",
+        "&",
+        '"',
+        "/",
+        "--",
+        "]]>",
+        "\x01",
+        "\ufffe",
+        "&#1;",
+        "<!DOCTYPE d>",
+        "<?xml version='1.0'?>",
+        " a='2'",
+    ]
     damaged = {whole[:cut] + piece + whole[cut + rng.randrange(2) :] for cut in range(len(whole)) for piece in junk}
     expected = {text: brute_force.sensor_kmh(brute_force.xml_tree(f"<e>{text}</e>")) for text in damaged}
-    readings = frame(spark, {"v": "STRING"}, ({"v": text} for text in damaged)).withColumn("raw", sensors.sensor_speed("v"))
-    assert {row["v"]: row["kmh"] for row in rows_of(readings.withColumn("kmh", sensors.speed_to_kmh("raw")))} == expected
+    readings = frame(spark, {"v": "STRING"}, ({"v": text} for text in damaged)).withColumn(
+        "raw", sensors.sensor_speed("v")
+    )
+    assert {
+        row["v"]: row["kmh"] for row in rows_of(readings.withColumn("kmh", sensors.speed_to_kmh("raw")))
+    } == expected
 
 
 def test_small_readings_are_metres_per_second(spark):
@@ -128,5 +157,8 @@ def test_ground_distance_is_planar_only_for_short_steps(spark):
 
 
 def test_display_text_has_no_grouping_or_exponent(spark):
-    assert list(evaluate(spark, units.fixed_point_text("v", 1), [0, 12345678.26], "DOUBLE").values()) == ["0.0", "12345678.3"]
+    assert list(evaluate(spark, units.fixed_point_text("v", 1), [0, 12345678.26], "DOUBLE").values()) == [
+        "0.0",
+        "12345678.3",
+    ]
     assert evaluate(spark, units.fixed_point_text("v", 0), [1234.6], "DOUBLE") == {1234.6: "1235"}

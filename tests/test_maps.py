@@ -27,7 +27,9 @@ def test_components_of_a_long_chain_a_star_and_scattered_edges(spark, block_size
     rng = random.Random(3)
     edges = [(i, i + 1) for i in range(300)] + [(1000, 1001 + i) for i in range(200)] + [(5, 5), (1, 0)]
     edges += [tuple(rng.sample(range(2000, 2300), 2)) for _ in range(150)]
-    found = rows_of(connected_components(frame(spark, {"a": "BIGINT", "b": "BIGINT"}, ({"a": a, "b": b} for a, b in edges))))
+    found = rows_of(
+        connected_components(frame(spark, {"a": "BIGINT", "b": "BIGINT"}, ({"a": a, "b": b} for a, b in edges)))
+    )
     expected = brute_force.components(sum(edges, ()), lambda node: sum((edge for edge in edges if node in edge), ()))
     parts = [sorted(row["node"] for row in part) for part in brute_force.grouped(found, "component").values()]
     assert sorted(parts) == sorted(map(sorted, expected))
@@ -49,7 +51,9 @@ def test_near_pairs_misses_none_in_crowds_or_at_the_seams(spark):
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 def test_explored_regions(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    assert_same_rows(maps.explored_regions(spark, data_dir), brute_force.explored_regions(table_rows(data_dir, "track_points")))
+    assert_same_rows(
+        maps.explored_regions(spark, data_dir), brute_force.explored_regions(table_rows(data_dir, "track_points"))
+    )
 
 
 def test_start_places_of_the_sample(spark, sample_dir):
@@ -75,14 +79,18 @@ def test_start_places_with_crowds_just_in_and_out_of_reach(spark):
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 def test_simplified_routes(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    assert_same_rows(maps.simplify_routes(spark, data_dir), brute_force.simplified_routes(sql_rows(ENRICH_POINTS_SQL, data_dir)))
+    assert_same_rows(
+        maps.simplify_routes(spark, data_dir), brute_force.simplified_routes(sql_rows(ENRICH_POINTS_SQL, data_dir))
+    )
 
 
 @pytest.mark.usefixtures("small_blocks")
 def test_pieces_too_long_for_one_task_simplify_the_same(spark):
     rng = random.Random(6)
     lines = {
-        "loop": [(45 + 0.02 * math.sin(i / 110) + rng.gauss(0, 2e-4), 5 + 0.02 * math.cos(i / 110)) for i in range(690)],
+        "loop": [
+            (45 + 0.02 * math.sin(i / 110) + rng.gauss(0, 2e-4), 5 + 0.02 * math.cos(i / 110)) for i in range(690)
+        ],
         "straight": [(45 + i * 1e-4, 5) for i in range(400)],
         "standing": [(45, 5)] * 300,
         "laps": [(45, 5), (45.001, 5), (45.001, 5.001), (45, 5.001)] * 61,
@@ -117,12 +125,16 @@ def crowded_routes() -> list[dict]:
 
 
 def test_habitual_routes_of_the_sample(spark, sample_dir):
-    assert_same_rows(maps.habitual_routes(spark, sample_dir), brute_force.habitual_routes(table_rows(sample_dir, "track_points")))
+    assert_same_rows(
+        maps.habitual_routes(spark, sample_dir), brute_force.habitual_routes(table_rows(sample_dir, "track_points"))
+    )
 
 
 def test_no_link_is_missed_among_crowded_routes(spark, block_size, crowded_routes):
     block_size(100)
-    assert_same_rows(footprints.habitual_routes(points(spark, crowded_routes)), brute_force.habitual_routes(crowded_routes))
+    assert_same_rows(
+        footprints.habitual_routes(points(spark, crowded_routes)), brute_force.habitual_routes(crowded_routes)
+    )
 
 
 def assert_good_suggestions(found: list[dict], track_points: list[dict]) -> None:
@@ -138,7 +150,9 @@ def assert_good_suggestions(found: list[dict], track_points: list[dict]) -> None
 
 
 def test_suggestions_for_the_sample(spark, sample_dir):
-    assert_good_suggestions(rows_of(maps.approx_similar_routes(spark, sample_dir)), table_rows(sample_dir, "track_points"))
+    assert_good_suggestions(
+        rows_of(maps.approx_similar_routes(spark, sample_dir)), table_rows(sample_dir, "track_points")
+    )
 
 
 def test_suggestions_among_crowded_routes(spark, block_size, crowded_routes):
@@ -157,8 +171,12 @@ def test_the_consensus_is_nearer_to_the_true_route_than_its_recordings(spark):
             position = {"lat": reach * math.sin(angle), "lon": reach * math.cos(angle) % 360 - 180}
             altitude = {"altitude_m": rng.gauss(200 + 50 * math.sin(angle), 4)} if number else {}
             rows.append({"file_name": f"{number}.gpx", "time": at(i), **altitude, **(position if i != 30 else {})})
-    members = ({"file_name": f"{n}.gpx", "n_cells": 16, "route_name": "0.gpx", "route_size": 16} for n in range(n_recordings))
-    routes = frame(spark, {"file_name": "STRING", "n_cells": "BIGINT", "route_name": "STRING", "route_size": "BIGINT"}, members)
+    members = (
+        {"file_name": f"{n}.gpx", "n_cells": 16, "route_name": "0.gpx", "route_size": 16} for n in range(n_recordings)
+    )
+    routes = frame(
+        spark, {"file_name": "STRING", "n_cells": "BIGINT", "route_name": "STRING", "route_size": "BIGINT"}, members
+    )
 
     line = rows_of(consensus_routes(points(spark, rows), routes).orderBy("vertex_no"))
     errors = [brute_force.haversine((0, 180), (vertex["lat"], vertex["lon"])) - radius_m for vertex in line]

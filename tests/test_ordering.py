@@ -33,11 +33,15 @@ def skewed_rows(n: int) -> list[dict]:
 
 def windowed(groups: OrderedGroups, reach: int):
     looked = groups.derive(before=groups.lag("id", reach), after=groups.lag("id", -reach))
-    summed = looked.accumulate(n=ROW_NUMBER, total=Running("sum", "v")).accumulate(least=Running("min", groups.lag("v")))
+    summed = looked.accumulate(n=ROW_NUMBER, total=Running("sum", "v")).accumulate(
+        least=Running("min", groups.lag("v"))
+    )
     return summed.derive(half="total / 2").accumulate(peak=Running("max", "half")).to_frame()
 
 
-@pytest.mark.parametrize(("keys", "block", "reach"), [(["key"], 4, 1), (["key"], 20, 9), (["key"], 400, 3), ([], 300, 2)])
+@pytest.mark.parametrize(
+    ("keys", "block", "reach"), [(["key"], 4, 1), (["key"], 20, 9), (["key"], 400, 3), ([], 300, 2)]
+)
 def test_split_groups_match_plain_windows(spark, block_size, keys, block, reach):
     rows = frame(spark, SCHEMA, skewed_rows(3000))
     block_size(block)
@@ -78,7 +82,9 @@ def test_names_are_numbered_in_code_point_order(spark):
 def test_medians_are_exact(spark):
     rows = [row for row in skewed_rows(1500) if row["key"]]
     groups = grouped((row for row in rows if row["v"] is not None), "key")
-    expected = [{"key": key, "middle": float(statistics.median(row["v"] for row in group))} for key, group in groups.items()]
+    expected = [
+        {"key": key, "middle": float(statistics.median(row["v"] for row in group))} for key, group in groups.items()
+    ]
     assert_same_rows(exact_median(frame(spark, SCHEMA, rows), ["key"], "v", "middle"), expected)
 
 

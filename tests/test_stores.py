@@ -10,7 +10,7 @@ from switchback import scratch
 from switchback.plans.revisions import PointStore, SummaryStore
 from switchback.queries.enrichment import MERGE_POINT_REVISIONS_SQL, REFRESH_ACTIVITY_SUMMARY_SQL
 from switchback.sources import filesystem
-from switchback.sources.tables import read_tables
+from switchback.sources.tables import read_tables, store_table
 from switchback.sources.versioned import KeyedTable
 from tests.building import frame
 from tests.comparing import assert_same_rows, sql_rows
@@ -71,6 +71,14 @@ def test_a_stopped_or_repeated_refresh_leaves_the_same_summary(spark, odd_dir, t
     assert store.changes(since=refreshed).where("change_kind <> 'kept'").isEmpty()
 
 
+def test_a_table_never_replaces_files_that_are_not_a_table(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for target in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            store_table(spark.range(1), str(target))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_temporary_tables_go_and_others_stay(spark):
     kept = scratch.materialize(spark.range(3), "kept")
     with scratch.temporary_tables(spark):

@@ -58,7 +58,9 @@ def test_late_fixes_join_sessions(replay, odd_dir, fixes):
 
 
 def test_heatmap_counts_copies_once(replay, odd_dir, fixes):
-    assert_same_rows(replay(LiveHeatmap, "gps_fixes", fixes, "cells").read(), sql_rows(live.STREAM_HEATMAP_SQL, odd_dir))
+    assert_same_rows(
+        replay(LiveHeatmap, "gps_fixes", fixes, "cells").read(), sql_rows(live.STREAM_HEATMAP_SQL, odd_dir)
+    )
 
 
 def test_hourly_figures_and_untimed_fixes(replay, odd_dir, fixes):
@@ -69,7 +71,9 @@ def test_hourly_figures_and_untimed_fixes(replay, odd_dir, fixes):
 
 def test_a_greater_distance_replaces_the_earlier_one(spark, replay, odd_dir):
     people = read_tables(spark, odd_dir, "activity_uploads", "athletes")
-    job = replay(lambda *where: GroupStandings(*where, *people), "track_points", table_rows(odd_dir, "track_points"), "standings")
+    job = replay(
+        lambda *where: GroupStandings(*where, *people), "track_points", table_rows(odd_dir, "track_points"), "standings"
+    )
     assert_same_rows(job.read(), sql_rows(live.STREAM_GROUP_STANDINGS_SQL, odd_dir))
 
 

@@ -77,7 +77,9 @@ def test_point_columns(enriched, file_name, column, expected):
 
 
 def test_summary_reports_the_longest_track_and_the_first_label(summary):
-    figures = summary.select("track_id", "total_distance_m", "total_dplus_m", "activity_type", "lat_start", "duration_h")
+    figures = summary.select(
+        "track_id", "total_distance_m", "total_dplus_m", "activity_type", "lat_start", "duration_h"
+    )
     assert sorted(map(tuple, figures.collect())) == [
         (0, 556.6, 9, "Road", 45, 1 / 60),
         (1, 222.64, 0, "Run", 46, 1 / 15),
@@ -109,7 +111,13 @@ def test_tooltips_show_rounded_measures_and_nothing_for_a_missing_one(summary):
 
 @pytest.mark.parametrize(
     ("window", "expected"),
-    [(None, [1, 9, None, 3, 5]), (2, [1, 9, None, 3, 5]), (3, [5, 5, 6, 4, 4]), (4, [5, 3, 4, 5, 4]), (5, [5, 3, 4, 5, 4])],
+    [
+        (None, [1, 9, None, 3, 5]),
+        (2, [1, 9, None, 3, 5]),
+        (3, [5, 5, 6, 4, 4]),
+        (4, [5, 3, 4, 5, 4]),
+        (5, [5, 3, 4, 5, 4]),
+    ],
 )
 def test_smoothing_windows(spark, window, expected):
     steps = measure_steps(points(spark, ({"altitude_m": m} for m in (1, 9, None, 3, 5))), Enrichment(window=window))
