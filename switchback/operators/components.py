@@ -9,11 +9,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from switchback.functions.sql import named
-from switchback.operators.ordering import block_rows
+from switchback.operators.ordering import task_rows
 from switchback.scratch import materialize
 
-_BLOCKS_PER_SHARE = 10
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component` for the nodes of a two-column table of edges. A component is named by one of its nodes.
@@ -25,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     linked only to itself gets no row.
     """
     node_type = edges.schema[0].dataType.simpleString()
-    share_edges = _BLOCKS_PER_SHARE * block_rows(edges.sparkSession)
+    share_edges = task_rows(edges.sparkSession)
     edges = edges.toDF("a", "b")
     merges: list[DataFrame] = []
     while True:

@@ -30,6 +30,7 @@ DEFAULT_BLOCK_ROWS = 50_000
 # Blocks grow beyond the configured size rather than outnumber this, which bounds all that is broadcast.
 _MAX_BLOCKS = 100_000
 _SAMPLES_PER_BLOCK = 128
+_BLOCKS_PER_TASK = 10
 
 
 def block_rows(spark: SparkSession) -> int:
@@ -37,6 +38,11 @@ def block_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """The most rows that a task is asked to hold in memory at once."""
+    return _BLOCKS_PER_TASK * block_rows(spark)
+
+
 class Running(NamedTuple):
     """An aggregate of `value` from the first row of a group to the current one. Nulls are skipped."""
 
@@ -59,12 +65,20 @@ class OrderedGroups:
 
     Use `order_groups` to make one, or the constructor where groups are known to be small. The `order`
     columns must tell the rows of a group apart.
+
+    Attributes:
+        rows: The rows; once split, with their `_block` and repeated in the `_margin` of neighbouring blocks.
+        n_groups: The number of groups, if they were counted.
+        largest: The rows in the largest group, if they were counted.
+        fences: Where the large groups are cut, if there are any.
+        pending: Running aggregates that are asked for but not yet part of `rows`.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
     n_groups: int | None = None
+    largest: int | None = None
     fences: DataFrame | None = None
     pending: Mapping[str, Running] = field(default_factory=dict)
 
@@ -166,15 +180,19 @@ def order_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], rea
     This counts the groups at once, and the result may scan `rows` several times, so they should come from a
     stored table.
     """
+    spark = rows.sparkSession
     sizes = rows.groupBy(*keys).count()
-    n_groups, n_rows, largest = sizes.selectExpr("count(*)", "sum(count)", "max(count)").first()
-    target = max(block_rows(rows.sparkSession), math.ceil((n_rows or 0) / _MAX_BLOCKS))
-    if not largest or largest <= target:
-        return OrderedGroups(rows, keys, order, n_groups)
+    n_groups, n_rows, largest = sizes.selectExpr("count(*)", "nvl(sum(count), 0)", "nvl(max(count), 0)").first()
+    target = max(block_rows(spark), math.ceil(n_rows / _MAX_BLOCKS))
+    # Splitting costs extra passes, which do not pay for a group that is within one core's share anyway.
+    fair_share = min(n_rows // spark.sparkContext.defaultParallelism, task_rows(spark))
+    if largest <= max(target, fair_share):
+        return OrderedGroups(rows, keys, order, n_groups, largest)
     # Twice the expected number. Leaving a cut out only makes a block longer.
     cuts_per_group = 2 * math.ceil(largest / target)
     fences = _fences(rows, keys, order, max(reach, 1), target, cuts_per_group)
-    return OrderedGroups(_assign_blocks(rows, keys, order, fences, 3 * cuts_per_group), keys, order, n_groups, fences)
+    blocks = _assign_blocks(rows, keys, order, fences, 3 * cuts_per_group)
+    return OrderedGroups(blocks, keys, order, n_groups, largest, fences)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, at_most: int | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from switchback.functions.geo import METRES_PER_DEGREE, is_usable_position
 from switchback.functions.sql import double, named
 from switchback.operators.enrich import index_points, order_points
-from switchback.operators.ordering import Running, block_rows
+from switchback.operators.ordering import Running, task_rows
 from switchback.scratch import materialize
 
 TOLERANCE_M = 25
@@ -25,7 +25,6 @@ TOLERANCE_M = 25
 PIECE_BREAK_DEGREES = 0.05
 
 _PLANE_METRES_PER_DEGREE = round(METRES_PER_DEGREE, 2)
-_BLOCKS_PER_SPAN = 10
 _SPAN = ["file_name", "piece_no", "span"]
 
 
@@ -47,9 +46,10 @@ def simplify_routes(points: DataFrame, tolerance_m: float = TOLERANCE_M) -> Data
         f"struct(point_idx, lat, lon, {scale} * lon * cos(radians(origin.lat)) AS x, {scale} * lat AS y) AS vertex",
     )
 
-    tolerance_mm = round(tolerance_m * 1000)
-    if line.is_split:
-        vertices = _shorten_spans(vertices, tolerance_mm, _BLOCKS_PER_SPAN * block_rows(points.sparkSession))
+    tolerance_mm, max_points = round(tolerance_m * 1000), task_rows(points.sparkSession)
+    may_be_too_long = activities.largest > max_points
+    if may_be_too_long:
+        vertices = _shorten_spans(vertices, tolerance_mm, max_points)
     kept = (
         vertices.groupBy(*_SPAN)
         .agg(*named(vertices="sort_array(collect_list(vertex))"))
@@ -59,7 +59,7 @@ def simplify_routes(points: DataFrame, tolerance_m: float = TOLERANCE_M) -> Data
         )
     )
     # A point at which a long span was split ends one half and starts the other.
-    return kept.distinct() if line.is_split else kept
+    return kept.distinct() if may_be_too_long else kept
 
 
 def _shorten_spans(vertices: DataFrame, tolerance_mm: int, max_points: int) -> DataFrame:

@@ -21,7 +21,7 @@ ALL_PERIODS = "all"
 def totals_by_type_and_year(summary: DataFrame, time_zone: str = HOME_TIME_ZONE) -> DataFrame:
     """Totals, median and longest distance by type and starting year, with subtotals and a grand total."""
     day = local_date("start_time", time_zone).alias("day")
-    dated = summary.select("activity_type", "total_distance_km", "total_dplus_m", "duration_h", day)
+    dated = summary.select("file_name", "activity_type", "total_distance_km", "total_dplus_m", "duration_h", day)
     # Each activity counts in four rows. Unlike `cube`, spelling them out lets the median share the grouping.
     cells = materialize(dated, "dated-activities").withColumns(
         {
@@ -30,7 +30,13 @@ def totals_by_type_and_year(summary: DataFrame, time_zone: str = HOME_TIME_ZONE)
         }
     )
     keys = ["activity_type", "year_label"]
-    totals = cells.groupBy(*keys).agg(*named(n_activities="count(*)", **TOTALS, longest_km="max(total_distance_km)"))
+    # A blank row keeps the grand total in the result when there are no activities.
+    blank = summary.sparkSession.sql(f"SELECT '{ALL_TYPES}' AS activity_type, '{ALL_PERIODS}' AS year_label")
+    totals = (
+        cells.unionByName(blank, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(*named(n_activities="count(file_name)", **TOTALS, longest_km="max(total_distance_km)"))
+    )
     medians = exact_median(cells, keys, "total_distance_km", "median_km")
     return totals.join(medians, keys, "left").selectExpr(*keys, "n_activities", *TOTALS, "median_km", "longest_km")
 
