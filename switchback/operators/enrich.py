@@ -127,13 +127,13 @@ def with_track_ids(activities: OrderedGroups, points: DataFrame) -> OrderedGroup
     return activities.attach(assign_track_ids(points.select("file_name").distinct(), activities.n_groups))
 
 
-def measure_steps(points: DataFrame, settings: Enrichment = DEFAULT_ENRICHMENT) -> OrderedGroups:
+def measure_steps(points: DataFrame, settings: Enrichment = DEFAULT_ENRICHMENT, look_back: int = 0) -> OrderedGroups:
     """Ordered points with all that follows from their neighbours, including `step_us` since the last one.
 
     This is the common start of enrichment, the summary and the analyses. Spark drops what each leaves unused.
+    A caller that goes on to lag the new columns says in `look_back` by how many points.
     """
-    # One point for the step itself, and one more so that a caller can compare a step with the one before.
-    activities = order_points(points, reach=smoothing_radius(settings.window) + 2)
+    activities = order_points(points, reach=smoothing_radius(settings.window) + 1 + look_back)
     activities = activities.derive(step_us=f"unix_micros(time) - unix_micros({activities.lag('time')})")
     activities = smooth_altitude(clean_distance_step(activities, settings.max_jump_m), settings.window)
     return elevation_gain_step(activities, settings.epsilon_m)

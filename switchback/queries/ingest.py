@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from switchback.operators import audits
 from switchback.operators.motion import measure_points
 from switchback.plans import ingest
 from switchback.plans.preparation import Preparation
 from switchback.schemas import POINT, POINT_MEASURES
 from switchback.scratch import scratch_path
-from switchback.sources import gpx, point_csv
+from switchback.sources import audits, gpx, point_csv
 from switchback.sources.archives import unpack_archives
 from switchback.sources.tables import read_table
 

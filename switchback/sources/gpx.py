@@ -46,24 +46,18 @@ def parse_gpx_documents(documents: DataFrame) -> DataFrame:
     The status is `skipped` for hidden and other files, `bad` with a `reason`, `empty` without track points,
     and otherwise `ok`. Skipped and bad documents have neither tracks nor counts.
     """
-    wrapped = f"concat(regexp_replace(gpx_xml, r'{_PROLOG}', '$0<{_WRAPPER}>'), '</{_WRAPPER}>')"
-    tree = f"""CASE WHEN is_gpx AND gpx_xml RLIKE r'{_PROLOG}' AND gpx_xml RLIKE r'{_EPILOG}'
-            AND {lacks_noncharacters_sql("gpx_xml")}
-        THEN from_xml({wrapped}, '{GPX_SCHEMA}', map('ignoreSurroundingSpaces', 'false')) END"""
-    parsed = (
+    trees = (
         use_all_cores(documents.select("source_path", "gpx_xml"))
         .withColumn("is_gpx", is_gpx_path("source_path"))
-        .select("source_path", "is_gpx", *named(size_bytes="BIGINT(octet_length(gpx_xml))", tree=evaluated_once(tree)))
-        .selectExpr("*", "coalesce(get(tree.gpx, 0).trk, array()) AS all_tracks")
+        .select("source_path", "is_gpx", *named(size_bytes="BIGINT(octet_length(gpx_xml))", tree=_tree("gpx_xml")))
     )
-    is_unreadable = rf"""{parse_number_sql("p._lat")} IS NULL OR {parse_number_sql("p._lon")} IS NULL
-        OR (p.ele RLIKE r'\S' AND {parse_number_sql("p.ele")} IS NULL)"""
+    tracks = "coalesce(get(tree.gpx, 0).trk, array())"
     reason = f"""CASE
         WHEN NOT is_gpx THEN NULL
         WHEN size_bytes IS NULL THEN 'no UTF-8 text'
         WHEN tree.gpx IS NULL OR tree._corrupt_record IS NOT NULL OR size(tree.gpx) <> 1
             THEN 'not well-formed XML with the root gpx'
-        WHEN exists(all_tracks, t -> exists(t.trkseg, s -> exists(s.trkpt, p -> {is_unreadable})))
+        WHEN exists({tracks}, track -> exists(track.trkseg, segment -> {_any_unreadable("segment.trkpt")}))
             THEN 'a track point has an unreadable position or elevation'
     END"""
 
@@ -71,8 +65,8 @@ def parse_gpx_documents(documents: DataFrame) -> DataFrame:
         return f"aggregate({items}, 0L, (n, item) -> n + coalesce({count}, 0))"
 
     return (
-        parsed.select("*", *named(reason=evaluated_once(reason)))
-        .selectExpr("source_path", "size_bytes", "reason", "IF(is_gpx AND reason IS NULL, all_tracks, NULL) AS tracks")
+        trees.select("*", *named(reason=evaluated_once(reason)))
+        .selectExpr("source_path", "size_bytes", "reason", f"IF(is_gpx AND reason IS NULL, {tracks}, NULL) AS tracks")
         .selectExpr(
             "*",
             "BIGINT(array_size(tracks)) AS n_tracks",
@@ -119,3 +113,25 @@ def explode_gpx_points(parsed: DataFrame) -> DataFrame:
         # `from_xml` hands over inner XML with its entities decoded, so they are escaped again.
         r"regexp_replace(replace(point.extensions, '&', '&amp;'), r'<(?!/?[\p{L}_][^<>]*+>)', '&lt;') AS extensions",
     )
+
+
+def _tree(xml: str) -> Column:
+    """The document under `GPX_SCHEMA`, or null if it is skipped or does not begin and end as GPX must."""
+    wrapped = f"concat(regexp_replace({xml}, r'{_PROLOG}', '$0<{_WRAPPER}>'), '</{_WRAPPER}>')"
+    return evaluated_once(
+        rf"""CASE WHEN is_gpx AND {xml} RLIKE r'{_PROLOG}' AND {lacks_noncharacters_sql(xml)}
+                AND (endswith({xml}, '</gpx>') OR endswith({xml}, '</gpx>\n') OR {xml} RLIKE r'{_EPILOG}')
+            THEN from_xml({wrapped}, '{GPX_SCHEMA}', map('ignoreSurroundingSpaces', 'false')) END"""
+    )
+
+
+def _any_unreadable(points: str) -> str:
+    """SQL for whether a position or elevation in an array of track points is no number.
+
+    Lambdas are interpreted, so one pattern over all values first clears the segments that have only plain decimals.
+    The values are joined by a character that XML cannot contain.
+    """
+    values = rf"array_join(concat({points}._lat, {points}._lon, array_compact({points}.ele)), '\u0001', 'none')"
+    return rf"""NOT {values} RLIKE r'\A(?:-?\d{{1,99}}+(?:\.\d++)?+(?:\x01(?!\z)|\z))++\z' AND exists({points}, p ->
+        {parse_number_sql("p._lat")} IS NULL OR {parse_number_sql("p._lon")} IS NULL
+        OR (p.ele RLIKE r'\S' AND {parse_number_sql("p.ele")} IS NULL))"""

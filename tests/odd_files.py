@@ -30,6 +30,8 @@ ODD_TEXTS = [
     gpx(trk(['<trkpt lon="1"/>'])),
     gpx(trk(["<trkpt/>"])),
     gpx(trk([trkpt(lat="NaN")])),
+    gpx(trk([trkpt(lon="")])),
+    gpx(trk([trkpt(lon="9" * 400)])),
     gpx(trk([trkpt(ele="high")])),
     gpx(trk([trkpt(lat=" 4.5e1 ", ele="\n7\n")])),
     gpx(

@@ -98,15 +98,11 @@ def test_pieces_too_long_for_one_task_simplify_the_same(spark):
     }
     lines["loop"].append(lines["loop"][0])
     rows = [
-        {"file_name": name, "point_idx": i, "lat": lat, "lon": lon}
+        {"file_name": name, "point_idx": i, "lat": float(lat), "lon": float(lon)}
         for name, line in lines.items()
         for i, (lat, lon) in enumerate(line)
     ]
-    assert_same_rows(simplify_routes(points(spark, rows)), brute_force.simplified_routes(rows_with_floats(rows)))
-
-
-def rows_with_floats(rows: list[dict]) -> list[dict]:
-    return [{**row, "lat": float(row["lat"]), "lon": float(row["lon"])} for row in rows]
+    assert_same_rows(simplify_routes(points(spark, rows)), brute_force.simplified_routes(rows))
 
 
 @pytest.fixture(scope="module")

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from switchback.operators.audits import audit_csv_records
 from switchback.operators.enrich import enrich_points
 from switchback.operators.summary import activity_summary
 from switchback.plans.ingest import load_point_csv
 from switchback.schemas import ENRICHED_POINT
+from switchback.sources.audits import audit_csv_records
 from switchback.sources.point_csv import HEADER, read_csv_lines, read_enriched, split_records, write_enriched
 from tests.building import at, frame, numbered, points
 from tests.comparing import rows_of, values
