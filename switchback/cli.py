@@ -20,15 +20,34 @@ from switchback.session import build_session
 from switchback.sources.archives import read_gpx_archives
 from switchback.sources.gpx import read_gpx_documents
 from switchback.sources.point_csv import read_csv_lines, read_enriched
-from switchback.sources.tables import store_table
+from switchback.sources.tables import read_tables, store_table, stream_table
+from switchback.streaming.ingest import ArchiveExtraction, GpxIngest, SummaryUpserts
+from switchback.streaming.monitoring import HourlyFixes, LiveHeatmap
+from switchback.streaming.standings import GroupStandings
+from switchback.streaming.tracks import LiveTrackTotals, RecordingSessions
+
+# Each streaming job with the table that it follows, and any fixed tables that it also needs.
+_STREAMS = {
+    "archives": (ArchiveExtraction, "gpx_archives"),
+    "documents": (GpxIngest, "gpx_documents"),
+    "revisions": (SummaryUpserts, "point_revisions", "track_points"),
+    "tracks": (LiveTrackTotals, "gps_fixes"),
+    "sessions": (RecordingSessions, "gps_fixes"),
+    "hours": (HourlyFixes, "gps_fixes"),
+    "heatmap": (LiveHeatmap, "gps_fixes"),
+    "standings": (GroupStandings, "track_points", "activity_uploads", "athletes"),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the arguments and run the job that they name."""
     args = _parser().parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session()
-    with temporary_tables(spark):
-        print(json.dumps(args.job(spark, args).metrics))
+    try:
+        with temporary_tables(spark):
+            print(json.dumps(args.job(spark, args).metrics))
+    except (FileNotFoundError, FileExistsError, ingest.BadDocumentsError) as error:
+        raise SystemExit(f"switchback: {error}") from error
 
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> JobResult:
@@ -64,10 +83,21 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> JobResult:
     return JobResult(table, {"path": path, "n_rows": table.count()})
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> JobResult:
+    job_type, streamed, *fixed = _STREAMS[args.name]
+    job = job_type(spark, f"{args.output}/{args.name}", *read_tables(spark, args.input, *fixed))
+    table = job.run(stream_table(spark, args.input, streamed), args.every)
+    return JobResult(table, {"path": job.store_dir, "n_rows": table.count()})
+
+
 def _settings(args: argparse.Namespace) -> Enrichment:
     return Enrichment(args.window, args.epsilon_m, args.max_jump_m, args.time_zone)
 
 
+def _folder(path: str) -> str:
+    return path.rstrip("/") or path
+
+
 def _parser() -> argparse.ArgumentParser:
     cleaning = argparse.ArgumentParser(add_help=False)
     cleaning.add_argument("--window", type=int, default=DEFAULT_ENRICHMENT.window, help="points in the altitude median")
@@ -83,7 +113,7 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, job, purpose: str, takes: str, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=purpose, description=purpose, parents=options)
         sub.add_argument("input", help=takes)
-        sub.add_argument("output", help="folder under which the job keeps its tables")
+        sub.add_argument("output", type=_folder, help="folder under which the job keeps its tables")
         sub.set_defaults(job=job)
         return sub
 
@@ -105,4 +135,7 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query, "store the result of a ready-made query", "folder of input tables")
     query.add_argument("name", choices=sorted(catalogue()), metavar="name", help="one of %(choices)s")
+    stream = command("stream", _stream, "keep a table current as input files arrive", "folder of input tables")
+    stream.add_argument("name", choices=list(_STREAMS))
+    stream.add_argument("--every", help="keep running at this interval, such as '1 minute', instead of stopping")
     return parser

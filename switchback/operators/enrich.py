@@ -56,9 +56,19 @@ def finite_measures(points: DataFrame) -> DataFrame:
 
 
 def order_points(points: DataFrame, reach: int = 1) -> OrderedGroups:
-    """The points of each activity in order, ready for steps that look up to `reach` points away."""
+    """The points of each activity in order, ready for steps that look up to `reach` points away.
+
+    What the steps need of a point's direct neighbours is fetched here, in one window, as each further window
+    would copy every row once more.
+    """
     sortable = finite_measures(points).selectExpr("*", f"{TIME_ORDER} AS time_order")
-    return order_groups(sortable, ["file_name"], ["time_order", "row_no"], reach)
+    activities = order_groups(sortable, ["file_name"], ["time_order", "row_no"], reach)
+    return activities.derive(
+        is_first=f"{activities.lag('time_order')} IS NULL",
+        previous_distance_m=activities.lag("distance_m"),
+        previous_time=activities.lag("time"),
+        next_time=activities.lag("time", -1),
+    )
 
 
 def smooth_altitude(
@@ -85,7 +95,7 @@ def smooth_altitude(
 
 def clean_distance_step(activities: OrderedGroups, max_jump_m: float = MAX_JUMP_M) -> OrderedGroups:
     """Add `distance_step_m`: 0 where the odometer restarts or jumps, null where either reading is missing."""
-    steps = activities.derive(distance_step_m=f"distance_m - {activities.lag('distance_m')}")
+    steps = activities.derive(distance_step_m="distance_m - previous_distance_m")
     return steps.derive(
         distance_step_m=f"IF(distance_step_m < 0 OR distance_step_m > {double(max_jump_m)}, 0, distance_step_m)"
     )
@@ -104,14 +114,14 @@ def smoothed_elevation_gain(activities: OrderedGroups) -> OrderedGroups:
 
 def index_points(activities: OrderedGroups) -> OrderedGroups:
     """Add `point_idx`, the position of the point in its activity, from 0."""
-    return activities.accumulate(point_idx=Running("sum", f"INT({activities.lag('time_order')} IS NOT NULL)"))
+    return activities.accumulate(point_idx=Running("sum", "INT(NOT is_first)"))
 
 
 def elapsed_seconds(activities: OrderedGroups) -> OrderedGroups:
     """Add `time_s`: seconds since the start, or `point_idx` throughout if fewer than two points are timed."""
     # Timed points come first, so already the first point can tell whether there is a second one.
     clocked = activities.accumulate(
-        start_time=Running("min", "time"), has_clock=Running("max", f"{activities.lag('time', -1)} IS NOT NULL")
+        start_time=Running("min", "time"), has_clock=Running("max", "next_time IS NOT NULL")
     )
     elapsed = clocked.derive(time_s=seconds_between("start_time", "time"))
     return elapsed.derive(time_s="IF(has_clock, time_s, point_idx)")
@@ -134,8 +144,8 @@ def measure_steps(points: DataFrame, settings: Enrichment = DEFAULT_ENRICHMENT,
     A caller that goes on to lag the new columns says in `look_back` by how many points.
     """
     activities = order_points(points, reach=smoothing_radius(settings.window) + 1 + look_back)
-    activities = activities.derive(step_us=f"unix_micros(time) - unix_micros({activities.lag('time')})")
-    activities = smooth_altitude(clean_distance_step(activities, settings.max_jump_m), settings.window)
+    activities = clean_distance_step(smooth_altitude(activities, settings.window), settings.max_jump_m)
+    activities = activities.derive(step_us="unix_micros(time) - unix_micros(previous_time)")
     return elevation_gain_step(activities, settings.epsilon_m)
 
 

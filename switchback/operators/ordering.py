@@ -90,8 +90,8 @@ class OrderedGroups:
     def lag(self, value: str, offset: int = 1) -> str:
         """SQL for `value` as it was `offset` rows earlier, or later if negative.
 
-        Lags, lags of lags included, may span the `reach` given to `order_groups`, and must be derived before
-        any running aggregate.
+        Lags, lags of lags included, may span the `reach` given to `order_groups`. A running aggregate cannot be
+        lagged; accumulate the lagged value instead.
         """
         return f"lag({value}, {offset}) OVER ({self._window})" if offset else value
 
@@ -146,7 +146,8 @@ class OrderedGroups:
             return self
         rows = self.rows.withColumns({name: F.expr(running.value) for name, running in self.pending.items()})
         if self.is_split:
-            rows = rows.where("NOT _margin")
+            # A row counts in its own block only.
+            rows = rows.withColumns({name: F.expr(f"IF(_margin, NULL, {name})") for name in self.pending})
         so_far = f"{self._window} ROWS UNBOUNDED PRECEDING"
         rows = rows.withColumns(
             {name: F.expr(f"{running.function}({name}) OVER ({so_far})") for name, running in self.pending.items()}

@@ -88,8 +88,8 @@ class Preparation:
         return self._read(table), seal
 
     def _seal_of(self, table: str) -> str | None:
-        seals = filesystem.matching_paths(self.spark, f"{self.output_dir}/{table}/{_SEAL}*")
-        return seals[0].rpartition(_SEAL)[2] if seals else None
+        names = filesystem.names_in(self.spark, f"{self.output_dir}/{table}")
+        return next((name.removeprefix(_SEAL) for name in names if name.startswith(_SEAL)), None)
 
     def _read(self, table: str) -> DataFrame:
         return read_parquet(self.spark, f"{self.output_dir}/{table}", _SCHEMAS[table], f"the table {table}")

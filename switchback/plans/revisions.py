@@ -14,7 +14,7 @@ from switchback.operators.enrich import DEFAULT_ENRICHMENT, Enrichment, finite_m
 from switchback.operators.summary import summarise_points
 from switchback.schemas import POINT, SUMMARY_FIGURES
 from switchback.scratch import materialize, temporary_tables
-from switchback.sources.versioned import AppendTable, KeyedTable
+from switchback.sources.versioned import SNAPSHOT_EVERY, AppendTable, KeyedTable
 
 _START = 0
 
@@ -39,10 +39,11 @@ class PointStore:
         """The current points of all or the named `files`. `revision_no` is null where no revision came."""
         return self._in_force(files).where("NOT removed").drop("removed")
 
-    def compact(self) -> None:
-        """Rewrite the rows in force, withdrawals included, so that reads no longer pass over outdated ones."""
-        with temporary_tables(self._log.spark):
-            self._log.snapshot(self._in_force(None))
+    def compact(self, beyond_commits: int = 1) -> None:
+        """Rewrite the rows in force, withdrawals included, once reads have to open more commits than that."""
+        if self._log.n_live_commits() > beyond_commits:
+            with temporary_tables(self._log.spark):
+                self._log.snapshot(self._in_force(None))
 
     def _in_force(self, files: DataFrame | None) -> DataFrame:
         rows = self._log.read(matching=files)
@@ -82,6 +83,7 @@ class SummaryStore:
             points = materialize(self._revised.read(files), "revised-points")
             summary = summarise_points(points, self.settings, revision_no="max(revision_no)")
             self._summary.upsert(summary, self.latest_version() + 1, delete=files)
+        self._revised.compact(beyond_commits=SNAPSHOT_EVERY)
 
     def latest_version(self) -> int:
         """The number of refreshes so far, which `changes` can later compare with."""

@@ -18,19 +18,19 @@ from switchback.streaming.tracks import LiveTrackTotals, RecordingSessions
 def stream_archive_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat GPX store after all ZIP exports have arrived, with the number of versions of each file."""
     job = ArchiveExtraction(spark, scratch_path(spark, "live-extraction"))
-    files = job.catch_up(stream_table(spark, data_dir, "gpx_archives"))
+    files = job.run(stream_table(spark, data_dir, "gpx_archives"))
     return files.select("file_name", "archive_id", "uploaded_at", "size_bytes", "sha256", "n_versions")
 
 
 def stream_gpx_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arrived GPX document with its status and the totals of its stored points."""
-    return GpxIngest(spark, scratch_path(spark, "live-ingest")).catch_up(stream_table(spark, data_dir, "gpx_documents"))
+    return GpxIngest(spark, scratch_path(spark, "live-ingest")).run(stream_table(spark, data_dir, "gpx_documents"))
 
 
 def stream_summary_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored activity summary after all revisions have arrived."""
     job = SummaryUpserts(spark, scratch_path(spark, "live-summary"), read_table(spark, data_dir, "track_points"))
-    return job.catch_up(stream_table(spark, data_dir, "point_revisions"))
+    return job.run(stream_table(spark, data_dir, "point_revisions"))
 
 
 STREAM_SUMMARY_UPSERTS_SQL = REVISED_SUMMARY_SQL
@@ -39,7 +39,7 @@ STREAM_SUMMARY_UPSERTS_SQL = REVISED_SUMMARY_SQL
 def stream_live_track_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance, raw gain and last position of each live track."""
     job = LiveTrackTotals(spark, scratch_path(spark, "live-tracks"))
-    return job.catch_up(stream_table(spark, data_dir, "gps_fixes"))
+    return job.run(stream_table(spark, data_dir, "gps_fixes"))
 
 
 STREAM_LIVE_TRACK_TOTALS_SQL = f"""
@@ -52,7 +52,7 @@ GROUP BY source_path, trk_idx"""
 
 def stream_hourly_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour and type: recordings under way, fixes taken and fixes that came late."""
-    return HourlyFixes(spark, scratch_path(spark, "live-hours")).catch_up(stream_table(spark, data_dir, "gps_fixes"))
+    return HourlyFixes(spark, scratch_path(spark, "live-hours")).run(stream_table(spark, data_dir, "gps_fixes"))
 
 
 STREAM_HOURLY_FIXES_SQL = f"""
@@ -65,7 +65,7 @@ FROM ({DISTINCT_FIXES}) WHERE time IS NOT NULL GROUP BY hour_start, activity_sho
 def stream_recording_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live recordings divided into sessions at breaks of more than five minutes."""
     job = RecordingSessions(spark, scratch_path(spark, "live-sessions"))
-    return job.catch_up(stream_table(spark, data_dir, "gps_fixes"))
+    return job.run(stream_table(spark, data_dir, "gps_fixes"))
 
 
 STREAM_RECORDING_SESSIONS_SQL = f"""
@@ -80,7 +80,7 @@ FROM numbered GROUP BY source_path, run"""
 
 def stream_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live heatmap of visited grid cells."""
-    return LiveHeatmap(spark, scratch_path(spark, "live-heatmap")).catch_up(stream_table(spark, data_dir, "gps_fixes"))
+    return LiveHeatmap(spark, scratch_path(spark, "live-heatmap")).run(stream_table(spark, data_dir, "gps_fixes"))
 
 
 STREAM_HEATMAP_SQL = f"""
@@ -93,7 +93,7 @@ def stream_group_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distance standings of families and clubs after all points have arrived."""
     uploads, athletes = read_tables(spark, data_dir, "activity_uploads", "athletes")
     job = GroupStandings(spark, scratch_path(spark, "live-standings"), uploads, athletes)
-    return job.catch_up(stream_table(spark, data_dir, "track_points"))
+    return job.run(stream_table(spark, data_dir, "track_points"))
 
 
 STREAM_GROUP_STANDINGS_SQL = f"""

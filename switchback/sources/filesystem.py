@@ -34,18 +34,21 @@ def require(spark: SparkSession, path: str, description: str) -> None:
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Fail if `path` holds anything but a table that Spark wrote, since writing there would replace it all."""
-    filesystem, location = _locate(spark, path)
-    if not filesystem.exists(location):
-        return
-    names = (status.getPath().getName() for status in filesystem.listStatus(location))
-    if not filesystem.isDirectory(location) or not all(map(_TABLE_ENTRY.fullmatch, names)):
+    if exists(spark, path) and not (is_folder(spark, path) and all(map(_TABLE_ENTRY.fullmatch, names_in(spark, path)))):
         raise FileExistsError(f"Will not replace {path}, which is not a table written by Spark")
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
-    filesystem, location = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or [])
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what a folder holds, or none if it does not exist."""
+    filesystem, location = _locate(spark, folder)
+    if not filesystem.exists(location):
+        return []
+    # The JVM prints all paths at once, as "{a,b}". Fetching them one by one would take two calls for each.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(filesystem.listStatus(location))
+    if not paths:
+        return []
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:])
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -46,10 +46,11 @@ def parse_gpx_documents(documents: DataFrame) -> DataFrame:
     The status is `skipped` for hidden and other files, `bad` with a `reason`, `empty` without track points,
     and otherwise `ok`. Skipped and bad documents have neither tracks nor counts.
     """
+    tree = evaluated_once(f"CASE WHEN is_gpx THEN {_tree('gpx_xml')} END")
     trees = (
         use_all_cores(documents.select("source_path", "gpx_xml"))
         .withColumn("is_gpx", is_gpx_path("source_path"))
-        .select("source_path", "is_gpx", *named(size_bytes="BIGINT(octet_length(gpx_xml))", tree=_tree("gpx_xml")))
+        .select("source_path", "is_gpx", *named(size_bytes="BIGINT(octet_length(gpx_xml))", tree=tree))
     )
     tracks = "coalesce(get(tree.gpx, 0).trk, array())"
     reason = f"""CASE
@@ -115,14 +116,12 @@ def explode_gpx_points(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _tree(xml: str) -> Column:
-    """The document under `GPX_SCHEMA`, or null if it is skipped or does not begin and end as GPX must."""
+def _tree(xml: str) -> str:
+    """SQL for the document under `GPX_SCHEMA`, or null if it does not begin and end as GPX must."""
     wrapped = f"concat(regexp_replace({xml}, r'{_PROLOG}', '$0<{_WRAPPER}>'), '</{_WRAPPER}>')"
-    return evaluated_once(
-        rf"""CASE WHEN is_gpx AND {xml} RLIKE r'{_PROLOG}' AND {lacks_noncharacters_sql(xml)}
-                AND (endswith({xml}, '</gpx>') OR endswith({xml}, '</gpx>\n') OR {xml} RLIKE r'{_EPILOG}')
-            THEN from_xml({wrapped}, '{GPX_SCHEMA}', map('ignoreSurroundingSpaces', 'false')) END"""
-    )
+    return rf"""CASE WHEN {xml} RLIKE r'{_PROLOG}' AND {lacks_noncharacters_sql(xml)}
+            AND (endswith({xml}, '</gpx>') OR endswith({xml}, '</gpx>\n') OR {xml} RLIKE r'{_EPILOG}')
+        THEN from_xml({wrapped}, '{GPX_SCHEMA}', map('ignoreSurroundingSpaces', 'false')) END"""
 
 
 def _any_unreadable(points: str) -> str:

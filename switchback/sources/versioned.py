@@ -17,7 +17,9 @@ from switchback.functions.sql import named
 from switchback.schemas import Schema, ddl
 from switchback.sources import filesystem
 
-_MARKER = "_COMMITTED"
+SNAPSHOT_EVERY = 32
+
+_MARKERS = "_committed"
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 
 
@@ -61,16 +63,18 @@ class AppendTable:
         self._write(rows, self.latest_version(), _SNAPSHOT)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        folder = f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex}"
-        rows.selectExpr(*(f"CAST({c} AS {t}) AS {c}" for c, t in self.schema.items())).write.parquet(folder)
-        filesystem.touch(self.spark, f"{folder}/{_MARKER}")
+        name = f"{version:010d}-{kind}-{uuid.uuid4().hex}"
+        typed = rows.selectExpr(
+            *(f"CAST({column} AS {sql_type}) AS {column}" for column, sql_type in self.schema.items())
+        )
+        typed.write.parquet(f"{self.path}/{name}")
+        filesystem.touch(self.spark, f"{self.path}/{_MARKERS}/{name}")
 
     def _commits(self) -> list[_Commit]:
         commits = []
-        for marker in filesystem.matching_paths(self.spark, f"{self.path}/*/{_MARKER}"):
-            folder = marker.removesuffix(f"/{_MARKER}")
-            version, kind, _ = folder.rpartition("/")[2].split("-")
-            commits.append(_Commit(int(version), kind, folder))
+        for name in filesystem.names_in(self.spark, f"{self.path}/{_MARKERS}"):
+            version, kind, _ = name.split("-")
+            commits.append(_Commit(int(version), kind, f"{self.path}/{name}"))
         return commits
 
     def _live_commits(self, as_of: int | None) -> list[_Commit]:
@@ -82,7 +86,9 @@ class AppendTable:
 class KeyedTable:
     """A table with one row per key, where a later commit replaces or deletes the row of an earlier one."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, key: Sequence[str], snapshot_every: int = 32):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: Schema, key: Sequence[str], snapshot_every: int = SNAPSHOT_EVERY
+    ):
         self.schema = schema
         self.key = list(key)
         self.snapshot_every = snapshot_every

@@ -45,18 +45,18 @@ class StreamingJob(ABC):
         """The job's result as it is stored now."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        """Run a micro-batch at intervals such as `every="1 minute"`, or else until the stream has caught up."""
+        """Process what has come since the last run and stop, or go on at an interval such as "1 minute"."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.changes(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
         with _state_on_disk(self.spark):
             return [writer.foreachBatch(self._on_batch).start(checkpointLocation=f"{self.store_dir}/checkpoint")]
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process all that has arrived since the last run, stop, and return the stored result."""
-        queries = self.start(stream)
+    def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
+        """`start` the job, wait until it ends or any of its queries fails, and return the stored result."""
+        queries = running = self.start(stream, every)
         try:
-            for query in queries:
-                query.awaitTermination()
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
         finally:
             for query in queries:
                 query.stop()

@@ -8,9 +8,7 @@ import pytest
 from switchback.operators.ordering import BLOCK_ROWS_SETTING
 from switchback.session import build_session
 from switchback.sources import filesystem
-from tests.odd_tables import write_odd_tables
-
-SMALL_BLOCK_ROWS = 24
+from tests.odd_tables import SMALL_BLOCK_ROWS, write_odd_tables
 
 
 @pytest.fixture(scope="session")

@@ -11,6 +11,9 @@ from pathlib import Path
 from switchback.schemas import POINT
 from tests.building import at, deliver, numbered
 
+# A block size at which the larger groups of these tables are split.
+SMALL_BLOCK_ROWS = 24
+
 _LABELS = ["Ride", "Ride", "Run", "Hike", "TrailRun", "ride", "Run ", "", None, "Ski, free"]
 _NAMES = ['a "quoted", name', " padded ", "_draft", "#1", "été", "e\u0301te\u0301", "Z", "z", "🚲", "ｚ", "back\\slash"]
 # In and at the edge of the usual map window, across longitude 0 and 180, and in the south.

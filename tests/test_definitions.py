@@ -3,29 +3,49 @@
 from __future__ import annotations
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from switchback.operators.ordering import BLOCK_ROWS_SETTING, DEFAULT_BLOCK_ROWS
 from switchback.queries import catalogue
-from tests.comparing import assert_same_rows, sql_rows
+from tests.comparing import assert_same_rows, rows_of, sql_rows
+from tests.odd_tables import SMALL_BLOCK_ROWS
 
-DEFINED = [
-    pytest.param(query, definition, id=name)
-    for name, query in catalogue().items()
+QUERIES = catalogue()
+DEFINITIONS = {
+    name: definition
+    for name, query in QUERIES.items()
     if (definition := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
-]
-
-
-@pytest.mark.parametrize(("query", "definition"), DEFINED)
-def test_on_sample_tables(spark, sample_dir, query, definition):
-    expected = sql_rows(definition, sample_dir)
-    assert expected
-    assert_same_rows(query(spark, sample_dir), expected)
-
-
-@pytest.mark.usefixtures("small_blocks")
-@pytest.mark.parametrize(("query", "definition"), DEFINED)
-def test_on_odd_tables_with_groups_split(spark, odd_dir, query, definition):
-    expected = sql_rows(definition, odd_dir)
+}
+# On the odd tables, the groups are also split.
+BLOCK_ROWS = {"sample_dir": DEFAULT_BLOCK_ROWS, "odd_dir": SMALL_BLOCK_ROWS}
+
+
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The future rows of each selected case. Planning takes most of their time, so several run at once."""
+
+    def run(name: str, data_dir: str, block_rows: int) -> list[dict]:
+        session = spark.newSession()
+        session.conf.set(BLOCK_ROWS_SETTING, block_rows)
+        return rows_of(QUERIES[name](session, data_dir))
+
+    # Streams take turns, because PySpark's set-up for the first `foreachBatch` is not thread-safe.
+    batches, streams = ThreadPoolExecutor(4), ThreadPoolExecutor(1)
+    futures = {}
+    for case in (item.callspec.params for item in request.session.items if item.module is request.module):
+        name, tables = case["name"], case["tables"]
+        pool = streams if name.startswith("stream_") else batches
+        futures[name, tables] = pool.submit(run, name, request.getfixturevalue(tables), BLOCK_ROWS[tables])
+    yield futures
+    for pool in (batches, streams):
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", DEFINITIONS)
+@pytest.mark.parametrize("tables", BLOCK_ROWS)
+def test_query_matches_its_definition(request, results, name, tables):
+    expected = sql_rows(DEFINITIONS[name], request.getfixturevalue(tables))
     assert expected
-    assert_same_rows(query(spark, odd_dir), expected)
+    assert_same_rows(results[name, tables].result(), expected)

@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-import json
-
 import pytest
 
-from switchback import cli
 from switchback.operators import charts, routes
 from switchback.operators.selection import Selection, filter_activities, has_matches
 from switchback.plans.publishing import publish_report
 from switchback.queries import explorer
 from switchback.queries.enrichment import ACTIVITY_SUMMARY_SQL
 from switchback.schemas import SUMMARY
-from tests.building import frame, points, short_ride, zip_of
+from tests.building import frame, points
 from tests.comparing import rows_of, sql_rows, values
 
 
@@ -104,20 +101,3 @@ def test_an_empty_selection_replaces_the_report_with_empty_tables(spark, tmp_pat
     assert [name for name, size in sizes.items() if size != 1] == ["start_markers"]
     emptied = publish_report(activities, track, str(tmp_path), Selection(types=[]))
     assert view_sizes(emptied.table) == dict.fromkeys(sizes, 0)
-
-
-def test_the_command_line_leads_from_archives_to_a_report(spark, tmp_path, capsys):
-    def run(job: str, source: str, target: str, *options: str) -> dict:
-        cli.main([job, str(tmp_path / source), str(tmp_path / target), *options])
-        return json.loads(capsys.readouterr().out)
-
-    (tmp_path / "inbox").mkdir()
-    (tmp_path / "inbox/export.zip").write_bytes(zip_of(("x/long.gpx", short_ride(20)), ("short.gpx", short_ride(2))))
-    assert run("extract", "inbox", "store", "--files-dir", str(tmp_path / "gpx"))["n_files"] == 2
-    assert run("points", "gpx", "store", "--strict")["n_points"] == 22
-    assert run("enrich", "store/points_csv", "store", "--format", "csv", "--window", "3")["n_rejected"] == 0
-    run("summarise", "store/enriched_csv", "store", "--format", "csv")
-    assert run(
-        "report", "store", "page", "--format", "csv", "--types", "Road", "--distance-km", "1", "5"
-    ) == {"n_selected": 1}
-    assert spark.read.parquet(str(tmp_path / "page/route_points")).count() == 20

@@ -60,7 +60,7 @@ def test_line_order_survives_splitting_into_files_and_blocks(spark, tmp_path):
 
 @pytest.mark.parametrize("table_format", ["csv", "parquet"])
 def test_the_enriched_table_survives_a_round_trip(spark, tmp_path, table_format):
-    names = [' a, "b" ', "#1", "back\\slash\\", '\\"', "two\nlines", "e\u0301🚲", " ", "null"]
+    names = [' a, "b" ', "#1", "back\\slash\\", '\\"', "two\nlines", "a\rb", "\tc\t", "e\u0301🚲", " ", "null"]
     rows = [
         {"file_name": name, "activity_type": name, "lat": 0.1 + 0.2, "lon": 1e-300, "time": at(1e-6)} for name in names
     ]

@@ -45,6 +45,11 @@ def test_one_scan_one_shuffle_and_no_python(spark, sample_dir, plan, query):
     assert "Python" not in text
 
 
+def test_enrichment_takes_three_windows_over_one_sort(spark, sample_dir, plan):
+    text = plan(enrich_points(read_table(spark, sample_dir, "track_points")))
+    assert re.findall(r"\) (Window|Sort)\nInput .*row_no", text) == ["Sort", "Window", "Window", "Window"]
+
+
 def test_unused_steps_and_columns_are_pruned(spark, sample_dir, plan):
     text = plan(efforts.moving_time(spark, sample_dir))
     assert "ReadSchema: struct<row_no:bigint,file_name:string,distance_m:double,time:timestamp>" in text

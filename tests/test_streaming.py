@@ -27,7 +27,7 @@ def replay(spark, tmp_path, stop_before_commit):
     def run(make_job, table: str, rows: list[dict], last_table: str):
         def catch_up():
             job = make_job(spark, str(tmp_path / "store"))
-            job.catch_up(stream_table(spark, str(tmp_path), table))
+            job.run(stream_table(spark, str(tmp_path), table))
             return job
 
         shuffled = random.Random(0).sample(rows, len(rows))
