@@ -43,10 +43,23 @@ def odd_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def block_size(spark):
+def configure(spark):
+    """A function that changes a session setting until the end of the test."""
+    changed = set()
+
+    def set_for_test(name: str, value) -> None:
+        changed.add(name)
+        spark.conf.set(name, value)
+
+    yield set_for_test
+    for name in changed:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def block_size(configure):
     """A function that sets, for this test, the size from which groups are split."""
-    yield lambda rows: spark.conf.set(BLOCK_ROWS_SETTING, rows)
-    spark.conf.unset(BLOCK_ROWS_SETTING)
+    return lambda rows: configure(BLOCK_ROWS_SETTING, rows)
 
 
 @pytest.fixture

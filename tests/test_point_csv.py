@@ -46,15 +46,12 @@ def test_very_long_lines_are_read_whole(spark):
 
 
 @pytest.mark.usefixtures("small_blocks")
-def test_line_order_survives_splitting_into_files_and_blocks(spark, tmp_path):
+def test_line_order_survives_splitting_into_files_and_blocks(spark, tmp_path, configure):
     texts = [f"line {number}" for number in range(3000)]
     (tmp_path / "part-99999-a.csv").write_text("\n".join(texts[:2000]))
     (tmp_path / "part-100000-a.csv").write_text("\r\n".join(texts[2000:]) + "\r\n")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 700)
-    try:
-        found = rows_of(read_csv_lines(spark, str(tmp_path)).orderBy("line_no"))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    configure("spark.sql.files.maxPartitionBytes", 700)
+    found = rows_of(read_csv_lines(spark, str(tmp_path)).orderBy("line_no"))
     assert found == numbered(({"csv_line": text} for text in texts), "line_no")
 
 

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from switchback.operators.copies import find_copies
 from switchback.operators.enrich import enrich_points
 from switchback.queries import athletes, efforts, explorer, fixes, maps
 from switchback.sources.tables import read_table
@@ -56,17 +57,24 @@ def test_unused_steps_and_columns_are_pruned(spark, sample_dir, plan):
 
 
 @pytest.mark.usefixtures("small_blocks")
-def test_points_of_a_split_activity_never_meet_in_one_task(spark, odd_dir, plan):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    try:
-        text = plan(enrich_points(read_table(spark, odd_dir, "track_points")))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def test_points_of_a_split_activity_never_meet_in_one_task(spark, odd_dir, plan, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    text = plan(enrich_points(read_table(spark, odd_dir, "track_points")))
     shuffles_of_points = re.findall(r"\) Exchange\nInput .*row_no.*\nArguments: (.*)", text)
     assert len(shuffles_of_points) == 2
     assert all("_block" in keys for keys in shuffles_of_points)
 
 
+def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, plan, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10kB")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10kB")
+    activities = spark.range(30_000).selectExpr("STRING(id) AS file_name", "least(id, 100) AS fingerprint")
+    copies = find_copies(activities)
+    assert sum(row.n_copies > 1 for row in copies.collect()) == 29_900
+    assert "skew=true" in plan(copies)
+
+
 def test_saved_selections_are_matched_by_an_equi_join(spark, sample_dir, plan):
     assert not re.search("NestedLoop|Cartesian", plan(explorer.selection_kpis(spark, sample_dir)))
 
