@@ -125,12 +125,6 @@ def _tree(xml: str) -> str:
 
 
 def _any_unreadable(points: str) -> str:
-    """SQL for whether a position or elevation in an array of track points is no number.
-
-    Lambdas are interpreted, so one pattern over all values first clears the segments that have only plain decimals.
-    The values are joined by a character that XML cannot contain.
-    """
-    values = rf"array_join(concat({points}._lat, {points}._lon, array_compact({points}.ele)), '\u0001', 'none')"
-    return rf"""NOT {values} RLIKE r'\A(?:-?\d{{1,99}}+(?:\.\d++)?+(?:\x01(?!\z)|\z))++\z' AND exists({points}, p ->
-        {parse_number_sql("p._lat")} IS NULL OR {parse_number_sql("p._lon")} IS NULL
+    """SQL for whether a position or elevation in an array of track points is no number."""
+    return rf"""exists({points}, p -> {parse_number_sql("p._lat")} IS NULL OR {parse_number_sql("p._lon")} IS NULL
         OR (p.ele RLIKE r'\S' AND {parse_number_sql("p.ele")} IS NULL))"""
