@@ -63,6 +63,22 @@ def test_heatmap_counts_copies_once(replay, odd_dir, fixes):
     )
 
 
+def test_a_running_stream_takes_in_files_as_they_arrive(spark, tmp_path, odd_dir, fixes):
+    deliver(tmp_path, "gps_fixes", fixes[::2])
+    deliver(tmp_path / "upload", "gps_fixes", fixes[1::2])
+    job = LiveHeatmap(spark, str(tmp_path / "store"))
+    (query,) = job.start(stream_table(spark, str(tmp_path), "gps_fixes"), every="1 second")
+    try:
+        query.processAllAvailable()
+        # A file must appear in the watched folder whole.
+        (tmp_path / "gps_fixes.parquet/later.parquet").hardlink_to(tmp_path / "upload/gps_fixes.parquet/part-0.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert job.cells.latest_version() == 1
+    assert_same_rows(job.read(), sql_rows(live.STREAM_HEATMAP_SQL, odd_dir))
+
+
 def test_hourly_figures_and_untimed_fixes(replay, odd_dir, fixes):
     job = replay(HourlyFixes, "gps_fixes", fixes, "hours")
     assert_same_rows(job.read(), sql_rows(live.STREAM_HOURLY_FIXES_SQL, odd_dir))
