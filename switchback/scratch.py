@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from switchback.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
@@ -40,14 +41,25 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     The result is computed once, outlives any executor and has no lineage. Spark also knows its true size:
     in a join it is broadcast only if small, and otherwise shuffled in a way that adaptive execution can
-    split when one key dominates.
+    split when one key dominates. The shuffle files that led to it are freed at once.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    with _setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _application_folder(spark: SparkSession) -> str:
     return f"{_shared_folder(spark)}/switchback-{spark.sparkContext.applicationId}"
 
