@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from switchback.functions.sql import named
-from switchback.llm.columns import utf8
+from switchback.llm import arrays
+from switchback.llm.columns import chunks, utf8
+from switchback.llm.minhash import Banding, ShingleSets
 from switchback.scratch import materialize
 
 _ROW_OVERHEAD_BYTES = 64
+_SHINGLE_WORDS, _NEAR_COPIES = 5, Banding(n_bands=8, n_rows=4)
 
 
 class Examples(NamedTuple):
@@ -30,7 +33,7 @@ def draw_examples(
 
     Documents are drawn by the hash of their id, so the sample does not depend on partitioning. Labels other
     than 0 and 1, null ids and labels without a document are ignored. A document labelled both ways counts as 1,
-    and copies of a text with the same label count once.
+    and copies and near copies of a text with the same label count once.
     """
     texts = docs.select(*named(id=F.col(doc_id), text=utf8(text)))
     marks = labels.select(*named(id=F.col(doc_id), label=F.col(label).cast("int"))).where("label IN (0, 1)")
@@ -48,5 +51,15 @@ def draw_examples(
     )
     chosen = F.broadcast(sized.where(f"size_so_far <= {max_bytes // 2}").select("id", "label"))
     sample = texts.join(chosen, "id").selectExpr("text", "label", "xxhash64(text, label) AS lot").toArrow()
-    sample = sample.take(np.unique(sample["lot"].to_numpy(), return_index=True)[1])
-    return Examples(sample["text"].combine_chunks(), sample["label"].to_numpy())
+    sample = sample.sort_by("lot")
+    return without_near_copies(Examples(sample["text"].combine_chunks(), sample["label"].to_numpy()))
+
+
+def without_near_copies(examples: Examples) -> Examples:
+    """The examples that share no MinHash band with an earlier one of their label. Copies are no further evidence."""
+    bands = np.zeros((len(examples.labels), _NEAR_COPIES.n_bands), np.uint64)
+    for part in chunks(examples.texts):
+        bands[part] = ShingleSets.of(examples.texts[part], _SHINGLE_WORDS).bands(_NEAR_COPIES)
+    first = np.unique(arrays.hash_pairs(bands, examples.labels[:, None]), return_index=True)[1]
+    is_new = np.bincount(first // _NEAR_COPIES.n_bands, minlength=len(bands)) == _NEAR_COPIES.n_bands
+    return Examples(examples.texts.filter(is_new), examples.labels[is_new])

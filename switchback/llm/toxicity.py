@@ -23,9 +23,14 @@ MAX_EXAMPLES = 20_000
 MAX_EXAMPLE_BYTES = 32 << 20
 
 _SENTENCE_ENDS = b".!?\n"
-_STEM_BYTES = 4
-_MIN_DENSITY_RATIO = 3
-_STEPS, _STEP_SIZE, _L1_PENALTY = 300, 0.4, 0.03
+# The log-odds of a sentence without any learned word: so low that length alone makes no text toxic.
+_BIAS = -14.0
+# A word is learned only if toxic texts favour it so strongly, with so high a log-likelihood ratio against chance.
+_MIN_ODDS_RATIO, _MIN_EVIDENCE = 3, 5
+_STEPS, _STEP_SIZE = 300, 0.3
+# In training: the hazard of a toxic label that no sentence explains, the share of a toxic text's sentences that
+# each step hides, and how often every word is presumed to have stood in a harmless text.
+_LEAK, _DROPOUT, _HARMLESS_SIGHTINGS = 0.01, 0.5, 0.3
 _RESULT = "score DOUBLE, predicted INT, offending ARRAY<STRUCT<sentence_no: INT, score: DOUBLE, text: STRING>>"
 
 
@@ -39,10 +44,11 @@ class Sentences:
         self.word_bounds = following_words[arrays.run_bounds(following_words)[:-1]]
         self.bounds = np.searchsorted(self.word_bounds, self.words.bounds)
 
-    def features(self) -> tuple[np.ndarray, np.ndarray]:
-        """The sentence and the hash of every word, and of every word's stem."""
-        hashes = np.concatenate([self.words.hashes(), arrays.mix(self.words.beginnings(_STEM_BYTES))])
-        return np.tile(arrays.owners(self.word_bounds), 2), hashes
+    def occurrences(self, word_hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sentence, and the place in `word_hashes`, of each occurrence of one of those words."""
+        places = pc.index_in(self.words.hashes(), pa.array(word_hashes)).fill_null(-1).to_numpy()
+        found = np.flatnonzero(places >= 0)
+        return np.searchsorted(self.word_bounds, found, "right") - 1, places[found]
 
     def quote(self, text: int, sentence: int) -> str:
         """A sentence as written, from its first word to its last."""
@@ -53,21 +59,17 @@ class Sentences:
 
 @dataclass(frozen=True)
 class SentenceModel:
-    """A sentence's log-odds of offending are `bias` plus the weight of each of the `features` in it."""
+    """Each occurrence of one of the words adds its weight to a sentence's log-odds of offending."""
 
-    features: np.ndarray
+    word_hashes: np.ndarray
     weights: np.ndarray
-    bias: float
-
-    def log_odds(self, sentences: Sentences) -> np.ndarray:
-        sentence, feature = _occurrences(sentences, self.features)
-        return self.bias + np.bincount(sentence, self.weights[feature], minlength=sentences.bounds[-1])
 
     def judge(self, texts: pa.Array, threshold: float) -> tuple:
         """The columns of `score_toxicity` for some texts."""
         sentences = Sentences(texts)
-        hazards = np.logaddexp(0, self.log_odds(sentences))
-        chances, scores = -np.expm1(-hazards), 1 - np.exp(-arrays.row_sums(hazards, sentences.bounds))
+        sentence, word = sentences.occurrences(self.word_hashes)
+        hazards = _hazard(np.bincount(sentence, self.weights[word], minlength=sentences.bounds[-1]))
+        chances, scores = _chance(hazards), _chance(arrays.row_sums(hazards, sentences.bounds))
         offending = np.flatnonzero(chances >= 0.5)
         text = np.searchsorted(sentences.bounds, offending, "right") - 1
         numbers = pa.array(offending - sentences.bounds[text], pa.int32())
@@ -104,61 +106,66 @@ def score_toxicity(
     return with_fields(docs, per_text(lambda texts: model.judge(texts, threshold), _RESULT, text))
 
 
-def train(examples: Examples) -> SentenceModel:
-    """Maximise the noisy-or likelihood of the labels with Adam, under an L1 penalty.
+def train(examples: Examples, seed: int = 0) -> SentenceModel:
+    """Maximise the noisy-or likelihood of the labels with Adam.
 
-    Weights are never negative, so harmless words cannot hide an insult.
+    Hiding sentences at random makes each insult count by itself, even if it always came with others. Weights
+    are never negative, so harmless words cannot mask one.
     """
-    features = _suspect_features(examples)
-    none = np.zeros(0, np.int64)
-    parts, n_sentences = [(none, none, none)], 0
+    word_hashes = _suspect_words(examples)
+    found = [np.empty((3, 0), np.int64)]
     for part in chunks(examples.texts):
         sentences = Sentences(examples.texts[part])
-        sentence, feature = _occurrences(sentences, features)
-        parts.append((n_sentences + sentence, feature, np.diff(sentences.bounds)))
-        n_sentences += sentences.bounds[-1]
-    sentence, feature, sizes = map(np.concatenate, zip(*parts))
-
-    # The sentences of a document that have no feature are all alike, and stand as one instance with a count.
-    marked, instance = np.unique(sentence, return_inverse=True)
-    owner = arrays.owners(arrays.bounds_of(sizes))[marked]
-    counts = np.concatenate([np.ones(len(marked)), sizes - np.bincount(owner, minlength=len(sizes))])
-    owner = np.concatenate([owner, np.arange(len(sizes))])
-
-    def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
-        hazards = np.logaddexp(0, bias + np.bincount(instance, weights[feature], minlength=len(owner)))
-        totals = np.bincount(owner, counts * hazards).clip(1e-12, 50)
-        by_log_odds = np.where(examples.labels == 1, -1 / np.expm1(totals), 1)[owner] * counts * -np.expm1(-hazards)
-        by_weight = np.bincount(feature, by_log_odds[instance], minlength=len(features)) + _L1_PENALTY
-        return np.append(by_weight, by_log_odds.sum() + _L1_PENALTY * np.sign(bias))
-
-    values = np.append(np.zeros(len(features)), -8.0)
-    mean, square = np.zeros_like(values), np.zeros_like(values)
-    for step in range(1, _STEPS + 1):
-        slope = gradient(values[:-1], values[-1])
+        sentence, word = sentences.occurrences(word_hashes)
+        found.append(np.stack([part.start + arrays.owners(sentences.bounds)[sentence], sentence, word]))
+    text, sentence, word = np.hstack(found)
+    # Only sentences with a suspect word are instances. The others fall under the leak.
+    bounds = arrays.run_bounds(text, sentence)
+    instance, bag = arrays.owners(bounds), text[bounds[:-1]]
+    is_toxic, random = examples.labels[bag] == 1, np.random.default_rng(seed)
+
+    def gradient(weights: np.ndarray) -> np.ndarray:
+        shown = random.random(len(bag)) >= _DROPOUT * is_toxic
+        hazards = shown * _hazard(arrays.row_sums(weights[word], bounds))
+        totals = (_LEAK + np.bincount(bag, hazards)[bag]).clip(max=50)
+        by_log_odds = np.where(is_toxic, -1 / np.expm1(totals), 1) * _chance(hazards)
+        from_examples = np.bincount(word, by_log_odds[instance], minlength=len(weights))
+        return from_examples + _HARMLESS_SIGHTINGS * _chance(_hazard(weights))
+
+    weights = np.full(len(word_hashes), -_BIAS)
+    mean, square = np.zeros_like(weights), np.zeros_like(weights)
+    for step_size in np.linspace(_STEP_SIZE, 0, _STEPS):
+        slope = gradient(weights)
         mean, square = 0.9 * mean + 0.1 * slope, 0.9 * square + 0.1 * slope**2
-        values -= _STEP_SIZE * (1 - step / _STEPS) * mean / (np.sqrt(square) + _L1_PENALTY)
-        values[:-1] = values[:-1].clip(0)
-    used = values[:-1] > 0
-    return SentenceModel(features[used], values[:-1][used], values[-1])
+        weights = (weights - step_size * mean / (np.sqrt(square) + 1e-9)).clip(0)
+    return SentenceModel(word_hashes, weights)
+
+
+def _hazard(summed_weights: np.ndarray) -> np.ndarray:
+    """Minus the log of the chance that a sentence is harmless. Under noisy-or, hazards add up."""
+    return np.logaddexp(0, _BIAS + summed_weights)
+
+
+def _chance(hazards: np.ndarray) -> np.ndarray:
+    return 1 - np.exp(-hazards)
 
 
-def _suspect_features(examples: Examples) -> np.ndarray:
-    """The features that toxic examples have more than once, and several times as densely as the others."""
+def _suspect_words(examples: Examples) -> np.ndarray:
+    """The hashes of the words that toxic examples have far more often than the others do."""
     tallies = []
     for label in (0, 1):
         texts = examples.texts.filter(examples.labels == label)
-        hashes = [Sentences(texts[part]).features()[1] for part in chunks(texts)]
-        tallies.append(pc.value_counts(pa.chunked_array(hashes, pa.uint64())).flatten())
+        present = [_distinct_words_of_each(Words(texts[part], ALPHANUMERIC)) for part in chunks(texts)]
+        tallies.append(pc.value_counts(pa.chunked_array(present, pa.uint64())).flatten())
     (harmless, n_harmless), (toxic, n_toxic) = tallies
-    in_harmless = n_harmless.take(pc.index_in(toxic, harmless)).fill_null(0).to_numpy()
-    in_toxic = n_toxic.to_numpy()
-    expected = in_harmless * in_toxic.sum() / max(n_harmless.to_numpy().sum(), 1)
-    return np.sort(toxic.to_numpy()[(in_toxic > 1) & (in_toxic >= _MIN_DENSITY_RATIO * expected)])
+    in_harmless, in_toxic = n_harmless.take(pc.index_in(toxic, harmless)).fill_null(0).to_numpy(), n_toxic.to_numpy()
+    by_chance = (in_toxic.sum() + 1) / (in_toxic.sum() + n_harmless.to_numpy().sum() + 2)
+    share = in_toxic / (in_toxic + in_harmless + 1e-9)
+    evidence = in_toxic * np.log(share / by_chance) + in_harmless * np.log((1 - share) / (1 - by_chance))
+    odds_ratio = share / (1 - share) * (1 - by_chance) / by_chance
+    return np.sort(toxic.to_numpy()[(evidence >= _MIN_EVIDENCE) & (odds_ratio >= _MIN_ODDS_RATIO)])
 
 
-def _occurrences(sentences: Sentences, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sentence, and the place in `features`, of each occurrence of one of them."""
-    sentence, hashes = sentences.features()
-    places = pc.index_in(hashes, pa.array(features)).fill_null(-1).to_numpy()
-    return sentence[places >= 0], places[places >= 0]
+def _distinct_words_of_each(words: Words) -> np.ndarray:
+    hashes = words.hashes()
+    return hashes[np.unique(arrays.hash_pairs(hashes, arrays.owners(words.bounds)), return_index=True)[1]]
