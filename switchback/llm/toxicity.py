@@ -26,7 +26,9 @@ _SENTENCE_ENDS = b".!?\n"
 # The log-odds of a sentence without any learned word: so low that length alone makes no text toxic.
 _BIAS = -14.0
 # A word is learned only if toxic texts favour it so strongly, with so high a log-likelihood ratio against chance.
-_MIN_ODDS_RATIO, _MIN_EVIDENCE = 3, 5
+_MIN_ODDS_RATIO, _MIN_EVIDENCE = 3, 8
+# A word that makes a sentence offend less often than this is forgotten, lest it add up over a long text.
+_MIN_WORD_CHANCE = 0.1
 _STEPS, _STEP_SIZE = 300, 0.3
 # In training: the hazard of a toxic label that no sentence explains, the share of a toxic text's sentences that
 # each step hides, and how often every word is presumed to have stood in a harmless text.
@@ -138,7 +140,8 @@ def train(examples: Examples, seed: int = 0) -> SentenceModel:
         slope = gradient(weights)
         mean, square = 0.9 * mean + 0.1 * slope, 0.9 * square + 0.1 * slope**2
         weights = (weights - step_size * mean / (np.sqrt(square) + 1e-9)).clip(0)
-    return SentenceModel(word_hashes, weights)
+    offends = _chance(_hazard(weights)) >= _MIN_WORD_CHANCE
+    return SentenceModel(word_hashes[offends], weights[offends])
 
 
 def _hazard(summed_weights: np.ndarray) -> np.ndarray:
