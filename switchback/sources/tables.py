@@ -27,13 +27,14 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
-    """An input table as a stream, which takes in new files as they are added to its folder."""
+    """An input table as a stream, which takes in files as they are added to its folder, however old they are."""
     path = f"{data_dir}/{name}.parquet"
     filesystem.require(spark, path, f"the table {name}")
     # A file stream needs a folder or a pattern, so a single file is named by a pattern with one choice.
     source = path if filesystem.is_folder(spark, path) else f"{data_dir}/{{{name}.parquet}}"
     reader = spark.readStream.schema(ddl(INPUT_TABLES[name]))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    # By default Spark ignores a file that is dated a week before the newest one it has seen, as a backfill is.
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="3650000d").parquet(source)
 
 
 def store_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

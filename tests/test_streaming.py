@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import random
+import time
 
 import pytest
 
@@ -22,7 +24,10 @@ from tests.odd_files import ODD_ARCHIVES, ODD_DOCUMENTS
 
 @pytest.fixture
 def replay(spark, tmp_path, stop_before_commit):
-    """Feed rows to a job in two deliveries. It dies on the second, just before `last_table` commits, and restarts."""
+    """Feed rows to a job in two deliveries. It dies on the second, just before `last_table` commits, and restarts.
+
+    The second delivery is a backfill, whose file is dated a year before the first.
+    """
 
     def run(make_job, table: str, rows: list[dict], last_table: str):
         def catch_up():
@@ -34,6 +39,7 @@ def replay(spark, tmp_path, stop_before_commit):
         deliver(tmp_path, table, shuffled[::2])
         catch_up()
         deliver(tmp_path, table, shuffled[1::2])
+        os.utime(tmp_path / f"{table}.parquet/part-1.parquet", (0, time.time() - 365 * 86_400))
         with stop_before_commit(last_table):
             catch_up()
         return catch_up()
