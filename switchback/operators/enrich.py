@@ -90,6 +90,7 @@ def smooth_altitude(
                     THEN altitudes[(n_altitudes - 1) >> 1] / 2 + altitudes[n_altitudes >> 1] / 2 END"""
             }
         )
+        .drop("altitudes", "n_altitudes")
     )
 
 
@@ -132,9 +133,9 @@ def assign_track_ids(per_activity: DataFrame, n_activities: int | None = None) -
     return number_rows(per_activity, ["file_name"], "track_id", at_most=n_activities)
 
 
-def with_track_ids(activities: OrderedGroups, points: DataFrame) -> OrderedGroups:
-    """Add `track_id` to every point of `activities`, which were made from `points`."""
-    return activities.attach(assign_track_ids(points.select("file_name").distinct(), activities.n_groups))
+def with_track_ids(activities: OrderedGroups) -> OrderedGroups:
+    """Add `track_id` to every point. The names come from the count that ordered the points."""
+    return activities.attach(assign_track_ids(activities.sizes.select("file_name"), activities.n_groups))
 
 
 def measure_steps(points: DataFrame, settings: Enrichment = DEFAULT_ENRICHMENT, look_back: int = 0) -> OrderedGroups:
@@ -153,4 +154,4 @@ def enrich_points(points: DataFrame, settings: Enrichment = DEFAULT_ENRICHMENT)
     """The 18-column enriched table, with one row for every row of `points`."""
     activities = elapsed_seconds(smoothed_elevation_gain(index_points(measure_steps(points, settings))))
     labels = {"activity_short": normalize_activity("activity_type"), "date": local_date("time", settings.time_zone)}
-    return with_track_ids(activities, points).to_frame().withColumns(labels).selectExpr(*ENRICHED_POINT)
+    return with_track_ids(activities).to_frame().withColumns(labels).selectExpr(*ENRICHED_POINT)

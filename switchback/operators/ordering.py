@@ -8,13 +8,14 @@ block:
 * A block also receives a margin of rows from the blocks on either side, so lags and leads are exact.
 * A running total starts from the totals of the earlier blocks, which are one row each.
 
-The rows are still shuffled only once, and small groups stay whole.
+The input is then scanned three times: to count and sample it, for the large groups, and for the rest, which stay
+whole. Every row is shuffled and windowed once.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Literal, NamedTuple
 
@@ -67,19 +68,23 @@ class OrderedGroups:
     columns must tell the rows of a group apart.
 
     Attributes:
-        rows: The rows; once split, with their `_block` and repeated in the `_margin` of neighbouring blocks.
+        rows: The rows of the groups that stay whole.
+        sizes: The keys and `count` of every group, if they were counted.
         n_groups: The number of groups, if they were counted.
         largest: The rows in the largest group, if they were counted.
         fences: Where the large groups are cut, if there are any.
-        pending: Running aggregates that are asked for but not yet part of `rows`.
+        blocks: The rows of those groups, with their `_block`, and repeated in the `_margin` of its neighbours.
+        pending: Running aggregates that are asked for but not yet computed.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    sizes: DataFrame | None = None
     n_groups: int | None = None
     largest: int | None = None
     fences: DataFrame | None = None
+    blocks: DataFrame | None = None
     pending: Mapping[str, Running] = field(default_factory=dict)
 
     @property
@@ -97,8 +102,12 @@ class OrderedGroups:
 
     def derive(self, **expressions: Expression) -> OrderedGroups:
         """Add or replace columns, computed from the row itself and through `lag`."""
-        settled = self._settle()
-        return replace(settled, rows=settled.rows.withColumns({name: column(e) for name, e in expressions.items()}))
+        columns = {name: column(expression) for name, expression in expressions.items()}
+        return self._settle()._map(lambda rows: rows.withColumns(columns))
+
+    def drop(self, *names: str) -> OrderedGroups:
+        """Forget working columns, which would otherwise be stored with the rows of large groups."""
+        return self._settle()._map(lambda rows: rows.drop(*names))
 
     def accumulate(self, **aggregates: Running) -> OrderedGroups:
         """Add running aggregates. Those of consecutive calls share one pass, so they cannot use each other."""
@@ -108,23 +117,25 @@ class OrderedGroups:
         """Keep one of each set of equal rows."""
         # Where groups are small, one shuffle by key serves both this and the windows. Elsewhere the copies
         # themselves may be what makes a group large, so they are merged before they meet in one task.
-        rows = self.rows if self.is_split else self.rows.repartition(*self.keys)
-        return replace(self, rows=rows.distinct())
+        return self._map(lambda rows: (rows if self.is_split else rows.repartition(*self.keys)).distinct())
 
     def attach(self, per_group: DataFrame) -> OrderedGroups:
         """Inner-join a table with at most one row per group, without gathering a large group in one task."""
         settled = self._settle()
+        attached = replace(settled, rows=settled.rows.join(per_group, list(self.keys)))
         if not self.is_split:
-            return replace(settled, rows=settled.rows.join(per_group, list(self.keys)))
-        # At most two rows for each cut.
-        blocks = self.fences.selectExpr(*self.keys, "explode(sequence(1L, size(_fences) DIV 3 + 1)) AS _block")
-        per_block = per_group.join(F.broadcast(blocks), list(self.keys), "left").fillna({"_block": 0})
-        return replace(settled, rows=settled.rows.join(per_block, self._partition))
+            return attached
+        # At most two rows for each cut, in both broadcasts.
+        numbers = self.fences.selectExpr(*self.keys, "explode(sequence(1L, size(_fences) DIV 3 + 1)) AS _block")
+        per_block = per_group.join(F.broadcast(numbers), list(self.keys))
+        return replace(attached, blocks=settled.blocks.join(F.broadcast(per_block), self._partition))
 
     def to_frame(self) -> DataFrame:
         """Every row once, with the columns added so far."""
-        rows = self._settle().rows
-        return rows.where("NOT _margin").drop("_block", "_margin") if self.is_split else rows
+        settled = self._settle()
+        if not self.is_split:
+            return settled.rows
+        return settled.rows.unionByName(settled.blocks.where("NOT _margin")).drop("_block", "_margin")
 
     def regroup(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int = 1) -> OrderedGroups:
         """Order rows that were computed from these groups and form groups of about the same size or less."""
@@ -140,28 +151,29 @@ class OrderedGroups:
     def _window(self) -> str:
         return _window(self._partition, self.order)
 
+    def _map(self, step: Callable[[DataFrame], DataFrame]) -> OrderedGroups:
+        return replace(self, rows=step(self.rows), blocks=step(self.blocks) if self.is_split else None)
+
     def _settle(self) -> OrderedGroups:
         """Compute the pending running aggregates."""
         if not self.pending:
             return self
-        rows = self.rows.withColumns({name: F.expr(running.value) for name, running in self.pending.items()})
-        if self.is_split:
-            # A row counts in its own block only.
-            rows = rows.withColumns({name: F.expr(f"IF(_margin, NULL, {name})") for name in self.pending})
+        # A row counts in its own block only.
+        own = "IF(_margin, NULL, {})" if self.is_split else "{}"
+        values = {name: F.expr(own.format(running.value)) for name, running in self.pending.items()}
         so_far = f"{self._window} ROWS UNBOUNDED PRECEDING"
-        rows = rows.withColumns(
-            {name: F.expr(f"{running.function}({name}) OVER ({so_far})") for name, running in self.pending.items()}
-        )
-        return replace(self, rows=self._carry_over(rows) if self.is_split else rows, pending={})
+        totals = {name: F.expr(f"{running.function}({name}) OVER ({so_far})") for name, running in self.pending.items()}
+        settled = self._map(lambda rows: rows.withColumns(values).withColumns(totals))
+        return replace(settled, blocks=self._carry_over(settled.blocks) if self.is_split else None, pending={})
 
-    def _carry_over(self, rows: DataFrame) -> DataFrame:
+    def _carry_over(self, blocks: DataFrame) -> DataFrame:
         """Turn aggregates that restart with every block into aggregates of the whole group."""
+        blocks = materialize(blocks, "blocks")
         position = f"struct({', '.join(self.order)})"
         earlier = f"{_window(self.keys, ['_block'])} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        # One row for each block of a large group, so its size is bounded by the number of cuts.
+        # One row for each block, so its size is bounded by the number of cuts.
         carried = (
-            rows.where("_block > 0")
-            .groupBy(*self._partition)
+            blocks.groupBy(*self._partition)
             .agg(*named(**{name: f"max_by({name}, {position})" for name in self.pending}))
             .selectExpr(
                 *self._partition,
@@ -169,31 +181,44 @@ class OrderedGroups:
             )
         )
         return (
-            rows.join(F.broadcast(carried), self._partition, "left")
+            blocks.join(F.broadcast(carried), self._partition)
             .withColumns({name: F.expr(run.combine(f"_before_{name}", name)) for name, run in self.pending.items()})
-            .select(*rows.columns)
+            .select(*blocks.columns)
         )
 
 
 def order_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int = 1) -> OrderedGroups:
     """Prepare `rows` for windows that look at most `reach` rows back or ahead. No `keys` means one group.
 
-    This counts the groups at once, and the result may scan `rows` several times, so they should come from a
+    This counts the groups at once, and the result may scan `rows` twice more, so they should come from a
     stored table.
     """
-    spark = rows.sparkSession
-    sizes = rows.groupBy(*keys).count()
+    spark, reach = rows.sparkSession, max(reach, 1)
+    stride = max(min(_SAMPLES_PER_BLOCK, block_rows(spark)), 4 * reach)
+    sizes, sample = _count_and_sample(rows, keys, order, one_in=max(block_rows(spark) // stride, 1))
     n_groups, n_rows, largest = sizes.selectExpr("count(*)", "nvl(sum(count), 0)", "nvl(max(count), 0)").first()
-    target = max(block_rows(spark), math.ceil(n_rows / _MAX_BLOCKS))
+    groups = OrderedGroups(rows, keys, order, sizes, n_groups, largest)
+    growth = max(math.ceil(n_rows / _MAX_BLOCKS / block_rows(spark)), 1)
+    target = growth * block_rows(spark)
     # Splitting costs extra passes, which do not pay for a group that is within one core's share anyway.
-    fair_share = min(n_rows // spark.sparkContext.defaultParallelism, task_rows(spark))
-    if largest <= max(target, fair_share):
-        return OrderedGroups(rows, keys, order, n_groups, largest)
+    limit = max(target, min(n_rows // spark.sparkContext.defaultParallelism, task_rows(spark)))
+    if largest <= limit:
+        return groups
+
+    sample = sample.where(f"pmod(hash(_position), {growth}) = 0")
+    if keys:
+        # No more groups than blocks can be that large.
+        sample = sample.join(F.broadcast(sizes.where(f"count > {limit}")), list(keys), "left_semi")
     # Twice the expected number. Leaving a cut out only makes a block longer.
     cuts_per_group = 2 * math.ceil(largest / target)
-    fences = _fences(rows, keys, order, max(reach, 1), target, cuts_per_group)
-    blocks = _assign_blocks(rows, keys, order, fences, 3 * cuts_per_group)
-    return OrderedGroups(blocks, keys, order, n_groups, largest, fences)
+    fences = _fences(sample, keys, reach, stride, cuts_per_group)
+    whole = rows.join(F.broadcast(fences.select(*keys)), list(keys), "left_anti") if keys else rows.limit(0)
+    return replace(
+        groups,
+        rows=whole.selectExpr("*", "0L AS _block", "false AS _margin"),
+        fences=fences,
+        blocks=_assign_blocks(rows, keys, order, fences, 3 * cuts_per_group),
+    )
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, at_most: int | None = None) -> DataFrame:
@@ -210,21 +235,28 @@ def _window(partition: Sequence[str], order: Sequence[str]) -> str:
     return f"{partition_by}ORDER BY {', '.join(order)}"
 
 
-def _fences(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int, target: int, cuts_per_group: int
-) -> DataFrame:
+def _count_and_sample(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], one_in: int
+) -> tuple[DataFrame, DataFrame]:
+    """From one scan, the `count` of each group and a sample of distinct rows, each as its keys and `_position`.
+
+    The sample is drawn by hash, which gives a retried task the same rows.
+    """
+    is_drawn = f"pmod(xxhash64({', '.join([*keys, *order])}), {one_in}) = 0"
+    entries = f"IF({is_drawn}, array(NULL, struct({', '.join(order)})), array(NULL))"
+    census = rows.selectExpr(*keys, f"explode({entries}) AS _position").groupBy(*keys, "_position").count()
+    census = materialize(census, "census")
+    return census.where("_position IS NULL").drop("_position"), census.where("_position IS NOT NULL").drop("count")
+
+
+def _fences(sample: DataFrame, keys: Sequence[str], reach: int, stride: int, cuts_per_group: int) -> DataFrame:
     """For each large group, a sorted array with three positions per cut: its margin's start, itself, the end.
 
-    Sampled rows are real rows, so a margin of `reach` sampled rows holds at least `reach` rows. The sample
-    is drawn by hash, which gives a retried task the same rows, and its rate falls as the input grows.
+    Sampled rows are real rows, so a margin of `reach` sampled rows holds at least `reach` rows.
     """
-    stride = max(min(_SAMPLES_PER_BLOCK, target), 4 * reach)
     in_sample = _window(keys, ["_position"])
     cuts = (
-        rows.where(f"pmod(xxhash64({', '.join([*keys, *order])}), {max(target // stride, 1)}) = 0")
-        .selectExpr(*keys, f"struct({', '.join(order)}) AS _position")
-        .distinct()
-        .selectExpr(
+        sample.selectExpr(
             *keys,
             f"row_number() OVER ({in_sample}) AS _sample_no",
             f"""array(lag(_position, {reach}) OVER ({in_sample}), _position,
@@ -241,16 +273,16 @@ def _fences(
 def _assign_blocks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], fences: DataFrame, max_fences: int
 ) -> DataFrame:
-    """Add `_block`, which is 0 in groups without cuts, and repeat rows near a cut as the `_margin` beyond it."""
+    """The rows of the groups with cuts, with their `_block` from 1. Those near a cut are also the `_margin` beyond."""
     if keys:
-        located = rows.join(F.broadcast(fences), list(keys), "left")
+        located = rows.join(F.broadcast(fences), list(keys))
     else:
         located = rows.withColumn("_fences", fences.scalar())
 
     # Binary search for the number of fences at or before the row, unrolled so that it runs in generated code.
     # Casting once and setting bits keeps that code small enough for the JVM to compile, even at full depth.
     position = F.struct(*order).cast(fences.schema["_fences"].dataType.elementType)
-    located = located.select("*", *named(_position=position, _is_cut="_fences IS NOT NULL", _passed="0"))
+    located = located.select("*", *named(_position=position, _passed="0"))
     for bit in reversed(range(max_fences.bit_length())):
         step = f"IF(get(_fences, _passed | {2**bit - 1}) <= _position, _passed | {2**bit}, _passed)"
         located = located.withColumn("_passed", F.expr(step))
@@ -258,5 +290,5 @@ def _assign_blocks(
     # Between a cut's first two fences a row is also lent to the next block, between its last two to the previous.
     shifts = "CASE _passed % 3 WHEN 1 THEN array(0, 1) WHEN 2 THEN array(0, -1) ELSE array(0) END"
     return located.selectExpr(
-        *rows.columns, "explode(array(IF(_is_cut, (_passed + 4) DIV 3, 0))) AS _home", f"explode({shifts}) AS _shift"
+        *rows.columns, "explode(array((_passed + 4) DIV 3)) AS _home", f"explode({shifts}) AS _shift"
     ).selectExpr(*rows.columns, "_home + _shift AS _block", "_shift <> 0 AS _margin")

@@ -8,14 +8,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from switchback.functions.sql import named
-from switchback.operators.ordering import Running, order_groups
+from switchback.operators.ordering import Running, block_rows, number_rows, order_groups
 from switchback.scratch import materialize
 
 
 def top_ranked(rows: DataFrame, n: int, measure: str, tie_breakers: Sequence[str]) -> DataFrame:
-    """The `n` rows with the greatest `measure`, numbered from 1 as `rank_no`. Each task passes on only `n`."""
+    """The `n` rows with the greatest `measure`, numbered from 1 as `rank_no`.
+
+    For a short list each task passes on only `n` rows. A list too long for one task is numbered in blocks.
+    """
     if n < 0:
         raise ValueError(f"The number of rows to keep cannot be negative, got {n}")
+    if n > block_rows(rows.sparkSession):
+        falling = rows.selectExpr("*", f"{measure} IS NULL AS _unmeasured", f"-{measure} AS _falling")
+        ranked = number_rows(falling, ["_unmeasured", "_falling", *tie_breakers], "_place").where(f"_place < {n:d}")
+        return ranked.selectExpr(*rows.columns, "INT(_place + 1) AS rank_no")
     order = [F.desc(measure), *tie_breakers]
     return rows.orderBy(*order).limit(n).withColumn("rank_no", F.row_number().over(Window.orderBy(*order)))
 

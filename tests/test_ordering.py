@@ -53,7 +53,8 @@ def test_split_groups_match_plain_windows(spark, block_size, keys, block, reach)
 def test_blocks_stay_near_their_size_even_where_times_tie(spark, block_size):
     block_size(2000)
     rows = spark.range(90_000).selectExpr("IF(id % 3 = 0, 'hot', STRING(id DIV 100)) AS key", "0L AS tick", "id")
-    blocks = rows_of(order_groups(rows, ["key"], ORDER, reach=4).rows.groupBy("key", "_block").count())
+    groups = order_groups(rows, ["key"], ORDER, reach=4)
+    blocks = rows_of(groups.rows.unionByName(groups.blocks).groupBy("key", "_block").count())
     assert max(block["count"] for block in blocks) < 3000
     assert sum(block["count"] for block in blocks) < 93_000
     assert {block["_block"] for block in blocks if block["key"] != "hot"} == {0}
@@ -94,3 +95,13 @@ def test_top_lists_take_any_length_but_a_negative_one(spark):
     assert top_ranked(rows, 0, "v", ["id"]).isEmpty()
     with pytest.raises(ValueError, match="negative"):
         top_ranked(rows, -1, "v", ["id"])
+
+
+def test_a_list_too_long_for_one_task_is_ranked_the_same(spark, block_size, capsys):
+    rows = frame(spark, SCHEMA, skewed_rows(900))
+    expected = rows_of(top_ranked(rows, 800, "v", ["id"]))
+    block_size(50)
+    in_blocks = top_ranked(rows, 800, "v", ["id"])
+    in_blocks.explain()
+    assert "TakeOrdered" not in capsys.readouterr().out and in_blocks.dtypes[-1] == ("rank_no", "int")
+    assert_same_rows(in_blocks, expected)

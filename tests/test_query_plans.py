@@ -6,9 +6,11 @@ import re
 
 import pytest
 
+from switchback.operators import ordering
 from switchback.operators.copies import find_copies
 from switchback.operators.enrich import enrich_points
 from switchback.queries import athletes, efforts, explorer, fixes, maps
+from switchback.scratch import materialize
 from switchback.sources.tables import read_table
 
 
@@ -57,12 +59,20 @@ def test_unused_steps_and_columns_are_pruned(spark, sample_dir, plan):
 
 
 @pytest.mark.usefixtures("small_blocks")
-def test_points_of_a_split_activity_never_meet_in_one_task(spark, odd_dir, plan, configure):
+def test_split_enrichment_scans_three_times_and_shuffles_each_point_once(spark, odd_dir, plan, configure, monkeypatch):
+    def recorded(rows, label):
+        plans.append(plan(rows))
+        return materialize(rows, label)
+
+    plans = []
+    monkeypatch.setattr(ordering, "materialize", recorded)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    text = plan(enrich_points(read_table(spark, odd_dir, "track_points")))
-    shuffles_of_points = re.findall(r"\) Exchange\nInput .*row_no.*\nArguments: (.*)", text)
-    assert len(shuffles_of_points) == 2
-    assert all("_block" in keys for keys in shuffles_of_points)
+    plans.append(plan(enrich_points(read_table(spark, odd_dir, "track_points"))))
+    text = "".join(plans)
+    assert len(re.findall(r"ReadSchema: struct<row_no:bigint,.*,time:timestamp>", text)) == 3
+    of_large_groups, of_the_rest = re.findall(r"\) Exchange\nInput .*altitude_m.*\nArguments: (.*)", text)
+    assert "_block" in of_large_groups and "_block" not in of_the_rest
+    assert len(re.findall(r"\) Window\nInput .*altitude_m.*_block", text)) == 3
 
 
 def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, plan, configure):
