@@ -20,7 +20,7 @@ DEFAULT_CLUSTERS = 5
 
 # The search ends when no more than this share of the activities would still change cluster.
 _SETTLED_SHARE = 0.02
-_MAX_STEPS = 100
+_MAX_STEPS = 1000
 _AXES = tuple(f"z_{measure}" for measure in PROFILE_MEASURES)
 
 _Centre = Sequence[float]
@@ -81,15 +81,17 @@ def _settle(profiles: DataFrame, n_activities: int, k: int) -> tuple[str, list[R
     groups = _describe(by_distance, f"position * {k:d} DIV {max(n_activities, 1)}")
     assignment, clusters = "0", []
     centres = [group.centre for group in groups]
-    for _ in range(_MAX_STEPS if groups else 0):
+    if not centres:
+        return assignment, clusters
+    for _ in range(_MAX_STEPS):
         proposal = _nearest(centres)
         proposed = _describe(profiles, proposal, before=assignment)
         is_complete = clusters and len(centres) == len(clusters)
         if is_complete and sum(cluster.n_moved for cluster in proposed) <= _SETTLED_SHARE * n_activities:
-            break
+            return assignment, clusters
         assignment, clusters = proposal, proposed
         centres = _next_centres(clusters, k)
-    return assignment, clusters
+    raise RuntimeError(f"The clusters have not settled after {_MAX_STEPS} steps")
 
 
 def _describe(profiles: DataFrame, label: str, before: str = "0") -> list[Row]:

@@ -66,6 +66,7 @@ GPX_FILE: Schema = {
 
 INPUT_TABLES: dict[str, Schema] = {
     "track_points": {"row_no": "BIGINT", **POINT},
+    "submitted_points": {"row_no": "BIGINT", **POINT},
     "point_revisions": {"row_no": "BIGINT", "revision_no": "INT", "removed": "BOOLEAN", **POINT},
     "point_csv_lines": {"line_no": "BIGINT", "csv_line": "STRING"},
     "gps_fixes": {
