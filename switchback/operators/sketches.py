@@ -63,9 +63,11 @@ def monthly_cell_sketches(points: DataFrame, time_zone: str = HOME_TIME_ZONE) ->
 
 def approx_explored_cells(sketches: DataFrame) -> DataFrame:
     """Distinct cells by type and month, with subtotals and a total. Filter the sketches first for any period."""
-    totals = sketches.cube("activity_short", "month_start").agg(
-        *named(n_points="sum(n_points)", approx_cells="hll_sketch_estimate(hll_union_agg(sketch))")
-    )
+    figures = named(n_points="coalesce(sum(n_points), 0)", approx_cells="hll_sketch_estimate(hll_union_agg(sketch))")
+    keys = ["activity_short", "month_start"]
+    # Unlike a grouping set, an aggregate without keys gives its row even when there are no sketches.
+    subtotals = sketches.groupingSets([keys, keys[:1], keys[1:]], *keys).agg(*figures)
+    totals = subtotals.unionByName(sketches.agg(*figures), allowMissingColumns=True)
     return totals.selectExpr(
         f"coalesce(activity_short, '{ALL_TYPES}') AS activity_short",
         f"coalesce(left(STRING(month_start), 7), '{ALL_PERIODS}') AS month_label",

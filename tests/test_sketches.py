@@ -6,11 +6,14 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
+from switchback.operators import sketches
 from switchback.operators.sketches import PERCENTILES
+from switchback.operators.trends import ALL_PERIODS, ALL_TYPES
 from switchback.queries.enrichment import ENRICH_POINTS_SQL
 from switchback.queries.maps import approx_explored_cells
 from switchback.queries.quality import approx_point_quantiles
 from tests.brute_force import grouped, usable
+from tests.building import at, points
 from tests.comparing import rows_of, sql_rows
 
 
@@ -53,3 +56,8 @@ def test_explored_cells_are_within_five_percent(spark, data_dir):
         group = exact[row["activity_short"], row["month_label"]]
         assert row["n_points"] == len(group)
         assert row["approx_cells"] == pytest.approx(len({visit["cell"] for visit in group}), rel=0.05, abs=2)
+
+
+def test_without_any_timed_usable_point_the_overall_row_is_zero(spark):
+    none = sketches.monthly_cell_sketches(points(spark, [{"lat": 45, "lon": 5}, {"lat": 0, "lon": 0, "time": at(0)}]))
+    assert list(map(tuple, sketches.approx_explored_cells(none).collect())) == [(ALL_TYPES, ALL_PERIODS, 0, 0)]
