@@ -23,7 +23,8 @@ class PointStore:
     """The point table. A merge adds only the delivered rows, in one commit; reading picks the ones in force."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._log = AppendTable(spark, path, {**POINT, "revision_no": "INT", "row_no": "BIGINT", "removed": "BOOLEAN"})
+        schema = {**POINT, "revision_no": "INT", "row_no": "BIGINT", "removed": "BOOLEAN"}
+        self._log = AppendTable(spark, path, schema, bucket_by=["file_name"])
 
     def initialise(self, points: DataFrame) -> None:
         """Store the points that revisions start from, unless the store is already in use."""
@@ -32,21 +33,20 @@ class PointStore:
     def merge(self, revisions: DataFrame) -> None:
         """Take in a delivery of revision rows. Rows that were delivered before change nothing."""
         row = ["row_no", "file_name", "revision_no"]
-        unseen = revisions.dropDuplicates(row).join(self._log.read().where("revision_no IS NOT NULL"), row, "left_anti")
+        delivered = self._log.read(matching=revisions.select("file_name", "revision_no").distinct())
+        unseen = revisions.dropDuplicates(row).join(delivered, row, "left_anti")
         self._log.append(finite_measures(unseen), self._log.latest_version() + 1)
 
     def read(self, files: DataFrame | None = None) -> DataFrame:
         """The current points of all or the named `files`. `revision_no` is null where no revision came."""
-        return self._in_force(files).where("NOT removed").drop("removed")
+        return self._in_force(self._log.read(matching=files)).where("NOT removed").drop("removed")
 
     def compact(self, beyond_commits: int = 1) -> None:
-        """Rewrite the rows in force, withdrawals included, once reads have to open more commits than that."""
-        if self._log.n_live_commits() > beyond_commits:
-            with temporary_tables(self._log.spark):
-                self._log.snapshot(self._in_force(None))
+        """Rewrite the rows in force, withdrawals included, in the buckets that have more commits than that."""
+        with temporary_tables(self._log.spark):
+            self._log.compact(beyond_commits, self._in_force)
 
-    def _in_force(self, files: DataFrame | None) -> DataFrame:
-        rows = self._log.read(matching=files)
+    def _in_force(self, rows: DataFrame) -> DataFrame:
         latest = rows.where("revision_no IS NOT NULL").groupBy("file_name").agg(
             *named(latest="max(struct(revision_no, removed))")
         )
@@ -64,7 +64,7 @@ class SummaryStore:
         self.spark = spark
         self.settings = settings
         schema = {"file_name": "STRING", "revision_no": "INT", **SUMMARY_FIGURES}
-        self._summary = KeyedTable(spark, f"{path}/summary", schema, ["file_name"])
+        self._summary = KeyedTable(spark, f"{path}/summary", schema, ["file_name"], looked_up_by=["file_name"])
         # A revision replaces its whole file, so the original points are never needed again.
         self._revised = PointStore(spark, f"{path}/revised_points")
 
@@ -94,7 +94,7 @@ class SummaryStore:
         return self._summary.read()
 
     def changes(self, since: int = _START) -> DataFrame:
-        """The current summary with each file's `change_kind` since a version, and an empty row per deleted file."""
+        """The current summary with each file's `change_kind` since a kept version; a deleted file's row is empty."""
         before = self._summary.read(as_of=since).selectExpr("file_name", "struct(*) AS before")
         after = self.read().selectExpr("*", "struct(*) AS after")
         return after.join(before, "file_name", "full").selectExpr(

@@ -25,6 +25,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return filesystem.isDirectory(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of what Spark's readers and writers take `path` to mean, which need not be a local file."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toUri().toString()
+
+
 def require(spark: SparkSession, path: str, description: str) -> None:
     """Fail, naming what is missing, unless `path` exists or is a pattern that matches something."""
     filesystem, location = _locate(spark, path)
@@ -57,16 +63,42 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.create(location).close()
 
 
+class OwnFolders:
+    """Makes folders under new random names, and can remove those folders, or ones inside them, and no others."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: set[str] = set()
+
+    def make(self, prefix: str) -> str:
+        """Make the folder `<prefix>-<random name>`, and return its path."""
+        folder = f"{prefix}-{uuid.uuid4().hex}"
+        make_folder(self._spark, folder)
+        self._made.add(folder)
+        return folder
+
+    def remove(self, folder: str) -> None:
+        """Remove a folder that was made here or lies directly in one. Any other is left alone."""
+        if folder in self._made or folder.rpartition("/")[0] in self._made:
+            filesystem, location = _locate(self._spark, folder)
+            filesystem.delete(location, True)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder, with its parents, unless it exists."""
+    filesystem, location = _locate(spark, path)
+    filesystem.mkdirs(location)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new folder with a random name in `parent`, and remove that folder again afterwards."""
-    folder = f"{parent}/temporary-{uuid.uuid4().hex}"
-    filesystem, location = _locate(spark, folder)
-    filesystem.mkdirs(location)
+    own = OwnFolders(spark)
+    folder = own.make(f"{parent}/temporary")
     try:
         yield folder
     finally:
-        filesystem.delete(location, True)
+        own.remove(folder)
 
 
 def _locate(spark: SparkSession, path: str):

@@ -1,14 +1,17 @@
 """Parquet tables that change by adding folders, for upserts and for the output of streams.
 
 A commit writes only the changed rows, to a folder of its own, and counts once a marker file follows them.
-Nothing is rewritten or removed, so a stop at any moment leaves the table as it was after the last commit,
+Nothing is rewritten in place, so a stop at any moment leaves the table as it was after the last commit,
 and a replayed micro-batch finds its version present and changes nothing. Each table has one writer.
+
+A table that is looked up by key is divided into hash buckets. A look-up reads only the buckets of its keys, and
+only a bucket that has gathered many commits is compacted.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,24 +21,41 @@ from switchback.schemas import Schema, ddl
 from switchback.sources import filesystem
 
 SNAPSHOT_EVERY = 32
+KEPT_VERSIONS = 32
+# The buckets of a new table. A marker's name lists those of its commit, which limits them to 512.
+BUCKETS_SETTING = "spark.switchback.tableBuckets"
+DEFAULT_BUCKETS, MAX_BUCKETS = 16, 512
 
 _MARKERS = "_committed"
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
+_BUCKET = "bucket_no"
 
 
 class _Commit(NamedTuple):
     version: int
     kind: str
-    path: str
+    n_buckets: int
+    folders: dict[int, str]
 
 
 class AppendTable:
-    """A table that holds all rows of all its commits."""
+    """A table that holds all rows of all its commits, in buckets by the columns of `bucket_by` if there are any."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        bucket_by: Sequence[str] = (),
+        kept_versions: int = KEPT_VERSIONS,
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.bucket_by = list(bucket_by)
+        self.kept_versions = kept_versions
+        self._own_folders = filesystem.OwnFolders(spark)
+        self._expired: set[str] = set()
 
     def latest_version(self) -> int:
         """The greatest committed version, or -1 before the first commit."""
@@ -47,52 +67,119 @@ class AppendTable:
             self._write(rows, version, _CHANGES)
 
     def read(self, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The rows up to version `as_of`, if wanted only those that agree with a row of `matching`."""
-        folders = [commit.path for commit in self._live_commits(as_of)]
+        """The rows up to version `as_of`, if wanted only those that agree with a row of `matching`.
+
+        A version more than `kept_versions` back may be gone; reading it is then an error.
+        """
+        if matching is None:
+            return self._read(as_of)
+        n_buckets, buckets = self._n_buckets(), None
+        if n_buckets > 1 and set(self.bucket_by) <= set(matching.columns):
+            buckets = matching.selectExpr(f"collect_set({self._bucket_of(n_buckets)})").first()[0]
+        return self._read(as_of, buckets).join(matching, matching.columns, "left_semi")
+
+    def compact(self, beyond_commits: int, in_force: Callable[[DataFrame], DataFrame]) -> None:
+        """In each bucket whose reads open more than so many commits, let the rows `in_force` stand for them all.
+
+        Expired folders that this object wrote are then removed.
+        """
+        crowded = [bucket for bucket, folders in self._live_folders(None).items() if len(folders) > beyond_commits]
+        if not crowded:
+            return
+        self._write(in_force(self._read(None, crowded)), self.latest_version(), _SNAPSHOT, crowded)
+        for folder in set(self.expired_folders()) - self._expired:
+            self._own_folders.remove(folder)
+            self._expired.add(folder)
+
+    def expired_folders(self) -> list[str]:
+        """The folders that none of the kept versions reads. Those of an earlier run are the owner's to remove."""
+        oldest = self.latest_version() - self.kept_versions
+        live = {folder for folders in self._live_folders(oldest).values() for folder in folders}
+        old = (folder for commit in self._commits() if commit.version <= oldest for folder in commit.folders.values())
+        return [folder for folder in old if folder not in live]
+
+    def _read(self, as_of: int | None, buckets: Collection[int] | None = None) -> DataFrame:
+        live = self._live_folders(as_of)
+        folders = [folder for bucket in (live if buckets is None else buckets) for folder in live[bucket]]
         if not folders:
             return self.spark.createDataFrame([], ddl(self.schema)).limit(0)
-        rows = self.spark.read.schema(ddl(self.schema)).parquet(*folders)
-        return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
-
-    def n_live_commits(self) -> int:
-        """How many folders a read has to open."""
-        return len(self._live_commits(None))
-
-    def snapshot(self, rows: DataFrame) -> None:
-        """Let `rows` stand for all commits so far. Later reads skip the older folders."""
-        self._write(rows, self.latest_version(), _SNAPSHOT)
-
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        name = f"{version:010d}-{kind}-{uuid.uuid4().hex}"
-        typed = rows.selectExpr(
-            *(f"CAST({column} AS {sql_type}) AS {column}" for column, sql_type in self.schema.items())
-        )
-        typed.write.parquet(f"{self.path}/{name}")
-        filesystem.touch(self.spark, f"{self.path}/{_MARKERS}/{name}")
+        return self.spark.read.schema(ddl(self.schema)).parquet(*folders)
+
+    def _write(self, rows: DataFrame, version: int, kind: str, replaced: Collection[int] = ()) -> None:
+        folder, n_buckets = self._own_folders.make(f"{self.path}/{version:010d}-{kind}"), self._n_buckets()
+        marker = f"{self.path}/{_MARKERS}/{folder.rpartition('/')[2]}"
+        typed = rows.selectExpr(*(f"{self._typed(column)} AS {column}" for column in self.schema))
+        if n_buckets == 1:
+            typed.write.parquet(folder, mode="append")
+            filesystem.touch(self.spark, marker)
+            return
+        bucketed = typed.selectExpr("*", f"{self._bucket_of(n_buckets)} AS {_BUCKET}").hint("rebalance", _BUCKET)
+        bucketed.write.parquet(folder, mode="append", partitionBy=_BUCKET)
+        # A bucket may be replaced by nothing.
+        for bucket in replaced:
+            filesystem.make_folder(self.spark, f"{folder}/{_BUCKET}={bucket}")
+        written = (name.partition("=")[2] for name in filesystem.names_in(self.spark, folder))
+        filesystem.touch(self.spark, f"{marker}-{n_buckets:x}-{sum(1 << int(no) for no in written if no):x}")
+
+    def _typed(self, column: str) -> str:
+        return f"CAST({column} AS {self.schema[column]})"
+
+    def _bucket_of(self, n_buckets: int) -> str:
+        return f"pmod(xxhash64({', '.join(map(self._typed, self.bucket_by))}), {n_buckets})"
+
+    def _n_buckets(self) -> int:
+        """The first commit fixes the number for good."""
+        if commits := self._commits():
+            return commits[0].n_buckets
+        wanted = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        return min(wanted, MAX_BUCKETS) if self.bucket_by else 1
 
     def _commits(self) -> list[_Commit]:
         commits = []
-        for name in filesystem.names_in(self.spark, f"{self.path}/{_MARKERS}"):
-            version, kind, _ = name.split("-")
-            commits.append(_Commit(int(version), kind, f"{self.path}/{name}"))
+        for marker in filesystem.names_in(self.spark, f"{self.path}/{_MARKERS}"):
+            version, kind, name, *bucketing = marker.split("-")
+            n_buckets, folders = 1, {0: f"{self.path}/{version}-{kind}-{name}"}
+            if bucketing:
+                n_buckets, mask = (int(number, 16) for number in bucketing)
+                folders = {no: f"{folders[0]}/{_BUCKET}={no}" for no in range(n_buckets) if mask >> no & 1}
+            commits.append(_Commit(int(version), kind, n_buckets, folders))
         return commits
 
-    def _live_commits(self, as_of: int | None) -> list[_Commit]:
-        commits = [commit for commit in self._commits() if as_of is None or commit.version <= as_of]
-        snapshots = [position for position, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
-        return commits[max(snapshots, default=0) :]
+    def _live_folders(self, as_of: int | None) -> dict[int, list[str]]:
+        """For each bucket, its last snapshot and the changes since."""
+        live = defaultdict(list)
+        for commit in self._commits():
+            if as_of is None or commit.version <= as_of:
+                for bucket, folder in commit.folders.items():
+                    if commit.kind == _SNAPSHOT:
+                        live[bucket].clear()
+                    live[bucket].append(folder)
+        return live
 
 
 class KeyedTable:
     """A table with one row per key, where a later commit replaces or deletes the row of an earlier one."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: Schema, key: Sequence[str], snapshot_every: int = SNAPSHOT_EVERY
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        key: Sequence[str],
+        snapshot_every: int = SNAPSHOT_EVERY,
+        *,
+        looked_up_by: Sequence[str] = (),
+        kept_versions: int = KEPT_VERSIONS,
     ):
         self.schema = schema
         self.key = list(key)
         self.snapshot_every = snapshot_every
-        self._log = AppendTable(spark, path, {**schema, "version": "BIGINT", "is_present": "BOOLEAN"})
+        stamped = {**schema, "version": "BIGINT", "is_present": "BOOLEAN"}
+        self._log = AppendTable(spark, path, stamped, looked_up_by, kept_versions)
+
+    def expired_folders(self) -> list[str]:
+        """See `AppendTable.expired_folders`."""
+        return self._log.expired_folders()
 
     def latest_version(self) -> int:
         """The greatest committed version, or -1 before the first commit."""
@@ -105,16 +192,17 @@ class KeyedTable:
             tombstones = delete.selectExpr(*self.key, f"{version:d} AS version", "false AS is_present")
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         self._log.append(changes, version)
-        if self._log.n_live_commits() > self.snapshot_every:
-            self._log.snapshot(self._stamped(self.read(), self.latest_version()))
+        self._log.compact(self.snapshot_every, lambda log: self._stamped(self._in_force(log), self.latest_version()))
 
     def read(self, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The rows in force at version `as_of`. `matching` restricts them by some or all of the key columns."""
+        return self._in_force(self._log.read(as_of, matching))
+
+    def _in_force(self, log: DataFrame) -> DataFrame:
         values = [name for name in self.schema if name not in self.key]
         latest = f"max_by(struct({', '.join([*values, 'is_present'])}), 2 * version + INT(is_present))"
         return (
-            self._log.read(as_of, matching)
-            .groupBy(*self.key)
+            log.groupBy(*self.key)
             .agg(*named(latest=latest))
             .where("latest.is_present")
             .selectExpr(*(name if name in self.key else f"latest.{name}" for name in self.schema))

@@ -31,7 +31,8 @@ class ArchiveExtraction(StreamingJob):
         details = {name: sql_type for name, sql_type in GPX_FILE.items() if name != "content"}
         content = {name: GPX_FILE[name] for name in (*_MEMBER_KEY, "content")}
         damage = {"archive_id": "BIGINT", "archive_path": "STRING", "uploaded_at": "TIMESTAMP", "reason": "STRING"}
-        self.catalogue = KeyedTable(spark, f"{store_dir}/{GPX_FILES}", details, ["file_name"])
+        name = ["file_name"]
+        self.catalogue = KeyedTable(spark, f"{store_dir}/{GPX_FILES}", details, name, looked_up_by=name)
         self.contents = AppendTable(spark, f"{store_dir}/contents", content)
         self.quarantine = AppendTable(spark, f"{store_dir}/{DAMAGED_ARCHIVES}", damage)
 

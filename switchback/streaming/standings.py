@@ -31,7 +31,8 @@ class GroupStandings(StreamingJob):
             "total_km": "DOUBLE",
             "longest_km": "DOUBLE",
         }
-        self.activities = KeyedTable(spark, f"{store_dir}/activities", activity, ["group_id", "file_name"])
+        key = ["group_id", "file_name"]
+        self.activities = KeyedTable(spark, f"{store_dir}/activities", activity, key, looked_up_by=["group_id"])
         self.standings = KeyedTable(spark, f"{store_dir}/standings", standing, ["group_id"])
 
     def changes(self, stream: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ class LiveTrackTotals(StreamingJob):
         self.leg_fixes = leg_fixes
         leg = {**_TRACK_TOTALS, **_TIMES, "seg_idx": "INT", "leg_no": "BIGINT", "head": _END, "tail": _END}
         track = {**_TRACK_TOTALS, "last_lat": "DOUBLE", "last_lon": "DOUBLE", **_TIMES}
-        self.legs = KeyedTable(spark, f"{store_dir}/legs", leg, _LEG_KEY)
+        self.legs = KeyedTable(spark, f"{store_dir}/legs", leg, _LEG_KEY, looked_up_by=TRACK_KEY)
         self.totals = KeyedTable(spark, f"{store_dir}/track_totals", track, TRACK_KEY)
 
     def changes(self, stream: DataFrame) -> DataFrame:
@@ -80,7 +80,8 @@ class RecordingSessions(StreamingJob):
             "session_end": "TIMESTAMP",
             "n_fixes": "BIGINT",
         }
-        self.sessions = KeyedTable(spark, f"{store_dir}/sessions", session, ["source_path", "session_start"])
+        key = ["source_path", "session_start"]
+        self.sessions = KeyedTable(spark, f"{store_dir}/sessions", session, key, looked_up_by=["source_path"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return stream.where("time IS NOT NULL").selectExpr(*FIX_KEY, "time").dropDuplicates(list(FIX_KEY))

@@ -8,6 +8,7 @@ import pytest
 from switchback.operators.ordering import BLOCK_ROWS_SETTING
 from switchback.session import build_session
 from switchback.sources import filesystem
+from switchback.sources.versioned import BUCKETS_SETTING
 from tests.odd_tables import SMALL_BLOCK_ROWS, write_odd_tables
 
 
@@ -15,6 +16,7 @@ from tests.odd_tables import SMALL_BLOCK_ROWS, write_odd_tables
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "3",
+        BUCKETS_SETTING: "3",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         # Far from both UTC and Paris, so that any dependence on the session's zone shows.
@@ -31,6 +33,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Input tables of realistic shape."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -45,15 +49,18 @@ def odd_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def configure(spark):
     """A function that changes a session setting until the end of the test."""
-    changed = set()
+    before = {}
 
     def set_for_test(name: str, value) -> None:
-        changed.add(name)
+        before.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, value)
 
     yield set_for_test
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture

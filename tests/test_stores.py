@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -11,7 +12,7 @@ from switchback.plans.revisions import PointStore, SummaryStore
 from switchback.queries.enrichment import MERGE_POINT_REVISIONS_SQL, REFRESH_ACTIVITY_SUMMARY_SQL
 from switchback.sources import filesystem
 from switchback.sources.tables import read_tables, store_table
-from switchback.sources.versioned import KeyedTable
+from switchback.sources.versioned import BUCKETS_SETTING, KeyedTable
 from tests.building import frame
 from tests.comparing import assert_same_rows, sql_rows
 
@@ -36,6 +37,40 @@ def test_later_commits_replace_and_delete_rows_across_snapshots(spark, tmp_path)
     assert dict(table.read(matching=entries(spark, b=0, c=0).select("key")).collect()) == {"c": 4}
 
 
+def test_a_look_up_reads_and_a_change_compacts_only_the_bucket_of_its_key(spark, tmp_path, configure):
+    def buckets_of(paths) -> set[str]:
+        return {re.search(r"bucket_no=\d+", str(path))[0] for path in paths}
+
+    configure(BUCKETS_SETTING, 8)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every=2, looked_up_by=["key"])
+    stored = {f"k{number}": number for number in range(200)}
+    table.upsert(entries(spark, **stored), 0)
+    configure(BUCKETS_SETTING, 5)
+    table.upsert(entries(spark, k7=-1), 1)
+    table.upsert(entries(spark, k7=-2), 2)
+    found = table.read(matching=entries(spark, k7=0).select("key"))
+    assert dict(found.collect()) == {"k7": -2}
+    assert len(buckets_of(found.inputFiles())) == 1 and len(buckets_of(table.read().inputFiles())) == 8
+    assert buckets_of(tmp_path.glob("*-snapshot-*/bucket_no=*")) == buckets_of(found.inputFiles())
+    assert dict(table.read().collect()) == stored | {"k7": -2}
+
+
+def test_expired_folders_are_removed_by_the_run_that_wrote_them_and_listed_otherwise(spark, tmp_path):
+    def opened() -> KeyedTable:
+        key = ["key"]
+        return KeyedTable(spark, str(tmp_path), SCHEMA, key, snapshot_every=1, looked_up_by=key, kept_versions=1)
+
+    opened().upsert(entries(spark, a=0), 0)
+    table = opened()
+    table.upsert(entries(spark, a=1), 1)
+    table.upsert(entries(spark, a=2), 2)
+    table.upsert(entries(spark), 3, delete=entries(spark, a=0))
+    left = sorted(tmp_path.glob("*/bucket_no=*"))
+    assert [path.parent.name[9:-33] for path in left] == ["0-changes", "2-snapshot", "3-changes", "3-snapshot"]
+    assert [path for path in left if str(path) in table.expired_folders()] == left[:1]
+    assert table.read().isEmpty() and dict(table.read(as_of=2).collect()) == {"a": 2}
+
+
 def test_a_commit_that_stops_before_its_marker_never_shows(spark, tmp_path, stop_before_commit):
     table = KeyedTable(spark, str(tmp_path / "numbers"), SCHEMA, ["key"])
     table.upsert(entries(spark, a=1), 0)
