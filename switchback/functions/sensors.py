@@ -35,7 +35,8 @@ def sensor_speed(extensions: str) -> Column:
     texts = f"""CASE
         WHEN {extensions} IS NULL OR NOT contains({extensions}, '{SPEED_TAG}') THEN NULL
         WHEN {extensions} RLIKE r'{_TWO_PLAIN_LEVELS}' THEN regexp_extract_all({extensions}, r'{_READING}')
-        WHEN {is_well_formed} THEN regexp_extract_all({_second_level_tags(extensions)}, r'{_READING}')
+        WHEN {is_well_formed} THEN transform(
+            regexp_extract_all({_second_level_tags(extensions)}, r'{_READING}'), raw -> {_with_characters("raw")})
     END"""
     return F.expr(f"try_element_at(array_compact(transform({texts}, text -> {parse_number_sql('text')})), -1)")
 
@@ -45,9 +46,19 @@ def speed_to_kmh(reading: str) -> Column:
     return F.expr(f"IF({reading} < {LEAST_KMH_READING}, ({reading}) * {double(KMH_PER_METRE_PER_SECOND)}, {reading})")
 
 
+def _with_characters(text: str) -> str:
+    """SQL for well-formed XML text with its references to ASCII characters resolved. No other is part of a number."""
+    code = """CASE WHEN startswith(part, '&#x') THEN try_cast(conv(btrim(part, '&#x;'), 16, 10) AS INT)
+        WHEN startswith(part, '&#') THEN try_cast(btrim(part, '&#;') AS INT) END"""
+    parts = f"regexp_extract_all({text}, '&[^;]*+;|[^&]++', 0)"
+    return f"array_join(transform({parts}, part -> IF({code} < 128, char({code}), part)), '')"
+
+
 def _second_level_tags(fragment: str) -> str:
     """SQL for the start tags one level down in well-formed XML, without attributes, each with the text after it."""
-    unmarked = rf"regexp_replace({fragment}, r'(?s)<!--.*?-->|<\?.*?\?>|<!\[CDATA\[(?:([^<]*?)|.*?)\]\]>', '$1')"
+    # CDATA that looks like markup or a reference is no number, and a bracket stands in for it.
+    cdata = r"<!\[CDATA\[(?:([^<&]*?)\]|.*?(\]))\]>"
+    unmarked = rf"regexp_replace({fragment}, r'(?s)<!--.*?-->|<\?.*?\?>|{cdata}', '$1$2')"
     bare = rf"""regexp_replace({unmarked}, r'(<[^\s>]++)\s(?:[^>/"\x27]++|"[^"]*+"|\x27[^\x27]*+\x27)*+', '$1')"""
     descent = r"CASE WHEN startswith(tag, '</') THEN -1 WHEN tag RLIKE r'\A[^>]*/>' THEN 0 ELSE 1 END"
     return f"""aggregate(

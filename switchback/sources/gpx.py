@@ -14,6 +14,7 @@ from switchback.functions.parsing import (
 )
 from switchback.functions.sql import evaluated_once, named
 from switchback.sources.folders import list_files, with_content
+from switchback.sources.plain_xml import plain_gpx
 from switchback.sources.tables import use_all_cores
 
 # Values stay text here, because Spark's own conversions accept more than a GPX file may hold.
@@ -25,7 +26,7 @@ GPX_SCHEMA = f"gpx ARRAY<STRUCT<trk: ARRAY<{_TRACK}>>>, _corrupt_record STRING"
 # wrapper, which exposes what follows it, and both ends of the text are matched against these patterns.
 _WRAPPER = "switchback.document"
 _MISC = r"(?>\s++|<\?.*?\?>|<!--.*?-->)"
-_PROLOG = rf"(?s)\A\uFEFF?(?:{_MISC}|<!DOCTYPE[^>\[]*+(?>\[.*?\]\s*+>|>))*+(?=<gpx[\s/>])"
+_PROLOG = rf"(?s)\A\uFEFF?{_MISC}*+(?=<gpx[\s/>])"
 _EPILOG = rf"(?s)<(?:/gpx\s*+|gpx(?:\s[^<]*?)?/)>{_MISC}*+\z"
 
 
@@ -46,10 +47,10 @@ def parse_gpx_documents(documents: DataFrame) -> DataFrame:
     The status is `skipped` for hidden and other files, `bad` with a `reason`, `empty` without track points,
     and otherwise `ok`. Skipped and bad documents have neither tracks nor counts.
     """
-    tree = evaluated_once(f"CASE WHEN is_gpx THEN {_tree('gpx_xml')} END")
+    tree = evaluated_once(f"CASE WHEN is_gpx THEN {_tree('plain_xml')} END")
     trees = (
         use_all_cores(documents.select("source_path", "gpx_xml"))
-        .withColumn("is_gpx", is_gpx_path("source_path"))
+        .select("*", *named(is_gpx=is_gpx_path("source_path"), plain_xml=plain_gpx("gpx_xml")))
         .select("source_path", "is_gpx", *named(size_bytes="BIGINT(octet_length(gpx_xml))", tree=tree))
     )
     tracks = "coalesce(get(tree.gpx, 0).trk, array())"
@@ -111,8 +112,7 @@ def explode_gpx_points(parsed: DataFrame) -> DataFrame:
         "try_cast(point.ele AS DOUBLE) AS ele",
         "time",
         "point.time AS time_text",
-        # `from_xml` hands over inner XML with its entities decoded, so they are escaped again.
-        r"regexp_replace(replace(point.extensions, '&', '&amp;'), r'<(?!/?[\p{L}_][^<>]*+>)', '&lt;') AS extensions",
+        "point.extensions",
     )
 
 

@@ -3,6 +3,25 @@
 from tests.building import at, gpx, numbered, short_ride, trk, trkpt, zip_of
 
 TRACK = trk([trkpt()])
+_READING = "<velocity_smooth>5</velocity_smooth>"
+ODD_EXTENSIONS = [
+    f'<d n="29&quot; wheel">{_READING}</d>',
+    f"<d n='29\" wheel'>{_READING}</d>",
+    f'<d n="a>b">{_READING}</d>',
+    f"<d><n><![CDATA[a<br>b]]></n>{_READING}</d>",
+    f"<d><n>a&lt;br&gt;b</n>{_READING}</d>",
+    f"<extensions>{_READING}</extensions><n>&lt;br&gt;</n>",
+    f"<d><!-- </extensions> -->{_READING}</d>",
+    f"<d>{_READING}&undeclared;</d>",
+    "<d>&lt;velocity_smooth&gt;9&lt;/velocity_smooth&gt;</d>",
+    "&lt;d&gt;&lt;velocity_smooth&gt;9&lt;/velocity_smooth&gt;&lt;/d&gt;",
+    *(
+        f"<d><velocity_smooth>{text}</velocity_smooth></d>"
+        for text in ("&#53;", "5&#13;", "&#x31;&#046;5", "&#309;", "&amp;#53;", "<![CDATA[&#53;]]>", "5<![CDATA[<]]>")
+    ),
+    "<d><velocity_smooth>1<!-- -->2</velocity_smooth></d>",
+]
+_TENFOLD_ENTITIES = "".join(f"<!ENTITY e{n + 1} '{f'&e{n};' * 10}'>" for n in range(9))
 ODD_TEXTS = [
     None,
     "",
@@ -39,6 +58,12 @@ ODD_TEXTS = [
     ),
     gpx(trk([trkpt(time="2024-02-30T10:00:00+09:00Z")])),
     gpx(trk([trkpt(sensor="4</x:velocity_smooth><x:note>a &amp; b &lt; c</x:note><x:velocity_smooth>x")])),
+    f'<!DOCTYPE gpx [<!ENTITY kind "Ride"><!ENTITY v "5">]><gpx>{trk([trkpt(sensor="&v;")], label="&kind;")}</gpx>',
+    f"<!DOCTYPE gpx [<!ENTITY track '{TRACK}'>]><gpx>&track;&track;</gpx>",
+    f'<!DOCTYPE gpx [<!ENTITY file SYSTEM "file:///etc/hostname">]><gpx>{trk([trkpt()], label="&file;&#13;")}</gpx>',
+    f"<!DOCTYPE gpx [<!ENTITY e0 'ha'>{_TENFOLD_ENTITIES}]><gpx>{trk([trkpt()], label='&e9;')}</gpx>",
+    f"<!DOCTYPE gpx [<!ENTITY known 'x'>]><gpx>{trk([trkpt()], label='&unknown;')}</gpx>",
+    *(gpx(trk([f'<trkpt lat="45" lon="5"><extensions>{markup}</extensions></trkpt>'])) for markup in ODD_EXTENSIONS),
 ]
 ODD_PATHS = ["A.GPX", "x/_draft.gpx", "x/.hidden.gpx", ".trash/a.gpx", "a.gpx.bak", "x/a.gpx", "y/a.gpx"]
 ODD_DOCUMENTS = [{"source_path": f"{i}.gpx", "gpx_xml": text} for i, text in enumerate(ODD_TEXTS)] + [

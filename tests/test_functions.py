@@ -14,6 +14,7 @@ from switchback.functions import dates, geo, labels, parsing, sensors, units
 from tests import brute_force
 from tests.building import frame
 from tests.comparing import rows_of, values
+from tests.odd_files import ODD_EXTENSIONS
 
 
 def evaluate(spark, expression, inputs, sql_type="STRING") -> dict:
@@ -110,6 +111,7 @@ def test_sensor_survives_any_damage_to_a_fragment(spark):
         " a='2'",
     ]
     damaged = {whole[:cut] + piece + whole[cut + rng.randrange(2) :] for cut in range(len(whole)) for piece in junk}
+    damaged |= set(ODD_EXTENSIONS)
     expected = {text: brute_force.sensor_kmh(brute_force.xml_tree(f"<e>{text}</e>")) for text in damaged}
     readings = frame(spark, {"v": "STRING"}, ({"v": text} for text in damaged)).withColumn(
         "raw", sensors.sensor_speed("v")
