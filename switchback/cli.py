@@ -17,9 +17,9 @@ from switchback.plans.results import JobResult
 from switchback.queries import catalogue
 from switchback.scratch import temporary_tables
 from switchback.session import build_session
-from switchback.sources.archives import read_gpx_archives
+from switchback.sources.archives import list_gpx_archives
 from switchback.sources.gpx import read_gpx_documents
-from switchback.sources.point_csv import read_csv_lines, read_enriched
+from switchback.sources.point_csv import read_enriched
 from switchback.sources.tables import read_tables, store_table, stream_table
 from switchback.streaming.ingest import ArchiveExtraction, GpxIngest, SummaryUpserts
 from switchback.streaming.monitoring import HourlyFixes, LiveHeatmap
@@ -51,7 +51,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> JobResult:
-    return ingest.extract_archives(read_gpx_archives(spark, args.input), args.output, args.files_dir)
+    return ingest.extract_archives(list_gpx_archives(spark, args.input), args.output, args.files_dir)
 
 
 def _points(spark: SparkSession, args: argparse.Namespace) -> JobResult:
@@ -59,7 +59,7 @@ def _points(spark: SparkSession, args: argparse.Namespace) -> JobResult:
 
 
 def _enrich(spark: SparkSession, args: argparse.Namespace) -> JobResult:
-    return enrichment.enrich_point_csv(read_csv_lines(spark, args.input), args.output, _settings(args), args.format)
+    return enrichment.enrich_point_files(spark, args.input, args.output, _settings(args), args.format)
 
 
 def _summarise(spark: SparkSession, args: argparse.Namespace) -> JobResult:
@@ -67,7 +67,7 @@ def _summarise(spark: SparkSession, args: argparse.Namespace) -> JobResult:
 
 
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> JobResult:
-    return Preparation(spark, args.output, _settings(args)).run(read_gpx_archives(spark, args.input))
+    return Preparation(spark, args.output, _settings(args)).run(list_gpx_archives(spark, args.input))
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> JobResult:
@@ -117,8 +117,8 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(job=job)
         return sub
 
-    command("prepare", _prepare, "go from ZIP exports to the summary, resuming", "folder of ZIP files", cleaning)
-    extract = command("extract", _extract, "unpack ZIP exports into the GPX store", "folder of ZIP files")
+    command("prepare", _prepare, "go from ZIP exports to the summary, resuming", "ZIP file or folder", cleaning)
+    extract = command("extract", _extract, "unpack ZIP exports into the GPX store", "ZIP file or folder")
     extract.add_argument("--files-dir", help="also write the GPX files, one by one, to this folder")
     points = command("points", _points, "turn GPX files into the point table and CSV", "folder tree of GPX files")
     points.add_argument("--strict", action="store_true", help="fail on a bad document instead of setting it aside")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from switchback.operators.enrich import DEFAULT_ENRICHMENT, Enrichment, enrich_points
 from switchback.operators.summary import activity_summary
-from switchback.plans.ingest import load_point_csv
+from switchback.plans.ingest import import_point_csv, load_point_csv
 from switchback.plans.results import JobResult, report
-from switchback.schemas import SUMMARY
+from switchback.schemas import POINT, SUMMARY
 from switchback.scratch import temporary_tables
 from switchback.sources.point_csv import TableFormat, read_enriched, write_enriched
 from switchback.sources.tables import read_parquet, store_table
@@ -37,6 +37,21 @@ def enrich_point_csv(
     return JobResult(enriched.table, {**loaded.metrics, **enriched.metrics})
 
 
+def enrich_point_files(
+    spark: SparkSession,
+    path: str,
+    output_dir: str,
+    settings: Enrichment = DEFAULT_ENRICHMENT,
+    table_format: TableFormat = "csv",
+) -> JobResult:
+    """Import point CSV files by their headers, and turn them into the enriched table."""
+    loaded = import_point_csv(spark, path, output_dir)
+    # Files may number their rows alike, so line order breaks what ties remain.
+    points = loaded.table.selectExpr("struct(row_no, line_no) AS row_no", *POINT)
+    enriched = store_enriched(points, output_dir, settings, table_format)
+    return JobResult(enriched.table, {**loaded.metrics, **enriched.metrics})
+
+
 def store_summary(enriched: DataFrame, output_dir: str) -> JobResult:
     """Summarise an enriched table and replace the stored summary."""
     path = f"{output_dir}/{ACTIVITY_SUMMARY}"

@@ -9,24 +9,28 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from switchback.functions.parsing import base_name
 from switchback.functions.sql import named
 from switchback.operators.ordering import number_rows
 from switchback.schemas import GPX_FILE
-from switchback.sources.folders import list_files, with_content
+from switchback.scratch import materialize
+from switchback.sources import filesystem
+from switchback.sources.folders import list_files, open_uri, with_content
 from switchback.sources.tables import use_all_cores
 
 # Of two members with one base name, the later by this order replaces the other.
 VERSION_ORDER = "struct(uploaded_at, archive_id, member_no)"
 
-_ENTRY = pa.schema(
+ENTRY = pa.schema(
     {
         "archive_id": pa.int64(),
         "archive_path": pa.string(),
@@ -38,22 +42,44 @@ _ENTRY = pa.schema(
         "content": pa.binary(),
     }
 )
-_ENTRIES_PER_BATCH = 64
-_CHECK_CHUNK_BYTES = 1 << 20
+_ENTRIES_PER_BATCH = 1024
+_BYTES_PER_BATCH = 16 << 20
+# An archive whose GPX members are larger than this is never held unpacked as a whole.
+_HELD_BYTES = 64 << 20
+
+
+def list_gpx_archives(spark: SparkSession, path: str) -> DataFrame:
+    """One ZIP file, or those beneath a folder: numbered in path order and dated by their last change.
+
+    Instead of its bytes, each row has the URI of the `root` that its `archive_path` starts from.
+    """
+    filesystem.require(spark, path, "ZIP exports")
+    root = filesystem.qualified(spark, path)
+    if filesystem.is_folder(spark, path):
+        files = number_rows(list_files(spark, path).where(r"path RLIKE r'(?i)\.zip\z'"), ["path"], "archive_id")
+    else:
+        storage, location = open_uri(root)
+        file, root = storage.get_file_info(location), root.rpartition("/")[0]
+        facts = {"path": file.base_name, "size_bytes": file.size, "modified_at": file.mtime}
+        files = spark.range(1).toDF("archive_id").withColumns({name: F.lit(value) for name, value in facts.items()})
+    origin = named(archive_path="path", uploaded_at="modified_at", root=F.lit(root))
+    return files.select("archive_id", *origin, "size_bytes")
 
 
 def read_gpx_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The ZIP files beneath `folder` as an archive table: numbered in path order, dated by their last change."""
-    paths = number_rows(list_files(spark, folder).where(r"path RLIKE r'(?i)\.zip\z'"), ["path"], "archive_id")
-    return with_content(paths, folder).selectExpr(
-        "archive_id", "path AS archive_path", "modified_at AS uploaded_at", "content AS zip_bytes"
-    )
+    """The ZIP files beneath `folder` as an archive table, in which each must fit in one value of under 2 GB."""
+    files = with_content(list_gpx_archives(spark, folder).withColumn("path", F.col("archive_path")), folder)
+    return files.selectExpr("archive_id", "archive_path", "uploaded_at", "content AS zip_bytes")
 
 
 def unpack_archives(archives: DataFrame) -> DataFrame:
     """One row for each archive, with `damage` or `n_members`, and one for each GPX member of a sound archive."""
     inputs = archives.selectExpr("archive_id", "archive_path", "unix_micros(uploaded_at) AS uploaded_us", "zip_bytes")
-    entries = use_all_cores(inputs).mapInArrow(_unpack_batches, from_arrow_schema(_ENTRY))
+    return describe_entries(use_all_cores(inputs).mapInArrow(_unpack_batches, from_arrow_schema(ENTRY)))
+
+
+def describe_entries(entries: DataFrame) -> DataFrame:
+    """Add the upload time, and a member's base name, size and checksum."""
     return entries.select(
         "*",
         *named(
@@ -88,38 +114,68 @@ def latest_files(versions: DataFrame) -> DataFrame:
     return winners.selectExpr("file_name", "winner.*", "n_versions")
 
 
-def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    entries = (
-        {**archive, **entry}
-        for batch in batches
-        for archive in batch.to_pylist()
-        for entry in _unpack(archive.pop("zip_bytes"))
-    )
-    while chunk := list(islice(entries, _ENTRIES_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(chunk, schema=_ENTRY)
+def latest_members(members: DataFrame) -> DataFrame:
+    """`latest_files` for stored members, chosen without their content.
 
+    Only the names that occur more than once are joined back, so while those are few, no content is shuffled.
+    """
+    contested = latest_files(members.drop("content")).where("n_versions > 1")
+    contested = materialize(contested.selectExpr("file_name", f"{VERSION_ORDER} AS winner", "n_versions"), "contested")
+    winners = members.drop("n_versions").join(contested, "file_name", "left")
+    return winners.where(f"winner IS NULL OR winner = {VERSION_ORDER}").fillna({"n_versions": 1}).selectExpr(*GPX_FILE)
 
-def _unpack(zip_bytes: bytes | None) -> Iterator[dict]:
-    """Members are checked in a first pass, so that an archive never has to be held unpacked as a whole."""
-    if zip_bytes is None:
-        yield {"damage": "no content"}
-        return
+
+def gpx_member_infos(archive: zipfile.ZipFile) -> tuple[dict, list[tuple[dict, zipfile.ZipInfo]]]:
+    """The entry of a sound archive, and for each GPX member its entry, still without content, and its details."""
+    members = [
+        ({"member_no": number, "member_path": info.filename}, info)
+        for number, info in enumerate(archive.infolist())
+        if _is_gpx(info.filename)
+    ]
+    return {"n_members": sum(not info.filename.endswith("/") for info in archive.infolist())}, members
+
+
+def or_damage(read: Callable[[], Iterable[dict]]) -> Iterable[dict]:
+    """The entries that `read` gives, or one entry that says why it failed."""
     try:
-        archive = zipfile.ZipFile(io.BytesIO(zip_bytes))
-        members = [(number, info) for number, info in enumerate(archive.infolist()) if _is_gpx(info.filename)]
-        for _, info in members:
-            with archive.open(info) as member:
-                while member.read(_CHECK_CHUNK_BYTES):
-                    pass
+        return read()
     except MemoryError:
         raise
     # Damage surfaces as errors of zipfile, struct, each codec and the name decoder, with no common base.
     except Exception as error:
-        yield {"damage": f"{type(error).__name__}: {error}"}
-        return
-    yield {"n_members": sum(not info.filename.endswith("/") for info in archive.infolist())}
-    for number, info in members:
-        yield {"member_no": number, "member_path": info.filename, "content": archive.read(info)}
+        return [{"damage": f"{type(error).__name__}: {error}"}]
+
+
+def in_batches(entries: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Batches of entries, bounded both in rows and in bytes of content."""
+    batch, n_bytes = [], 0
+    for entry in entries:
+        batch.append(entry)
+        n_bytes += len(entry.get("content") or b"")
+        if len(batch) == _ENTRIES_PER_BATCH or n_bytes >= _BYTES_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(batch, schema=schema)
+            batch, n_bytes = [], 0
+    yield pa.RecordBatch.from_pylist(batch, schema=schema)
+
+
+def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    archives = (archive for batch in batches for archive in batch.to_pylist())
+    entries = (row | entry for row in archives for entry in or_damage(partial(_unpack, row.pop("zip_bytes"))))
+    return in_batches(entries, ENTRY)
+
+
+def _unpack(zip_bytes: bytes | None) -> Iterable[dict]:
+    """All members are unpacked, and so checked, before the first is handed on. Large archives are unpacked twice."""
+    if zip_bytes is None:
+        return [{"damage": "no content"}]
+    archive = zipfile.ZipFile(io.BytesIO(zip_bytes))
+    own_entry, members = gpx_member_infos(archive)
+    entries = chain([own_entry], (member | {"content": archive.read(info)} for member, info in members))
+    if sum(info.file_size for _, info in members) <= _HELD_BYTES:
+        return list(entries)
+    for _, info in members:
+        archive.read(info)
+    return entries
 
 
 def _is_gpx(path: str) -> bool:

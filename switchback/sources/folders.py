@@ -7,8 +7,11 @@ These functions go through Arrow's file systems (local, HDFS, S3, GCS, Azure) an
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import string
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import batched
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -17,8 +20,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from switchback.functions.sql import Expression, column
 from switchback.scratch import materialize
+from switchback.sources.filesystem import qualified
 
 _ENTRY = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "size_bytes": pa.int64(), "modified_us": pa.int64()})
+_PAGE_ENTRIES = 10_000
 _BYTES_PER_TASK = 128 << 20
 # Opening a file takes about as long as reading this much of it.
 _OPENING_COST_BYTES = 256 << 10
@@ -26,14 +31,13 @@ _OPENING_COST_BYTES = 256 << 10
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """The relative `path`, `size_bytes` and `modified_at` of every file beneath `root`, listed level by level."""
-    filesystem, base = open_folder(root)
+    filesystem, base = open_folder(spark, root)
     if filesystem.get_file_info(base).type != fs.FileType.Directory:
         raise FileNotFoundError(f"Cannot find a folder at {root}")
 
     def list_children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for folder in batch["path"].to_pylist():
-                children = filesystem.get_file_info(fs.FileSelector(f"{base}/{folder}"))
+        for folder in (folder for batch in batches for folder in batch["path"].to_pylist()):
+            for children in _children(filesystem, f"{base}/{folder}"):
                 yield pa.record_batch(
                     [
                         [child.path.removeprefix(f"{base}/") for child in children],
@@ -58,7 +62,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
 def with_content(files: DataFrame, root: str, wanted: Expression = "true") -> DataFrame:
     """Add `content`, the bytes at each `path` beneath `root`. It is null, and nothing is read, unless `wanted`."""
-    filesystem, base = open_folder(root)
+    filesystem, base = open_folder(files.sparkSession, root)
 
     def read(path: str) -> bytes:
         with filesystem.open_input_file(f"{base}/{path}") as source:
@@ -78,7 +82,7 @@ def with_content(files: DataFrame, root: str, wanted: Expression = "true") -> Da
 
 def write_files(files: DataFrame, root: str) -> None:
     """Write each `content` to `<root>/<file_name>`. A retried task writes the same bytes again."""
-    filesystem, base = open_folder(root)
+    filesystem, base = open_folder(files.sparkSession, root)
     filesystem.create_dir(base)
 
     def write(rows: Iterator) -> None:
@@ -91,9 +95,22 @@ def write_files(files: DataFrame, root: str) -> None:
     files.select("file_name", "content").foreachPartition(write)
 
 
-def open_folder(root: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or URI, which tasks can take with them, and the path within it."""
-    if ":/" not in root:
-        return fs.LocalFileSystem(), os.path.abspath(root)
-    filesystem, base = fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
+def open_folder(spark: SparkSession, root: str) -> tuple[fs.FileSystem, str]:
+    """`open_uri` for a path as Spark would resolve it: one without a scheme is on the default file system."""
+    return open_uri(qualified(spark, root))
+
+
+def open_uri(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a full URI, which tasks can take with them, and the path within it."""
+    filesystem, base = fs.FileSystem.from_uri(quote(uri, safe=string.punctuation).replace("s3a://", "s3://", 1))
     return filesystem, base.rstrip("/")
+
+
+def _children(filesystem: fs.FileSystem, folder: str) -> Iterator[Sequence[fs.FileInfo]]:
+    """What a folder holds, a page at a time. Arrow can list a remote folder only as a whole."""
+    if not isinstance(filesystem, fs.LocalFileSystem):
+        yield from batched(filesystem.get_file_info(fs.FileSelector(folder)), _PAGE_ENTRIES)
+        return
+    with os.scandir(folder) as entries:
+        for page in batched(entries, _PAGE_ENTRIES):
+            yield filesystem.get_file_info([entry.path for entry in page])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import zipfile
 
 import pytest
 
@@ -13,8 +14,17 @@ from switchback.plans.ingest import extract_archives
 from switchback.queries import ingest as queries
 from switchback.queries.enrichment import ACTIVITY_SUMMARY_SQL
 from switchback.schemas import FIX_KEY
-from switchback.sources.archives import read_gpx_archives
+from switchback.scratch import materialize
+from switchback.sources.archives import (
+    gpx_members,
+    latest_members,
+    list_gpx_archives,
+    read_gpx_archives,
+    unpack_archives,
+)
+from switchback.sources.filesystem import qualified
 from switchback.sources.gpx import explode_gpx_points, parse_gpx_documents
+from switchback.sources.zip_files import unpack_archive_files
 from tests import brute_force
 from tests.building import deliver, frame, numbered
 from tests.comparing import assert_same_rows, only, rows_of, sql_rows, table_rows, values
@@ -44,7 +54,10 @@ def test_audit_accounts_for_every_member(spark, data_dir, archives):
     assert_same_rows(queries.audit_gpx_archives(spark, data_dir), brute_force.archive_audit(archives))
 
 
-def test_a_folder_of_archives_is_extracted_byte_for_byte(spark, tmp_path):
+@pytest.mark.parametrize("read", [read_gpx_archives, list_gpx_archives])
+def test_a_folder_of_archives_is_extracted_byte_for_byte(spark, tmp_path, monkeypatch, read):
+    monkeypatch.setattr("switchback.sources.archives._HELD_BYTES", 1000)
+    monkeypatch.setattr("switchback.sources.folders._PAGE_ENTRIES", 5)
     (tmp_path / "in").mkdir()
     for archive in ODD_ARCHIVES:
         path = tmp_path / "in" / f"_{archive['archive_id']:02}.ZIP"
@@ -53,7 +66,7 @@ def test_a_folder_of_archives_is_extracted_byte_for_byte(spark, tmp_path):
     (tmp_path / "in/readme.txt").write_text("no archive")
     expected = {row["file_name"]: row["content"] for row in brute_force.gpx_store(ODD_ARCHIVES)}
 
-    archives = read_gpx_archives(spark, str(tmp_path / "in"))
+    archives = read(spark, str(tmp_path / "in"))
     for _ in range(2):
         result = extract_archives(archives, str(tmp_path / "out"), files_dir=str(tmp_path / "flat"))
         assert result.metrics == {"n_archives": 11, "n_damaged": 4, "n_extracted": 14, "n_files": 9}
@@ -63,6 +76,40 @@ def test_a_folder_of_archives_is_extracted_byte_for_byte(spark, tmp_path):
     assert len(reasons) == 4 and "CRC" in reasons[0]
 
 
+def test_one_export_beyond_the_limits_of_plain_zip_is_unpacked_by_several_tasks(spark, tmp_path):
+    """The file is sparse: half of its 66,000 members lie beyond a hole of 5 GB."""
+    path = tmp_path / "é 100%" / "all.export"
+    path.parent.mkdir()
+    with zipfile.ZipFile(path, "w") as archive:
+        for number in range(66_000):
+            archive.start_dir += 5 * 2**30 * (number == 33_000)
+            method = {1: zipfile.ZIP_DEFLATED, 2: zipfile.ZIP_BZIP2}.get(number % 1000, zipfile.ZIP_STORED)
+            archive.writestr(f"{number}/{number % 1000}.gpx", str(number), method)
+    listed = list_gpx_archives(spark, str(path))
+    assert sum("/unpacked-" in part for part in unpack_archive_files(listed).inputFiles()) > 1
+    result = extract_archives(listed, str(tmp_path / "out"))
+    assert result.metrics == {"n_archives": 1, "n_damaged": 0, "n_extracted": 66_000, "n_files": 1000}
+    stored = {row["file_name"]: (int(row["content"]), row["n_versions"]) for row in rows_of(result.table)}
+    assert stored == {f"{number}.gpx": (65_000 + number, 66) for number in range(1000)}
+
+
+def test_winners_are_chosen_without_shuffling_content(spark, capsys):
+    entries = materialize(unpack_archives(frame(spark, "gpx_archives", ODD_ARCHIVES)), "entries")
+    latest_members(gpx_members(entries)).explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
+def test_a_path_without_a_scheme_lies_on_the_default_file_system(spark, tmp_path):
+    hadoop = spark._jsc.hadoopConfiguration()
+    before = hadoop.get("fs.defaultFS")
+    hadoop.set("fs.viewfs.mounttable.shared.link./inbox", tmp_path.as_uri())
+    hadoop.set("fs.defaultFS", "viewfs://shared")
+    try:
+        assert qualified(spark, "/inbox/exports") == "viewfs://shared/inbox/exports"
+    finally:
+        hadoop.set("fs.defaultFS", before)
+
+
 def test_archives_lead_to_the_summary_of_their_winning_files(spark, data_dir, archives, tmp_path):
     store = brute_force.gpx_store(archives)
     texts = {row["file_name"]: row["content"].decode(errors="replace") for row in store}

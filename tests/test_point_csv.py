@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 import pytest
 
 from switchback.operators.enrich import enrich_points
 from switchback.operators.summary import activity_summary
-from switchback.plans.ingest import load_point_csv
-from switchback.schemas import ENRICHED_POINT
+from switchback.plans.ingest import import_point_csv, load_point_csv
+from switchback.schemas import ENRICHED_POINT, MEASURED_POINT, POINT
 from switchback.sources.audits import audit_csv_records
-from switchback.sources.point_csv import HEADER, read_csv_lines, read_enriched, split_records, write_enriched
+from switchback.sources.csv_records import read_records
+from switchback.sources.point_csv import (
+    HEADER,
+    RejectedRecordsError,
+    read_enriched,
+    read_points_csv,
+    split_records,
+    write_enriched,
+    write_points_csv,
+)
 from tests.building import at, frame, numbered, points
-from tests.comparing import rows_of, values
+from tests.comparing import only, rows_of, values
 
 
 def lines(spark, *texts):
@@ -51,10 +62,50 @@ def test_line_order_survives_splitting_into_files_and_blocks(spark, tmp_path, co
     (tmp_path / "part-99999-a.csv").write_text("\n".join(texts[:2000]))
     (tmp_path / "part-100000-a.csv").write_text("\r\n".join(texts[2000:]) + "\r\n")
     configure("spark.sql.files.maxPartitionBytes", 700)
-    found = rows_of(read_csv_lines(spark, str(tmp_path)).orderBy("line_no"))
+    found = rows_of(read_records(spark, str(tmp_path)).drop("file").orderBy("line_no"))
     assert found == numbered(({"csv_line": text} for text in texts), "line_no")
 
 
+@pytest.mark.usefixtures("small_blocks")
+def test_line_breaks_in_fields_survive_although_the_file_is_read_in_splits(spark, tmp_path, configure):
+    texts = ["\n  Ride\n", "a\r\nb", "a\rb", '\n"\n', ',\n",', "\n\n", ",\n", f"\n{HEADER}\n", "plain", '"']
+    rows = [
+        {"file_name": name, "activity_type": label, "lat": 1.5, "source_path": "a", "pt_idx": number}
+        for number, (name, label) in enumerate(product(texts, repeat=2))
+    ]
+    written = frame(spark, MEASURED_POINT, rows)
+    write_points_csv(written, str(tmp_path / "csv"))
+    configure("spark.sql.files.maxPartitionBytes", 300)
+    loaded = rows_of(read_points_csv(spark, str(tmp_path / "csv")).orderBy("row_no"))
+    assert only(loaded, *POINT) == only(rows_of(written), *POINT)
+
+
+def test_each_file_is_read_by_its_header_and_the_unusable_is_set_aside(spark, tmp_path):
+    files = {
+        "a.csv": "file_name,activity_type,lon,lat,altitude_m,distance_m,time\n"
+        'a,Run,5,45,,,2024-01-15 22:59:40\nb,"never closed,1\nc,,6,46\nd,,,,,,,one too many\n',
+        "b/c.csv": '\ufeff"time",note,row_no,lat,lon,speed_kmh,altitude_m,distance_m,activity_type,file_name\r\n'
+        ',"x\r\ny",-7,47,7,9.5,,,"",e\r\n\r\n,,8,48\r\n',
+        "d.csv": "file_name,activity_type,Lat,lon,altitude_m,distance_m\nf,Run,1,2,3,4\n",
+    }
+    for name, text in files.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_bytes(text.encode())
+    result = import_point_csv(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    loaded = only(rows_of(result.table.orderBy("line_no")), "row_no", "file_name", "lat", "lon", "speed_kmh", "time")
+    assert [tuple(row.values()) for row in loaded] == [
+        (2, "a", 45, 5, None, at(0)),
+        (4, "c", 46, 6, None, None),
+        (-7, "e", 47, 7, 9.5, None),
+    ]
+    assert result.metrics == {"n_points": 3, "n_rejected": 3, "n_bad_files": 1}
+    records, bad_files = (spark.read.parquet(f"{tmp_path}/out/quarantine/{name}") for name in ("lines", "csv_files"))
+    assert values(records, "reason", "line_no") == ["bad_quoting", "too_many_fields", "no_file_name"]
+    assert values(bad_files, "reason") == ["the header lacks lat, time"]
+    with pytest.raises(RejectedRecordsError, match="a.csv"):
+        read_points_csv(spark, str(tmp_path / "in/a.csv"))
+
+
 @pytest.mark.parametrize("table_format", ["csv", "parquet"])
 def test_the_enriched_table_survives_a_round_trip(spark, tmp_path, table_format):
     names = [' a, "b" ', "#1", "back\\slash\\", '\\"', "two\nlines", "a\rb", "\tc\t", "e\u0301🚲", " ", "null"]
@@ -81,7 +132,7 @@ def test_a_ready_made_enriched_csv_can_be_summarised(spark, tmp_path):
 
 def test_missing_input_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="point CSV"):
-        read_csv_lines(spark, str(tmp_path / "points.csv"))
+        read_points_csv(spark, str(tmp_path / "points.csv"))
     with pytest.raises(FileNotFoundError, match="enriched table"):
         read_enriched(spark, str(tmp_path / "enriched"))
     with pytest.raises(ValueError, match="format"):
