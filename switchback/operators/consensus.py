@@ -8,6 +8,7 @@ distance covered, makes direction, starting point, pace and pauses irrelevant.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from switchback.functions.geo import METRES_PER_DEGREE, haversine_distance, is_usable_position
 from switchback.functions.sql import double, named
@@ -16,15 +17,18 @@ from switchback.operators.joins import near_pairs
 from switchback.operators.ordering import ROW_NUMBER, OrderedGroups, Running
 from switchback.scratch import materialize
 
-MIN_RECORDINGS = 3
+MIN_RECORDINGS = 2
 MARK_SPACING_M = 100
 # A recording that passes farther from a mark than this took another way there.
 CORRIDOR_M = 60
-# A longer step is a jump or a gap, and says nothing of the ground in between.
+# A longer step is cut into segments of at most this length, unless it is a jump or a gap: so many times longer
+# than most steps around it that it says nothing of the ground in between.
 MAX_SEGMENT_M = 400
+JUMP_RATIO = 4
 
 # Marks snap to this many steps per degree, about 20 m, so that the laps of a circuit share their work.
 _SPOTS_PER_DEGREE = 5000
+_STEPS_AROUND = 3
 
 
 def consensus_routes(
@@ -36,17 +40,19 @@ def consensus_routes(
     """The vertices of each route of `habitual_routes` that was recorded at least `min_recordings` times.
 
     A vertex has its mean position and altitude, its `distance_m` along the line, the `n_recordings` that pass
-    it, and their root-mean-square `spread_m`. Detours that most recordings do not take are left out.
+    it, and their root-mean-square `spread_m`. Detours that most recordings do not take are left out. Where no
+    spot is passed by most, the line goes through the best attested ones.
     """
     frequent = materialize(routes.where(f"route_size >= {min_recordings:d}"), "frequent-routes")
-    steps = measure_steps(points, settings)
+    steps = measure_steps(points, settings, look_back=_STEPS_AROUND)
     segments = materialize(_segments(steps, frequent), "segments")
     guide = segments.join(_most_typical(frequent), "file_name", "left_semi")
-    marks = materialize(_marks(steps.regroup(guide, ["route_name"], ["time_order", "row_no"])), "marks")
+    marks = materialize(_marks(steps.regroup(guide, ["route_name"], ["time_order", "row_no", "part"])), "marks")
 
     spot = ["route_name", "lat", "lon"]
     averages = materialize(_average_offers(segments, marks.select(*spot).distinct()), "averages")
-    vertices = marks.join(averages, spot).where("2 * n_recordings >= route_size")
+    best = materialize(averages.groupBy("route_name").agg(*named(most="max(n_recordings)")), "best-attested")
+    vertices = marks.join(averages, spot).join(best, "route_name").where("n_recordings >= least(route_size / 2, most)")
 
     line = steps.regroup(vertices, ["route_name"], ["mark_no"])
     line = line.derive(last_lat=line.lag("mean_lat"), last_lon=line.lag("mean_lon"))
@@ -75,24 +81,32 @@ def _wrapped(degrees: str) -> str:
 
 def _segments(steps: OrderedGroups, routes: DataFrame) -> DataFrame:
     """The straight stretches between consecutive usable points: their middle, extent and altitudes."""
-    ends = steps.derive(from_lat=steps.lag("lat"), from_lon=steps.lag("lon")).attach(routes).to_frame()
+    ends = steps.derive(from_lat=steps.lag("lat"), from_lon=steps.lag("lon"))
+    is_located = is_usable_position() & is_usable_position("from_lat", "from_lon")
+    lengths = ends.derive(step_m=F.when(is_located, haversine_distance("lat", "lon", "from_lat", "from_lon")))
+    around = ", ".join(steps.lag("step_m", by) for by in range(-_STEPS_AROUND, _STEPS_AROUND + 1))
     return (
-        ends.where(is_usable_position() & is_usable_position("from_lat", "from_lon"))
-        .withColumn("length_m", haversine_distance("lat", "lon", "from_lat", "from_lon"))
-        .where(f"length_m > 0 AND length_m <= {MAX_SEGMENT_M}")
+        lengths.derive(around=f"filter(array({around}), other_m -> other_m > 0)")
+        .attach(routes)
+        .to_frame()
+        .selectExpr("*", f"size(filter(around, other_m -> {JUMP_RATIO} * other_m >= step_m)) AS n_alike")
+        .where(f"step_m > 0 AND (step_m <= {MAX_SEGMENT_M} OR 2 * n_alike > size(around))")
+        .selectExpr("*", f"ceil(step_m / {MAX_SEGMENT_M}) AS n_parts")
+        .selectExpr("*", "explode(sequence(1, n_parts)) AS part")
         .selectExpr(
             "route_name",
             "route_size",
             "file_name",
             "time_order",
             "row_no",
-            "length_m",
-            "lat - from_lat AS lat_change",
-            f"{_wrapped('lon - from_lon')} AS lon_change",
-            "from_lat + lat_change / 2 AS lat",
-            f"{_wrapped('from_lon + lon_change / 2')} AS lon",
-            "altitude_change_m",
-            "altitude_smooth_m - altitude_change_m / 2 AS altitude_m",
+            "part",
+            "step_m / n_parts AS length_m",
+            "(lat - from_lat) / n_parts AS lat_change",
+            f"{_wrapped('lon - from_lon')} / n_parts AS lon_change",
+            "from_lat + (part - 0.5D) * lat_change AS lat",
+            f"{_wrapped('from_lon + (part - 0.5D) * lon_change')} AS lon",
+            "altitude_change_m / n_parts AS altitude_change_m",
+            "altitude_smooth_m - (1 - (part - 0.5D) / n_parts) * altitude_change_m AS altitude_m",
         )
     )
 

@@ -32,6 +32,7 @@ SUGGESTION_SLACK_PCT = 10
 
 _MIN_HASHES = 8
 _LIST_NEIGHBOURS = 3
+_SIZE_BANDS_PER_DOUBLING = 4
 
 
 @dataclass(frozen=True)
@@ -186,6 +187,24 @@ def _count_shared(pairs: DataFrame, tiles: DataFrame, other_tiles: DataFrame, ot
     return common.groupBy(*pairs.columns).agg(*named(n_shared="sum(bit_count(mask & other_mask))"))
 
 
+def _meet_by_size(
+    probes: DataFrame, entries: DataFrame, pct: int | str, keys: list[str], *other_keys: str
+) -> DataFrame:
+    """Join each probe with the entries that have its keys and a size at which they could be `pct` percent similar.
+
+    The fewer cells a probe has left to share, the smaller its partner has to be.
+    """
+
+    def band(n_cells: str) -> str:
+        return f"floor({_SIZE_BANDS_PER_DOUBLING} * log2({n_cells}))"
+
+    least, most = f"({pct} * n_cells + 99) DIV 100", f"100 * n_left DIV {pct} + n_left - n_cells"
+    bands = f"sequence({band(least)}, {band(most)})"
+    probes = probes.where(f"{least} <= {most}").selectExpr("*", f"explode({bands}) AS band")
+    entries = as_other(entries.selectExpr("*", f"{band('n_cells')} AS band"), [*keys, "band"])
+    return spread_join(probes, entries, [*keys, "band", *other_keys])
+
+
 def _pairs_across_drafts(shapes: _Shapes, drafts: DataFrame) -> DataFrame:
     """Every pair of shapes from two different draft routes that could be similar.
 
@@ -211,7 +230,7 @@ def _pairs_across_drafts(shapes: _Shapes, drafts: DataFrame) -> DataFrame:
         f"100 * n_shared >= {shapes.min_pct} * n_cells AND {_reaches('n_shared', shapes.min_pct)}"
     )
     promising = probes.join(covered, trials.columns, "left_semi").drop("other_n_cells")
-    pairs = spread_join(promising, as_other(leads, ["cell"]), ["cell", "other_component"])
+    pairs = _meet_by_size(promising, leads, shapes.min_pct, ["cell"], "other_component")
     return pairs.where(_reaches("least(n_left, other_n_left)", shapes.min_pct))
 
 
@@ -225,5 +244,5 @@ def _pairs_above_bars(shapes: _Shapes, bars: DataFrame) -> DataFrame:
     probes = leads.join(bars.selectExpr("*", "bar_pct DIV 10 AS tens"), "shape")
     probes = probes.where("100 * n_left >= bar_pct * n_cells")
     entries = leads.selectExpr("*", f"explode(sequence({shapes.min_pct // 10}L, 10 * n_left DIV n_cells)) AS tens")
-    pairs = spread_join(probes, as_other(entries, ["cell", "tens"]), ["cell", "tens"])
+    pairs = _meet_by_size(probes, entries, "bar_pct", ["cell", "tens"])
     return pairs.where(f"shape <> other_shape AND {_reaches('least(n_left, other_n_left)', 'bar_pct')}")

@@ -15,6 +15,7 @@ from switchback.scratch import materialize
 _LANES_PER_BLOCK = 50
 # With cubes this many radii wide, a position's surroundings touch about three of them.
 _CUBE_RADII = 4
+_CUBE = [f"_cube_{axis}" for axis in "xyz"]
 
 
 def as_other(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -51,16 +52,44 @@ def near_pairs(
     Right columns get the prefix `other_`. Positions meet in cubes of space around the globe, so longitude 180
     is nothing special. `right_is_sparse` promises that no small area holds many right rows, and saves a pass.
     """
-    side, radius = double(_CUBE_RADII * radius_m), double(radius_m)
-    cube = [f"_cube_{axis}" for axis in "xyz"]
-    reach = {axis: f"floor(({axis} - {radius}) / {side}), floor(({axis} + {radius}) / {side})" for axis in "xyz"}
-    touching = left.select("*", *earth_centred()).selectExpr(
-        *left.columns, *(f"explode(sequence({reach[axis]})) AS _cube_{axis}" for axis in "xyz")
-    )
-    inside = right.select("*", *earth_centred()).selectExpr(
-        *right.columns, *(f"floor({axis} / {side}) AS _cube_{axis}" for axis in "xyz")
-    )
-    on = [*keys, *cube]
+    on = [*keys, *_CUBE]
     join = DataFrame.join if right_is_sparse else spread_join
-    candidates = join(touching, as_other(inside, on), on).drop(*cube)
-    return candidates.where(haversine_distance("lat", "lon", "other_lat", "other_lon") <= F.lit(float(radius_m)))
+    candidates = join(_in_cubes_around(left, radius_m), as_other(_in_own_cube(right, radius_m), on), on)
+    return _within(candidates, radius_m)
+
+
+def near_pairs_among(rows: DataFrame, radius_m: float, name: str, keys: Sequence[str] = ()) -> DataFrame:
+    """`near_pairs` of a table with itself, with each pair in just one order. `name` tells rows of equal keys apart.
+
+    A row looks only into its own cube and those that sort after it, which halves the pairs across cubes.
+    """
+    on = [*keys, *_CUBE]
+    onward = _in_cubes_around(rows, radius_m).where("_offset >= array(0L, 0L, 0L)")
+    candidates = spread_join(onward, as_other(_in_own_cube(rows, radius_m), on), on)
+    return _within(candidates.where(f"_offset > array(0L, 0L, 0L) OR {name} <= other_{name}"), radius_m)
+
+
+def _cube_of(coordinate: str, radius_m: float) -> str:
+    return f"floor(({coordinate}) / {double(_CUBE_RADII * radius_m)})"
+
+
+def _in_own_cube(rows: DataFrame, radius_m: float) -> DataFrame:
+    cube = (f"{_cube_of(axis, radius_m)} AS _cube_{axis}" for axis in "xyz")
+    return rows.select("*", *earth_centred()).selectExpr(*rows.columns, *cube)
+
+
+def _in_cubes_around(rows: DataFrame, radius_m: float) -> DataFrame:
+    """Each row in every cube that its surroundings touch, with that cube's `_offset` from its own."""
+    radius = double(radius_m)
+    reach = {axis: ", ".join(_cube_of(f"{axis} {sign} {radius}", radius_m) for sign in "-+") for axis in "xyz"}
+    offset = ", ".join(f"_cube_{axis} - {_cube_of(axis, radius_m)}" for axis in "xyz")
+    return (
+        rows.select("*", *earth_centred())
+        .selectExpr("*", *(f"explode(sequence({reach[axis]})) AS _cube_{axis}" for axis in "xyz"))
+        .selectExpr(*rows.columns, *_CUBE, f"array({offset}) AS _offset")
+    )
+
+
+def _within(candidates: DataFrame, radius_m: float) -> DataFrame:
+    is_near = haversine_distance("lat", "lon", "other_lat", "other_lon") <= F.lit(float(radius_m))
+    return candidates.drop(*_CUBE, "_offset").where(is_near)

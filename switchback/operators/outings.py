@@ -8,7 +8,7 @@ from switchback.functions.dates import period_start
 from switchback.functions.geo import is_usable_position
 from switchback.functions.sql import named
 from switchback.operators.copies import find_copies, fingerprint
-from switchback.operators.joins import as_other, near_pairs, spread_join
+from switchback.operators.joins import as_other, near_pairs_among, spread_join
 from switchback.scratch import materialize
 
 TOGETHER_RADIUS_M = 250
@@ -35,10 +35,10 @@ def shared_outings(
     names = find_copies(recordings.where(f"fingerprint.n >= {min_minutes:d}")).select("file_name", "original")
 
     originals = positions.join(names.where("file_name = original"), "file_name").drop("file_name")
+    ends = "original, other_original"
     together = (
-        near_pairs(originals, originals, radius_m, ["minute"])
-        .where("original <= other_original")
-        .groupBy("original", "other_original")
+        near_pairs_among(originals, radius_m, "original", ["minute"])
+        .groupBy(*named(original=f"least({ends})", other_original=f"greatest({ends})"))
         .agg(*named(n_minutes="count(*)", first_minute="min(minute)", last_minute="max(minute)"))
         .where(f"n_minutes >= {min_minutes:d}")
     )

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from switchback.functions.geo import METRES_PER_DEGREE, is_usable_position
 from switchback.functions.sql import double, named
 from switchback.operators.enrich import index_points, order_points
+from switchback.operators.laps import SPAN, split_laps
 from switchback.operators.ordering import Running, task_rows
 from switchback.scratch import materialize
 
@@ -25,7 +26,7 @@ TOLERANCE_M = 25
 PIECE_BREAK_DEGREES = 0.05
 
 _PLANE_METRES_PER_DEGREE = round(METRES_PER_DEGREE, 2)
-_SPAN = ["file_name", "piece_no", "span"]
+_REMEMBERED_HEADS = 32
 
 
 def simplify_routes(points: DataFrame, tolerance_m: float = TOLERANCE_M) -> DataFrame:
@@ -51,7 +52,7 @@ def simplify_routes(points: DataFrame, tolerance_m: float = TOLERANCE_M) -> Data
     if may_be_too_long:
         vertices = _shorten_spans(vertices, tolerance_mm, max_points)
     kept = (
-        vertices.groupBy(*_SPAN)
+        vertices.groupBy(*SPAN)
         .agg(*named(vertices="sort_array(collect_list(vertex))"))
         .mapInArrow(
             partial(_simplify_spans, tolerance_mm=tolerance_mm),
@@ -63,40 +64,57 @@ def simplify_routes(points: DataFrame, tolerance_m: float = TOLERANCE_M) -> Data
 
 
 def _shorten_spans(vertices: DataFrame, tolerance_mm: int, max_points: int) -> DataFrame:
-    """Take Douglas-Peucker steps across the cluster until no span has more than `max_points`."""
-    along = """greatest(least(coalesce(
-        try_divide(off_x * chord_x + off_y * chord_y, chord_x * chord_x + chord_y * chord_y), 0), 1), 0)"""
-    short = []
+    """Take Douglas-Peucker steps across the cluster until no span has more than `max_points`.
+
+    A span remembers the `heads`, or first positions, of the spans before it that had the same last point. When
+    a head comes round again the route is doing laps, which are then all split off in one pass.
+    """
+    short, before = [], None
     while True:
         vertices = materialize(vertices, "spans")
-        spans = vertices.groupBy(*_SPAN).agg(*named(n="count(*)", head="min(vertex)", tail="max(vertex)"))
-        long_spans = materialize(spans.where(f"n > {max_points}"), "long-spans")
-        if long_spans.isEmpty():
-            return reduce(DataFrame.unionByName, short, vertices)
-        short.append(vertices.join(long_spans, _SPAN, "left_anti"))
-
-        distances = vertices.join(long_spans, _SPAN).selectExpr(
-            "*",
-            *(f"tail.{axis} - head.{axis} AS chord_{axis}" for axis in "xy"),
-            *(f"vertex.{axis} - head.{axis} AS off_{axis}" for axis in "xy"),
-            f"{along} AS along",
-            "floor(1000 * hypot(off_x - along * chord_x, off_y - along * chord_y) + 0.5) AS mm",
+        spans = vertices.groupBy(*SPAN).agg(*named(n="count(*)", head="min(vertex)", tail="max(vertex)"))
+        spans = spans.where(f"n > {max_points}").selectExpr(
+            *SPAN, "tail", "array(struct(head.x, head.y)) AS heads", "false AS does_laps"
         )
-        pivots = distances.groupBy(*_SPAN).agg(
-            *named(
-                pivot=f"IF(max(mm) > {tolerance_mm}, max_by(vertex.point_idx, struct(mm, -vertex.point_idx)), NULL)",
-                last_idx="max(vertex.point_idx)",
+        if before is not None:
+            spans = spans.join(before, ["file_name", "piece_no", "tail"], "left").selectExpr(
+                *SPAN,
+                "tail",
+                f"slice(array_union(heads, coalesce(earlier, heads)), 1, {_REMEMBERED_HEADS}) AS heads",
+                "(arrays_overlap(heads, earlier) AND span > earlier_span) IS TRUE AS does_laps",
             )
-        )
-        halves = """CASE
-            WHEN pivot IS NULL THEN IF(vertex.point_idx IN (span, last_idx), array(span), array())
-            WHEN vertex.point_idx < pivot THEN array(span)
-            WHEN vertex.point_idx > pivot THEN array(pivot)
-            ELSE array(span, pivot)
-        END"""
-        vertices = vertices.join(materialize(pivots, "pivots"), _SPAN).selectExpr(
-            "file_name", "piece_no", f"explode({halves}) AS span", "vertex"
-        )
+        spans = materialize(spans, "long-spans")
+        n_long, n_lapping = spans.selectExpr("count(*)", "count_if(does_laps)").first()
+        if not n_long:
+            return reduce(DataFrame.unionByName, short, vertices)
+        short.append(vertices.join(spans, SPAN, "left_anti"))
+        before = spans.selectExpr("file_name", "piece_no", "tail", "heads AS earlier", "span AS earlier_span")
+        measured = vertices.join(spans, SPAN).selectExpr("*", f"transform(heads, head -> {_millimetres()}) AS mm")
+        vertices = _split_once(measured.where("NOT does_laps"), tolerance_mm)
+        if n_lapping:
+            vertices = vertices.unionByName(split_laps(measured.where("does_laps"), tolerance_mm))
+
+
+def _millimetres() -> str:
+    """SQL for how far `vertex` is from the segment between `head` and `tail`."""
+    chord_x, chord_y, off_x, off_y = (f"({end}.{axis} - head.{axis})" for end in ("tail", "vertex") for axis in "xy")
+    share = f"try_divide({off_x} * {chord_x} + {off_y} * {chord_y}, {chord_x} * {chord_x} + {chord_y} * {chord_y})"
+    along = f"greatest(least(coalesce({share}, 0), 1), 0)"
+    return f"floor(1000 * hypot({off_x} - {along} * {chord_x}, {off_y} - {along} * {chord_y}) + 0.5)"
+
+
+def _split_once(measured: DataFrame, tolerance_mm: int) -> DataFrame:
+    """Halve each span at its farthest vertex, or keep only its ends if that is within the tolerance."""
+    farthest = "max_by(vertex.point_idx, struct(mm[0], -vertex.point_idx))"
+    pivots = measured.groupBy(*SPAN).agg(*named(pivot=f"IF(max(mm[0]) > {tolerance_mm}, {farthest}, NULL)"))
+    halves = """CASE
+        WHEN pivot IS NULL THEN IF(vertex.point_idx IN (span, tail.point_idx), array(span), array())
+        WHEN vertex.point_idx < pivot THEN array(span)
+        WHEN vertex.point_idx > pivot THEN array(pivot)
+        ELSE array(span, pivot)
+    END"""
+    with_pivots = measured.join(materialize(pivots, "pivots"), SPAN)
+    return with_pivots.selectExpr("file_name", "piece_no", f"explode({halves}) AS span", "vertex")
 
 
 def _simplify_spans(batches: Iterator[pa.RecordBatch], tolerance_mm: int) -> Iterator[pa.RecordBatch]:

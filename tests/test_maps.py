@@ -8,19 +8,23 @@ from itertools import product
 
 import pytest
 
-from switchback.operators import footprints
+from switchback.operators import footprints, simplify
 from switchback.operators.components import connected_components
 from switchback.operators.consensus import consensus_routes
-from switchback.operators.joins import near_pairs
+from switchback.operators.enrich import Enrichment
+from switchback.operators.joins import near_pairs, near_pairs_among
 from switchback.operators.places import start_place_clusters
 from switchback.operators.simplify import simplify_routes
 from switchback.queries import maps
 from switchback.queries.enrichment import ACTIVITY_SUMMARY_SQL, ENRICH_POINTS_SQL
 from switchback.schemas import SUMMARY
+from switchback.scratch import materialize
 from tests import brute_force
 from tests.building import DEGREES_PER_METRE, at, frame, points
 from tests.comparing import assert_same_rows, rows_of, sql_rows, table_rows
 
+ROUTE_MEMBER = {"file_name": "STRING", "n_cells": "BIGINT", "route_name": "STRING", "route_size": "BIGINT"}
+
 
 def test_components_of_a_long_chain_a_star_and_scattered_edges(spark, block_size):
     block_size(15)
@@ -46,6 +50,8 @@ def test_near_pairs_misses_none_in_crowds_or_at_the_seams(spark):
     table = frame(spark, {"id": "INT", "lat": "DOUBLE", "lon": "DOUBLE"}, rows)
     expected = [(i, j) for (i, a), (j, b) in product(enumerate(spots), repeat=2) if brute_force.haversine(a, b) <= 250]
     assert sorted((row["id"], row["other_id"]) for row in rows_of(near_pairs(table, table, 250))) == expected
+    once = [tuple(sorted((row["id"], row["other_id"]))) for row in rows_of(near_pairs_among(table, 250, "id"))]
+    assert sorted(once) == [(i, j) for i, j in expected if i <= j]
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
@@ -105,6 +111,31 @@ def test_pieces_too_long_for_one_task_simplify_the_same(spark):
     assert_same_rows(simplify_routes(points(spark, rows)), brute_force.simplified_routes(rows))
 
 
+def test_many_laps_take_no_more_passes_than_a_few(spark, block_size, monkeypatch):
+    def counting(rows, label):
+        labels.append(label)
+        return materialize(rows, label)
+
+    def n_passes(n_laps: int) -> int:
+        circuits = {
+            "square": [(45.0, 5.0), (45.001, 5.0), (45.001, 5.001), (45.0, 5.001)],
+            "oval": [(45 + math.sin(i * math.tau / 7) / 500, 5 + math.cos(i * math.tau / 7) / 200) for i in range(7)],
+        }
+        rows = [
+            {"file_name": name, "point_idx": i, "lat": lat, "lon": lon}
+            for name, lap in circuits.items()
+            for i, (lat, lon) in enumerate(lap * n_laps)
+        ]
+        labels.clear()
+        assert_same_rows(simplify_routes(points(spark, rows)), brute_force.simplified_routes(rows))
+        return labels.count("spans")
+
+    labels = []
+    block_size(6)
+    monkeypatch.setattr(simplify, "materialize", counting)
+    assert n_passes(200) <= n_passes(25) <= 8
+
+
 @pytest.fixture(scope="module")
 def crowded_routes() -> list[dict]:
     """Many overlapping footprints whose similarities lie around the thresholds, with copies and a large one."""
@@ -170,9 +201,7 @@ def test_the_consensus_is_nearer_to_the_true_route_than_its_recordings(spark):
     members = (
         {"file_name": f"{n}.gpx", "n_cells": 16, "route_name": "0.gpx", "route_size": 16} for n in range(n_recordings)
     )
-    routes = frame(
-        spark, {"file_name": "STRING", "n_cells": "BIGINT", "route_name": "STRING", "route_size": "BIGINT"}, members
-    )
+    routes = frame(spark, ROUTE_MEMBER, members)
 
     line = rows_of(consensus_routes(points(spark, rows), routes).orderBy("vertex_no"))
     errors = [brute_force.haversine((0, 180), (vertex["lat"], vertex["lon"])) - radius_m for vertex in line]
@@ -183,8 +212,38 @@ def test_the_consensus_is_nearer_to_the_true_route_than_its_recordings(spark):
     assert [vertex["altitude_m"] for vertex in line] == pytest.approx(true_altitudes, abs=3)
 
 
+def test_sparse_routes_and_routes_taken_twice_get_a_line_without_their_jumps(spark):
+    """Straight roads of 10 km. In one recording of each, the sixth point is 20 km off."""
+    roads = {"sparse": (500, 4), "twice": (50, 2), "sparse twice": (1000, 2)}
+    rows = [
+        {
+            "file_name": f"{name} {number}",
+            "lat": 10 + i * spacing_m * DEGREES_PER_METRE,
+            "lon": 5 + (4 * number + 20_000 * ((number, i) == (0, 5))) * DEGREES_PER_METRE,
+            "altitude_m": i * spacing_m / 100,
+        }
+        for name, (spacing_m, n_recordings) in roads.items()
+        for number in range(n_recordings)
+        for i in range(10_000 // spacing_m + 1)
+    ]
+    members = (
+        {"file_name": f"{name} {number}", "n_cells": 18, "route_name": name, "route_size": n_recordings}
+        for name, (_, n_recordings) in roads.items()
+        for number in range(n_recordings)
+    )
+    found = consensus_routes(points(spark, rows), frame(spark, ROUTE_MEMBER, members), settings=Enrichment(window=None))
+    lines = brute_force.grouped(rows_of(found), "route_name")
+    assert set(lines) == set(roads)
+    for line in lines.values():
+        assert max(vertex["distance_m"] for vertex in line) == pytest.approx(10_000, abs=150)
+        assert all(abs(vertex["lon"] - 5) < 15 * DEGREES_PER_METRE for vertex in line)
+        expected = [(vertex["lat"] - 10) / DEGREES_PER_METRE / 100 for vertex in line]
+        assert [vertex["altitude_m"] for vertex in line] == pytest.approx(expected, abs=0.01)
+    assert len(lines["sparse"]) > 85
+
+
 def test_every_frequent_route_of_the_sample_gets_a_line(spark, sample_dir):
     routes = brute_force.habitual_routes(table_rows(sample_dir, "track_points"))
     vertices = rows_of(maps.consensus_routes(spark, sample_dir))
-    assert {row["route_name"] for row in vertices} == {row["route_name"] for row in routes if row["route_size"] >= 3}
+    assert {row["route_name"] for row in vertices} == {row["route_name"] for row in routes if row["route_size"] >= 2}
     assert all(row["route_size"] / 2 <= row["n_recordings"] <= row["route_size"] for row in vertices)
