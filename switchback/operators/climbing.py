@@ -36,19 +36,27 @@ def detect_climbs(
     settings: Enrichment = DEFAULT_ENRICHMENT,
 ) -> DataFrame:
     """The runs of points along which the smoothed altitude never falls, if they are high and long enough."""
+    return climbs_of(number_ascents(points, settings), min_gain_m, min_length_m)
+
+
+def number_ascents(points: DataFrame, settings: Enrichment = DEFAULT_ENRICHMENT) -> DataFrame:
+    """The measured points with `point_idx`, `progress_cm` and an `ascent_no` that changes where the altitude falls."""
     steps = index_points(with_progress(measure_steps(points, settings)))
-    ascents = (
-        steps.accumulate(ascent_no=Running("sum", "INT((altitude_change_m >= 0) IS NOT TRUE)"))
-        .to_frame()
-        .groupBy("file_name", "ascent_no")
-        .agg(
-            *named(
-                start_idx="min(point_idx)",
-                end_idx="max(point_idx)",
-                length_m="(max(progress_cm) - min(progress_cm)) / 100",
-                gain_m="max(altitude_smooth_m) - min(altitude_smooth_m)",
-                elapsed_s=seconds_between("min_by(time, point_idx)", "max_by(time, point_idx)"),
-            )
+    return steps.accumulate(ascent_no=Running("sum", "INT((altitude_change_m >= 0) IS NOT TRUE)")).to_frame()
+
+
+def climbs_of(
+    numbered: DataFrame, min_gain_m: float = MIN_CLIMB_GAIN_M, min_length_m: float = MIN_CLIMB_LENGTH_M, **further: str
+) -> DataFrame:
+    """`detect_climbs` for the points of `number_ascents`, with `further` aggregates of each climb's points."""
+    ascents = numbered.groupBy("file_name", "ascent_no").agg(
+        *named(
+            start_idx="min(point_idx)",
+            end_idx="max(point_idx)",
+            length_m="(max(progress_cm) - min(progress_cm)) / 100",
+            gain_m="max(altitude_smooth_m) - min(altitude_smooth_m)",
+            elapsed_s=seconds_between("min_by(time, point_idx)", "max_by(time, point_idx)"),
+            **further,
         )
     )
     climbs = ascents.where(

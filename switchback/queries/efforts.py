@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from switchback.operators import climbing, pacing
-from switchback.queries.enrichment import ENRICH_POINTS_SQL
-from switchback.queries.fragments import seconds
-from switchback.sources.tables import read_table
+from switchback.operators import climbing, leaderboards, pacing
+from switchback.queries.enrichment import ACTIVITY_SUMMARY_SQL, ENRICH_POINTS_SQL
+from switchback.queries.fragments import CELL, OWNERS, USABLE, haversine, seconds
+from switchback.sources.tables import read_table, read_tables
 
 _STEPS = f"""
 SELECT *, round(coalesce(distance_step_m, 0) * 100)::BIGINT AS step_cm,
@@ -93,6 +93,33 @@ SELECT file_name, min(point_idx) AS start_idx, max(point_idx) AS end_idx,
 FROM runs GROUP BY file_name, run HAVING round(gain_m, 3) >= 20 AND length_m >= 300"""
 
 
+def climb_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every climb that anyone recorded and every activity type, the athletes ranked by their best time on it."""
+    return leaderboards.climb_leaderboards(*read_tables(spark, data_dir, "track_points", "activity_uploads"))
+
+
+CLIMB_LEADERBOARDS_SQL = f"""
+WITH placed AS MATERIALIZED (
+    SELECT file_name, point_idx, lat, lon, time, progress, {CELL} FROM ({_STEPS}) WHERE {USABLE}),
+climbs AS MATERIALIZED (
+    SELECT c.file_name AS climb_file, start_idx AS climb_idx, top.progress - foot.progress AS cm,
+        foot.lat AS foot_lat, foot.lon AS foot_lon, top.lat AS top_lat, top.lon AS top_lon
+    FROM ({DETECT_CLIMBS_SQL}) c
+    JOIN placed foot ON foot.file_name = c.file_name AND foot.point_idx = start_idx
+    JOIN placed top ON top.file_name = c.file_name AND top.point_idx = end_idx
+    QUALIFY row_number() OVER (
+        PARTITION BY foot.cell_lat, foot.cell_lon, top.cell_lat, top.cell_lon ORDER BY climb_file, climb_idx) = 1),
+starts AS MATERIALIZED (SELECT * FROM climbs, placed WHERE {haversine("lat", "lon", "foot_lat", "foot_lon")} <= 100),
+finishes AS MATERIALIZED (SELECT * FROM climbs, placed WHERE {haversine("lat", "lon", "top_lat", "top_lon")} <= 100)
+SELECT climb_file, climb_idx, activity_type, athlete_id, count(DISTINCT file_name) AS n_activities,
+    min({seconds("a.time", "b.time")}) AS best_s,
+    (rank() OVER (PARTITION BY climb_file, climb_idx, activity_type ORDER BY best_s))::INT AS rank_no
+FROM starts a JOIN finishes b USING (climb_file, climb_idx, file_name)
+JOIN ({OWNERS}) USING (file_name) JOIN ({ACTIVITY_SUMMARY_SQL}) USING (file_name)
+WHERE b.time > a.time AND 100 * (b.progress - a.progress) BETWEEN 80 * a.cm AND 120 * a.cm
+GROUP BY climb_file, climb_idx, activity_type, athlete_id"""
+
+
 def elevation_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smoothed altitude of every activity at every 250 metres."""
     return climbing.elevation_profiles(read_table(spark, data_dir, "track_points"))
