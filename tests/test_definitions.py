@@ -1,9 +1,10 @@
-"""Every query that has a definition in SQL returns what that definition does."""
+"""Every query returns its published columns and types and, if it has a definition in SQL, what that one does."""
 
 from __future__ import annotations
 
 import inspect
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -18,24 +19,28 @@ DEFINITIONS = {
     for name, query in QUERIES.items()
     if (definition := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 }
+COLUMNS = dict(line.split(": ") for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines())
 # On the odd tables, the groups are also split.
 BLOCK_ROWS = {"sample_dir": DEFAULT_BLOCK_ROWS, "odd_dir": SMALL_BLOCK_ROWS}
 
 
 @pytest.fixture(scope="module")
 def results(spark, request):
-    """The future rows of each selected case. Planning takes most of their time, so several run at once."""
+    """The future columns and rows of each selected case. Planning takes most of the time, so several run at once."""
 
-    def run(name: str, data_dir: str, block_rows: int) -> list[dict]:
+    def run(name: str, data_dir: str, block_rows: int) -> tuple[str, list[dict]]:
         session = spark.newSession()
         session.conf.set(BLOCK_ROWS_SETTING, block_rows)
-        return rows_of(QUERIES[name](session, data_dir))
+        result = QUERIES[name](session, data_dir)
+        return ", ".join(map(" ".join, result.dtypes)), rows_of(result)
 
     # Streams take turns, because PySpark's set-up for the first `foreachBatch` is not thread-safe.
     batches, streams = ThreadPoolExecutor(4), ThreadPoolExecutor(1)
     futures = {}
     for case in (item.callspec.params for item in request.session.items if item.module is request.module):
-        name, tables = case["name"], case["tables"]
+        name, tables = case["name"], case.get("tables", "sample_dir")
+        if (name, tables) in futures:
+            continue
         pool = streams if name.startswith("stream_") else batches
         futures[name, tables] = pool.submit(run, name, request.getfixturevalue(tables), BLOCK_ROWS[tables])
     yield futures
@@ -48,4 +53,9 @@ def results(spark, request):
 def test_query_matches_its_definition(request, results, name, tables):
     expected = sql_rows(DEFINITIONS[name], request.getfixturevalue(tables))
     assert expected
-    assert_same_rows(results[name, tables].result(), expected)
+    assert_same_rows(results[name, tables].result()[1], expected)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_has_its_columns_and_types(results, name):
+    assert results[name, "sample_dir"].result()[0] == COLUMNS[name]
