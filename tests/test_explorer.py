@@ -6,12 +6,14 @@ import pytest
 
 from switchback.operators import charts, routes
 from switchback.operators.selection import Selection, filter_activities, has_matches
+from switchback.operators.summary import summarise_points
 from switchback.plans.publishing import publish_report
 from switchback.queries import explorer
 from switchback.queries.enrichment import ACTIVITY_SUMMARY_SQL
 from switchback.schemas import SUMMARY
+from switchback.sources.tables import read_table
 from tests.building import frame, points
-from tests.comparing import rows_of, sql_rows, values
+from tests.comparing import assert_same_rows, rows_of, sql_rows, values
 
 
 def summary(spark, *rows: dict):
@@ -95,6 +97,18 @@ def test_the_report_lists_the_tables_of_the_default_selection(spark, sample_dir)
     assert set(values(listing, "n_selected")) == {len(sql_rows(everything, sample_dir))}
 
 
+def test_the_published_tables_hold_what_their_definitions_give(spark, sample_dir, tmp_path):
+    track = read_table(spark, sample_dir, "track_points")
+    selection = Selection(types=["Road", "Run", "Trail"], distance_km=(1, None))
+    chosen = f"""SELECT * FROM ({ACTIVITY_SUMMARY_SQL}) WHERE activity_type IN ('Road', 'Run', 'Trail')
+        AND total_distance_km >= 1 AND total_dplus_m + duration_h IS NOT NULL"""
+    listing = publish_report(summarise_points(track, track_ids=True), track, str(tmp_path), selection).table
+    for name, n_rows in view_sizes(listing).items():
+        definition = getattr(explorer, f"{name.upper()}_SQL").replace(explorer.FILTER_ACTIVITIES_SQL, chosen)
+        assert n_rows > 0
+        assert_same_rows(spark.read.parquet(str(tmp_path / name)), sql_rows(definition, sample_dir))
+
+
 def test_an_empty_selection_replaces_the_report_with_empty_tables(spark, tmp_path):
     activities, track = summary(spark, {}), points(spark, [{"file_name": "0.gpx"}])
     sizes = view_sizes(publish_report(activities, track, str(tmp_path)).table)
