@@ -1,6 +1,6 @@
 """Finding and removing benchmark passages in training documents.
 
-The normalised n-grams of the benchmark travel to every task as a hash set. Tasks hash every window of every
+The normalised n-grams of the benchmark are broadcast as a hash set. Tasks hash every window of every
 document, and compare the words of each hit with those of the benchmark, so no hash collision marks a document.
 """
 
@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -101,7 +102,9 @@ def _scan(
     def hits_of(part: int) -> Column:
         share = windows.where(f"pmod(xxhash64(phrase, item_id), {n_parts}) = {part}")
         entries = share.groupBy("phrase", "n").agg(F.collect_set("item_id").alias("items"))
-        return per_text(_WindowSet(entries.toArrow()).scan, schema, text)
+        # As a plain tuple, which executors can load without having this package.
+        shared = docs.sparkSession.sparkContext.broadcast(tuple(_WindowSet.of(entries.toArrow())))
+        return per_text(lambda texts: _WindowSet(*shared.value).scan(texts), schema, text)
 
     hits = unused_name(docs, "_hits")
     if n_parts == 1:
@@ -120,9 +123,10 @@ def _scan(
 
 def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """`item_id`, the number of words `n`, and those words as one `phrase`."""
-    items = benchmark.select("item_id", F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(_WORD), 0).alias("words"))
+    words = F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(_WORD), 0)
     return (
-        items.where("size(words) > 0")
+        benchmark.select("item_id", words.alias("words"))
+        .where("size(words) > 0")
         .selectExpr("*", f"least(size(words), {window}) AS n")
         .selectExpr(
             "item_id",
@@ -133,26 +137,29 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
     )
 
 
-class _WindowSet:
-    """Benchmark windows in the order of their hashes, behind a table of the leading bits that occur."""
+class _WindowSet(NamedTuple):
+    """Benchmark windows in the order of their hashes, behind a table of the last bits that occur among those."""
 
-    def __init__(self, entries: pa.Table):
-        phrases, lengths = entries["phrase"].combine_chunks(), entries["n"].to_numpy()
-        self.lengths = np.unique(lengths).tolist()
-        hashes = np.zeros(len(phrases), np.uint64)
+    lengths: list[int]
+    hashes: np.ndarray
+    phrases: pa.Array
+    items: pa.Array
+    occupied: np.ndarray
+
+    @classmethod
+    def of(cls, entries: pa.Table) -> _WindowSet:
+        phrases, n_words = entries["phrase"].combine_chunks(), entries["n"].to_numpy()
+        lengths, hashes = np.unique(n_words).tolist(), np.zeros(len(phrases), np.uint64)
         for part in chunks(phrases):
             words = Words(phrases[part], ALPHANUMERIC)
             word_hashes = words.hashes()
-            for n in self.lengths:
-                rows = np.flatnonzero(lengths[part] == n)
+            for n in lengths:
+                rows = np.flatnonzero(n_words[part] == n)
                 hashes[part][rows] = arrays.ngram_hashes(word_hashes, n)[words.bounds[rows]]
+        occupied = np.zeros(1 << max(len(hashes).bit_length() + 3, 18), bool)
+        occupied[hashes.view(np.int64) & len(occupied) - 1] = True
         order = np.argsort(hashes)
-        self.hashes, self.phrases = hashes[order], phrases.take(order)
-        self.items = entries["items"].combine_chunks().take(order)
-        n_bits = max(len(hashes).bit_length() + 3, 18)
-        self.shift = np.uint64(64 - n_bits)
-        self.occupied = np.zeros(1 << n_bits, bool)
-        self.occupied[hashes >> self.shift] = True
+        return cls(lengths, hashes[order], phrases.take(order), entries["items"].combine_chunks().take(order), occupied)
 
     def scan(self, texts: pa.Array) -> tuple:
         words = Words(texts, ALPHANUMERIC)
@@ -171,7 +178,7 @@ class _WindowSet:
         word_hashes = words.hashes()
         for n in self.lengths:
             hashes = arrays.ngram_hashes(word_hashes, n)
-            starts = np.flatnonzero(self.occupied[(hashes >> self.shift).view(np.int64)])
+            starts = np.flatnonzero(self.occupied[hashes.view(np.int64) & len(self.occupied) - 1])
             low, high = (np.searchsorted(self.hashes, hashes[starts], side) for side in ("left", "right"))
             which, entry = arrays.expand(low, high - low)
             starts = starts[which]

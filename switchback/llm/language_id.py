@@ -22,6 +22,7 @@ from switchback.scratch import materialize
 UNDETERMINED = "und"
 TEXTS_PER_LANGUAGE = 3000
 NGRAMS_PER_LANGUAGE = 100_000
+MAX_LANGUAGES = 256
 MIN_SCORE = 0.3
 
 _ORDERS = (2, 4)
@@ -48,17 +49,16 @@ class LanguageFilters:
 
     def shares(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The estimated share of each text's n-grams that each language truly contains, and their number."""
-        masks = np.zeros((len(self.planes), len(texts) * 256), np.int64)
-        n_ngrams = np.zeros(len(texts), np.int64)
+        popcounts, n_ngrams = np.zeros((len(texts), len(self.planes), 8)), np.zeros(len(texts), np.int64)
+        bits = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
         for text, hashes in _ngrams(texts):
             slots = self._slots(hashes)
             n_ngrams += np.diff(arrays.group_bounds(text, len(texts)))
-            for plane, seen in zip(self.planes, masks):
-                mask = np.bitwise_and.reduce([plane.take(slot) for slot in slots])
-                seen += np.bincount(text << 8 | mask, minlength=len(seen))
-        bits = np.arange(256)[:, None] >> np.arange(8) & 1
-        popcounts = masks.reshape(len(self.planes), len(texts), 256) @ bits
-        popcounts = popcounts.transpose(1, 0, 2).reshape(len(texts), -1)[:, : len(self.languages)]
+            for number, plane in enumerate(self.planes):
+                masks = np.bitwise_and.reduce([plane.take(slot) for slot in slots])
+                times_seen = np.bincount(text << 8 | masks, minlength=256 * len(texts)).reshape(-1, 256)
+                popcounts[:, number] += times_seen @ bits
+        popcounts = popcounts.reshape(len(texts), -1)[:, : len(self.languages)]
         rates = self.false_positive_rates
         return (popcounts / np.maximum(n_ngrams, 1)[:, None] - rates) / (1 - rates), n_ngrams
 
@@ -87,12 +87,15 @@ def fit_language_filters(
     """Learn from the rows whose `lang` is not null. Copies of a text count once.
 
     About `texts_per_language` whole texts of each language are drawn by hash. Spark counts their n-grams, and
-    each filter takes the `ngrams_per_language` most common of those that are typical of its language.
+    each filter takes the `ngrams_per_language` most common of those that are typical of its language. With
+    `MAX_LANGUAGES`, beyond which learning fails, that bounds the filters: by default to 32 MB.
     """
     labelled = docs.select(*named(lang=F.col(lang).cast("string"), text=F.col(text))).dropna()
-    n_texts = labelled.groupBy("lang").agg(*named(n_texts="approx_count_distinct(text)"))
+    n_texts = materialize(labelled.groupBy("lang").agg(*named(n_texts="approx_count_distinct(text)")), "languages")
+    if n_texts.count() > MAX_LANGUAGES:
+        raise ValueError(f"The column {lang} names more than {MAX_LANGUAGES} languages")
     drawn = f"pmod(xxhash64(text), greatest(n_texts, 1)) < {texts_per_language}"
-    sample = labelled.join(materialize(n_texts, "languages"), "lang").where(drawn).select("lang", "text").distinct()
+    sample = labelled.join(n_texts, "lang").where(drawn).select("lang", "text").distinct()
     counts = flat_map_texts(sample, _count_ngrams, "lang STRING, ngram BIGINT, n BIGINT", "text", F.col("lang"))
     counts = materialize(counts.groupBy("lang", "ngram").agg(*named(n="sum(n)")), "language-ngrams")
     typical = (

@@ -104,7 +104,8 @@ WITH texts AS (
     SELECT row_number() OVER () AS row_no, id, is_item, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT doc_id AS id, false AS is_item, text FROM documents UNION ALL SELECT item_id, true, text FROM benchmark)
+    FROM (SELECT doc_id AS id, false AS is_item, text FROM documents
+          UNION ALL SELECT item_id, true, text FROM benchmark)
 ), lengths AS (
     SELECT DISTINCT least(len(words), 10) AS n FROM texts WHERE is_item AND len(words) > 0
 ), windows AS (
@@ -138,7 +139,8 @@ WITH vectors AS (
     SELECT query.vec_id AS query_id, other.vec_id, CAST(list_dot_product(query.steps, other.steps) AS BIGINT) AS score
     FROM vectors query, vectors other WHERE query.vec_id % 50 = 0 AND other.vec_id <> query.vec_id
 )
-SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS INT) AS rank, vec_id, score
+SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS INT) AS rank,
+       vec_id, score
 FROM scores QUALIFY rank <= 5
 """
 

@@ -20,6 +20,7 @@ from switchback.llm import arrays
 # Naming runs widens every context by both neighbours, so pairs get several steps for each step of runs.
 _PAIR_STEPS = 3
 _FAR = 1 << 30
+_SEGMENT_WORDS = 100_000
 
 
 class Symbols(NamedTuple):
@@ -41,8 +42,18 @@ def window_anchors(word_names: np.ndarray, window: int) -> tuple[np.ndarray, np.
     """The anchor, or longest interior symbol, of the window that starts at each word.
 
     Returns each window's anchor as the number of an occurrence, and the names of the occurrences. Every window
-    has an anchor, since its own words are interior to it.
+    has an anchor, since its own words are interior to it. Nothing outside a window matters to it, so a very long
+    text is taken in overlapping segments; an occurrence in an overlap then has two numbers.
     """
+    anchors, names = [], []
+    for start in range(0, max(len(word_names), 1), _SEGMENT_WORDS):
+        found, of_segment = _segment_anchors(word_names[start : start + _SEGMENT_WORDS + window - 1], window)
+        anchors.append(sum(map(len, names)) + found[:_SEGMENT_WORDS])
+        names.append(of_segment)
+    return np.concatenate(anchors), np.concatenate(names)
+
+
+def _segment_anchors(word_names: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     symbols = Symbols(*map(np.concatenate, zip(*_interior_symbols(word_names, window))))
     # Ties go by name, then by step and place. None of these depends on anything outside the window.
     merit = np.minimum(symbols.n_words, 2047).astype(np.int64) << 52

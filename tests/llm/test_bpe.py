@@ -86,13 +86,14 @@ def test_odd_rows_survive_encoding_and_decoding(spark, vocabulary, expected_ids)
         found = rows_of(result)
         assert len(found) == len(texts)
         assert all(row["token_ids"] == expected_ids(row["text"] or "") for row in found)
-        assert all((row["n_tokens"], row["decoded"].decode()) == (len(row["token_ids"]), row["text"] or "") for row in found)
+        assert all(row["n_tokens"] == len(row["token_ids"]) for row in found)
+        assert all(row["decoded"].decode() == (row["text"] or "") for row in found)
         assert_clashing_kept(found)
     assert bpe.round_trip(documents(spark, []), vocabulary).isEmpty()
 
 
 def test_unknown_ids_decode_to_null_and_a_vocabulary_needs_every_byte(spark, vocabulary):
-    lists = pa.table({"n": range(5), "token_ids": pa.array([[64], None, [64, -1], [None], [10**6]], pa.list_(pa.int32()))})
+    lists = pa.table({"n": range(5), "token_ids": [[64], None, [64, -1], [None], [10**6]]})
     assert values(bpe.decode(spark.createDataFrame(lists), vocabulary), "decoded", "n") == [b"a", b"", None, None, None]
     with pytest.raises(ValueError, match="256 bytes"):
         bpe.Vocabulary({b"a": 0})

@@ -76,7 +76,8 @@ def test_quality_holds_on_new_texts_and_follows_the_bulk_of_a_long_one(spark, qu
 
 def test_quality_is_the_softmax_of_the_mean_vector(quality_model):
     texts = as_bytes(["kalo | mi", "su su su é", "x"])
-    logits = np.array([shares @ quality_model.vectors[rows] @ quality_model.output for rows, shares in quality._bags(texts)])
+    means = np.array([shares @ quality_model.vectors[rows] for rows, shares in quality._bags(texts)])
+    logits = means @ quality_model.output
     expected = 1 / (1 + np.exp(logits[:, 0].astype(float) - logits[:, 1]))
     assert quality_model.scores(texts) == pytest.approx(expected, abs=1e-4)
     assert [quality_model.scores(texts[n : n + 1])[0] for n in range(3)] == quality_model.scores(texts).tolist()

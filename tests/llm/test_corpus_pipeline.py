@@ -28,7 +28,8 @@ def test_each_stage_removes_its_own_kind_and_clean_documents_come_through(spark,
     passage, item, first, second = (prose(rng, n) for n in (60, 12, 80, 80))
     planted = {20: None, 21: "", 22: "12345 !!!", 23: "ξένη γλώσσα", 24: clean[0], 25: f"{clean[1]} kalo"}
     planted |= {26: f"{first}\n{passage}", 27: f"{passage} {second}", 28: passage, 29: f"{prose(rng, 50)} {item}"}
-    rows = [{"doc_id": n, "text": text, "lang": None if n in (3, 23) else "xx"} for n, text in (clean | planted).items()]
+    texts = clean | planted
+    rows = [{"doc_id": n, "text": text, "lang": None if n in (3, 23) else "xx"} for n, text in texts.items()]
 
     found = rows_of(run_on(spark, tmp_path, rows + rows[:3], [item, None]))
     decoded = read_vocabulary().decode(pa.array([row["token_ids"] for row in found])).cast(pa.string()).to_pylist()

@@ -62,6 +62,6 @@ def test_colliding_hashes_mark_nothing_wrongly(monkeypatch):
     exact = arrays.ngram_hashes
     monkeypatch.setattr(arrays, "ngram_hashes", lambda hashes, n: exact(hashes, n) & np.uint64(0))
     entries = pa.table({"phrase": as_bytes(["a b", "c d"]), "n": [2, 2], "items": [[1], [2]]})
-    _, spans, items = decontamination._WindowSet(entries).scan(as_bytes(["a c d", "b a", "b"]))
+    _, spans, items = decontamination._WindowSet.of(entries).scan(as_bytes(["a c d", "b a", "b"]))
     assert spans.to_pylist() == [[{"start": 1, "stop": 3}], [], []]
     assert items.to_pylist() == [[2], [], []]

@@ -30,7 +30,8 @@ def filters(spark) -> LanguageFilters:
         for lang, own in SYLLABLES.items()
         for _ in range(30)
     ]
-    rows += [{"lang": None, "text": "qqq"}, {"lang": "none", "text": None}, {"lang": "none", "text": "1"}] + rows[:1] * 99
+    rows += [{"lang": None, "text": "qqq"}, {"lang": "none", "text": None}, {"lang": "none", "text": "1"}]
+    rows += rows[:1] * 99
     return fit_language_filters(with_clashing(frame(spark, LABELLED, rows), "n"), texts_per_language=20)
 
 

@@ -63,7 +63,8 @@ def test_languages_of_held_out_documents(spark, sample_dir):
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "fold", "n_folds"), [(queries.toxicity, "toxic", 1, 3), (queries.quality_classifier, "quality", 2, 4)]
+    ("query", "label", "fold", "n_folds"),
+    [(queries.toxicity, "toxic", 1, 3), (queries.quality_classifier, "quality", 2, 4)],
 )
 def test_labels_of_held_out_documents(spark, sample_dir, query, label, fold, n_folds):
     truth, rows = by_id(sample_dir, "labels", label), typed_rows(query(spark, sample_dir), CLASSIFIED)

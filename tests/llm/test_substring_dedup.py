@@ -30,9 +30,11 @@ def by_counting(ids: list, texts: list, window: int) -> list[dict]:
     counts = Counter(passage for of_row in windows for passage in of_row)
     results = []
     for doc_id, row, of_row in zip(ids, rows, windows):
-        gone = {at for start, passage in enumerate(of_row) if counts[passage] > 1 for at in range(start, start + window)}
+        repeated = (start for start, passage in enumerate(of_row) if counts[passage] > 1)
+        gone = {at for start in repeated for at in range(start, start + window)}
         kept = " ".join(word for at, word in enumerate(row) if at not in gone)
-        results.append({"doc_id": doc_id, "n_words": len(row), "n_removed": len(gone), "kept": kept, "at": sorted(gone)})
+        figures = {"doc_id": doc_id, "n_words": len(row), "n_removed": len(gone)}
+        results.append(figures | {"kept": kept, "at": sorted(gone)})
     return results
 
 
@@ -69,7 +71,8 @@ def test_passages_at_the_limit_in_runs_and_in_odd_rows(spark):
     rows = [words(rng, rng.randrange(30)) + passage[rng.randrange(60) : rng.randrange(60, 121)] for _ in range(40)]
     rows += [words(rng, 9) + shared + words(rng, 9) for shared in (exact, exact, short, short)]
     rows += [own + words(rng, 20) + own, ["x"] * 35, ["y"] * 36, ["p", "q"] * 18, ["r", "s"] * 19]
-    rows += [long, long[90_000:90_040], [word.upper() for word in passage], passage[:20], passage[20:40]]
+    rows += [long, long[90_000:90_040], long[99_970:100_050]]
+    rows += [[word.upper() for word in passage], passage[:20], passage[20:40]]
     texts = [rng.choice([" ", "\n", " \t "]).join(row) for row in rows] + ODD_TEXTS
     repeated, ids = " ".join(words(rng, 40)), list(range(len(texts)))
     texts += [repeated, repeated, " ".join(words(rng, 40)), " ".join(passage[50:]), " ".join(words(rng, 50))]
