@@ -6,6 +6,8 @@ but the last return the columns of `documents`.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from switchback.llm.language_id import fit_language_filters, keep_known_language
 from switchback.llm.queries import read_corpus_table, read_vocabulary
 from switchback.llm.substring_dedup import remove_repeats
 from switchback.scratch import scratch_path, temporary_tables
+from switchback.session import build_session
 from switchback.sources.tables import use_all_cores
 
 
@@ -63,3 +66,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             stage(spark, use_all_cores(docs), sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("input", help="folder with the tables documents and benchmark")
+    parser.add_argument("output", help="new folder for the table of token ids")
+    args, spark = parser.parse_args(), SparkSession.getActiveSession() or build_session()
+    with temporary_tables(spark):
+        run(spark, args.input).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
