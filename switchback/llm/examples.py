@@ -41,16 +41,19 @@ def draw_examples(
     marks = materialize(marks.selectExpr("*", "xxhash64(id) AS lot"), "labels")
     negative, positive = (marks.where(f"label = {value}").orderBy("lot").limit(max_rows // 2) for value in (0, 1))
 
-    # Both broadcasts, and the window, hold at most `max_rows` rows.
+    # What is broadcast and fetched from here on has at most `max_rows` rows.
     sized = (
         texts.join(F.broadcast(negative.union(positive)), "id")
         .groupBy("id", "label", "lot")
         .agg(*named(size=f"sum(octet_length(text) + {_ROW_OVERHEAD_BYTES})"))
         .where(f"size <= {max_bytes // 2}")
-        .selectExpr("id", "label", "sum(size) OVER (PARTITION BY label ORDER BY lot) AS size_so_far")
+        .toArrow()
+        .sort_by("lot")
     )
-    chosen = F.broadcast(sized.where(f"size_so_far <= {max_bytes // 2}").select("id", "label"))
-    sample = texts.join(chosen, "id").selectExpr("text", "label", "xxhash64(text, label) AS lot").toArrow()
+    sizes, is_positive = sized["size"].to_numpy(), sized["label"].to_numpy() == 1
+    bytes_so_far = np.where(is_positive, np.cumsum(sizes * is_positive), np.cumsum(sizes * ~is_positive))
+    chosen = docs.sparkSession.createDataFrame(sized.select(["id", "label"]).filter(bytes_so_far <= max_bytes // 2))
+    sample = texts.join(F.broadcast(chosen), "id").selectExpr("text", "label", "xxhash64(text, label) AS lot").toArrow()
     sample = sample.sort_by("lot")
     return without_near_copies(Examples(sample["text"].combine_chunks(), sample["label"].to_numpy()))
 
