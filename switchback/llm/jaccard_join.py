@@ -3,17 +3,21 @@
 1. Documents with the same set of n-grams take part as one.
 2. Sets meet in buckets by band hash. Buckets with the same least member form one neighbourhood, so a set travels
    to a few neighbourhoods and not to a bucket for each band.
-3. A neighbourhood is cut into blocks of bounded size. A task takes two blocks and verifies their candidate pairs
+3. In a crowded neighbourhood, every set is first held against a central one. Jaccard distance obeys the triangle
+   inequality, so those within half the allowed distance of it are all linked. They form a core, whose pairs are
+   counted without being looked at.
+4. A neighbourhood is cut into blocks of bounded size. A task takes two blocks and verifies their candidate pairs
    on the full n-gram sets. A pair belongs to the first band in which it agrees, so it is counted exactly once.
-4. Tasks return a count of links for each set and just enough edges to connect what is linked; pairs are never
+5. Tasks return a count of links for each set and just enough edges to connect what is linked; pairs are never
    written out. The connected components are the classes.
 
-Counting links exactly takes work that is quadratic in the distinct sets of one neighbourhood. It is done by
-matrix products and spread over as many tasks as it needs.
+A crowd of copies or of close variants thus costs linear work. Each set of a crowd that is outside its core still
+has to meet all the others, in matrix products that are spread over as many tasks as they need.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -22,63 +26,63 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from switchback.functions.sql import named
-from switchback.llm import arrays
+from switchback.llm import arrays, jaccard_tiles
 from switchback.llm.columns import ROW_KEY, flat_map_texts, row_key, unused_name
 from switchback.llm.minhash import Banding, ShingleSets
 from switchback.operators.components import connected_components, with_component
 from switchback.scratch import materialize
 
-SHINGLE_WORDS = 5
-THRESHOLD = 0.8
-RECALL = 0.9999
-MAX_HASHES = 128
-BLOCK_SETS = 512
-
 # A set of more shingles counts as several when a neighbourhood is cut into blocks.
 _SHINGLES_PER_SET = 1024
+_ROUNDING = 1e-12
 _SKETCH = "doc_id BIGINT, key_a BIGINT, key_b BIGINT, digest BINARY, n_shingles BIGINT, bands ARRAY<BIGINT>"
 
 
+@dataclass(frozen=True)
+class JoinSettings:
+    """What counts as a link, and how hard it is looked for.
+
+    Attributes:
+        n: Words in an n-gram. Words are split at ASCII white space, with A-Z lowered.
+        threshold: The least Jaccard similarity of two linked sets of n-grams.
+        recall: The chance of finding a link that is right at the threshold. A stronger one is found more surely.
+        max_hashes: The MinHash values that the bands may use in all.
+        block_sets: The sets in one block, of which a task holds two.
+    """
+
+    n: int = 5
+    threshold: float = 0.8
+    recall: float = 0.9999
+    max_hashes: int = 128
+    block_sets: int = 512
+
+
+DEFAULT_SETTINGS = JoinSettings()
+
+
 def jaccard_join(
-    docs: DataFrame,
-    *,
-    n: int = SHINGLE_WORDS,
-    threshold: float = THRESHOLD,
-    recall: float = RECALL,
-    max_hashes: int = MAX_HASHES,
-    block_sets: int = BLOCK_SETS,
-    doc_id: str = "doc_id",
-    text: str = "text",
+    docs: DataFrame, settings: JoinSettings = DEFAULT_SETTINGS, *, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """`doc_id`, `class_id`, `class_size` and `n_links` for each row of `docs`, whose ids are integers.
 
-    Two rows are linked if their sets of n-grams have a similarity of `threshold` or more. Words are split at
-    ASCII white space, with A-Z lowered. No link is false; one right at the threshold is found with chance
-    `recall`, and a stronger one more surely. A class is a connected group, named by its least id.
+    No link is false. A class is a group of rows that links connect, named by its least id.
 
     A text of fewer than n words is one n-gram. A null or blank text has no links and is a class of its own. A
     repeated row is linked to its repeats. Null ids are passed on, and name a class only if it has no other.
     """
-    classes = _classes(docs, n, threshold, Banding.for_recall(threshold, recall, max_hashes), block_sets, doc_id, text)
+    classes = _classes(docs, settings, (1 + settings.threshold) / 2 + _ROUNDING, doc_id, text)
     return classes.selectExpr("doc_id", "keeper.doc_id AS class_id", "class_size", "n_links")
 
 
 def drop_near_duplicates(
-    docs: DataFrame,
-    *,
-    n: int = SHINGLE_WORDS,
-    threshold: float = THRESHOLD,
-    recall: float = RECALL,
-    max_hashes: int = MAX_HASHES,
-    block_sets: int = BLOCK_SETS,
-    doc_id: str = "doc_id",
-    text: str = "text",
+    docs: DataFrame, settings: JoinSettings = DEFAULT_SETTINGS, *, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """One row, that with the least id, of each class of `jaccard_join`.
 
     Of rows that are equal in both id and text, any one stays.
     """
-    classes = _classes(docs, n, threshold, Banding.for_recall(threshold, recall, max_hashes), block_sets, doc_id, text)
+    # No link has to be counted, so a core may take in all that is linked to its centre.
+    classes = _classes(docs, settings, settings.threshold, doc_id, text)
     losers = classes.where("key_a <> keeper.key_a OR key_b <> keeper.key_b").select(*ROW_KEY).distinct()
     key = {unused_name(docs, name): value for name, value in row_key(doc_id, text).items()}
     # Removing repeated rows and joining share one shuffle, and tasks drop their own repeats before it.
@@ -86,31 +90,21 @@ def drop_near_duplicates(
     return once.join(materialize(losers, "near-duplicates").toDF(*key), list(key), "left_anti").drop(*key)
 
 
-def _classes(
-    docs: DataFrame, n: int, threshold: float, banding: Banding, block_sets: int, doc_id: str, text: str
-) -> DataFrame:
+def _classes(docs: DataFrame, settings: JoinSettings, core_similarity: float, doc_id: str, text: str) -> DataFrame:
     """For each row: its id and key, `n_links`, `class_size`, and the id and key of its class's `keeper`."""
     texts = docs.select(*named(doc_id=F.col(doc_id).cast("long"), **row_key(doc_id, text), text=F.col(text)))
-    sketch = partial(_sketch, n=n, banding=banding)
+    banding = Banding.for_recall(settings.threshold, settings.recall, settings.max_hashes)
+    sketch = partial(_sketch, n=settings.n, banding=banding)
     rows = materialize(flat_map_texts(texts, sketch, _SKETCH, "text", *map(F.col, ["doc_id", *ROW_KEY])), "sketches")
     rows = rows.selectExpr("*", "struct(doc_id IS NULL AS unnamed, doc_id, key_a, key_b) AS own")
-    sets = (
-        rows.where("n_shingles > 0")
-        .groupBy("digest")
-        .agg(*named(copies="count(*)", least="min(own)", n_shingles="first(n_shingles)", bands="first(bands)"))
-    )
-    sets = materialize(sets, "shingle-sets")
-
-    def verify(tile: pa.Table) -> pa.Table:
-        return _verify(tile, n, threshold)
+    weight = f"ceil(max(n_shingles) / {_SHINGLES_PER_SET})"
+    facts = named(copies="count(*)", least="min(own)", weight=weight, bands="first(bands)")
+    sets = materialize(rows.where("n_shingles > 0").groupBy("digest").agg(*facts), "sets")
 
-    tiles = _tiles(texts, sets, block_sets).groupBy("leader", "low_block", "high_block")
-    links = materialize(tiles.applyInArrow(verify, "digest BINARY, root BINARY, n_links BIGINT"), "links")
+    links = _links(texts, sets, settings, core_similarity)
     n_links = links.groupBy("digest").agg(*named(n_links="sum(n_links)"))
-    linked = sets.select("digest", "copies", "least").join(n_links, "digest", "left")
-    linked = linked.where("copies > 1 OR n_links > 0")
-    linked = with_component(linked, "digest", connected_components(links.select("digest", "root")))
-    linked = materialize(linked, "linked-sets")
+    linked = sets.select("digest", "copies", "least").join(n_links, "digest", "left").where("copies > 1 OR n_links > 0")
+    linked = materialize(with_component(linked, "digest", connected_components(links.drop("n_links"))), "linked-sets")
     classes = linked.groupBy("component").agg(*named(keeper="min(least)", class_size="sum(copies)"))
     by_set = materialize(linked.join(materialize(classes, "classes"), "component"), "classes-of-sets")
     return rows.join(by_set, "digest", "left").selectExpr(
@@ -122,72 +116,103 @@ def _classes(
     )
 
 
-def _tiles(texts: DataFrame, sets: DataFrame, block_sets: int) -> DataFrame:
-    """One text of each set that shares a bucket, once for every pair of blocks in which it has to be compared.
+def _links(texts: DataFrame, sets: DataFrame, settings: JoinSettings, core_similarity: float) -> DataFrame:
+    """Rows of `digest`, a `root` that it is connected to, and a share of its `n_links` to rows of other sets."""
 
-    `owned` lists the bands in which the set's bucket belongs to the neighbourhood of that `leader`.
-    """
-    entries = sets.selectExpr("digest", "posexplode(bands) AS (band, bucket)")
+    def verify(tile: pa.Table) -> pa.Table:
+        return jaccard_tiles.verify(tile, settings.n, settings.threshold)
+
+    memberships = _memberships(sets)
+    wanted = sets.join(memberships, "digest", "left_semi").select("digest", "copies", "bands", "least.*")
+    candidates = texts.select(*ROW_KEY, "text").dropDuplicates(ROW_KEY).join(wanted, ROW_KEY)
+    candidates = materialize(candidates.selectExpr("digest", "copies", "bands", "BINARY(text) AS text"), "candidates")
+    cores = _cores(candidates, memberships, settings, core_similarity)
+    tiles = _tiles(candidates, memberships, cores, settings.block_sets).groupBy("leader", "low_block", "high_block")
+    verified = tiles.applyInArrow(verify, "digest BINARY, root BINARY, n_links BIGINT")
+    return materialize(verified.union(cores), "links")
+
+
+def _memberships(sets: DataFrame) -> DataFrame:
+    """Each set in each neighbourhood, named by its `leader`, with the bands in which its bucket is `owned` by that."""
+    entries = sets.selectExpr("digest", "weight", "posexplode(bands) AS (band, bucket)")
     buckets = entries.groupBy("bucket").agg(*named(leader="min(xxhash64(digest))", size="count(*)"))
-    memberships = (
-        entries.join(materialize(buckets.where("size > 1").drop("size"), "shared-buckets"), "bucket")
-        .groupBy("digest", "leader")
-        .agg(*named(owned="collect_list(band)"))
-        .join(sets.select("digest", "n_shingles"), "digest")
+    shared = entries.join(materialize(buckets.where("size > 1").drop("size"), "shared-buckets"), "bucket")
+    return materialize(shared.groupBy("digest", "weight", "leader").agg(*named(owned="collect_list(band)")), "members")
+
+
+def _cores(candidates: DataFrame, memberships: DataFrame, settings: JoinSettings, min_similarity: float) -> DataFrame:
+    """`digest`, `core` and `n_links` within it. A set tries for the core of its most crowded neighbourhood only."""
+
+    def centre_of(block: pa.Table) -> pa.Table:
+        return jaccard_tiles.most_central(block, settings.n)
+
+    def gather(centre: pa.Table, block: pa.Table) -> pa.Table:
+        return jaccard_tiles.close_to(centre, block, settings.n, min_similarity)
+
+    n_blocks = _n_blocks("sum(weight)", "count(*)", settings.block_sets)
+    crowds = memberships.groupBy("leader").agg(*named(n="count(*)", n_blocks=n_blocks)).where("n_blocks > 1")
+    crowds = materialize(crowds, "crowds")
+    if crowds.isEmpty():
+        return candidates.limit(0).selectExpr("digest", "digest AS core", "0L AS n_links")
+    homes = memberships.join(crowds, "leader").groupBy("digest").agg(*named(home="max(struct(n, leader, n_blocks))"))
+    residents = candidates.join(materialize(homes, "homes"), "digest").selectExpr(
+        "digest", "text", "home.*", "pmod(xxhash64(digest), home.n_blocks) AS block"
     )
-    memberships = materialize(memberships, "memberships")
-    weight = f"ceil(n_shingles / {_SHINGLES_PER_SET})"
-    blocks = memberships.groupBy("leader").agg(*named(n_blocks=f"least(ceil(sum({weight}) / {block_sets}), count(*))"))
-    members = (
-        memberships.join(materialize(blocks, "neighbourhoods"), "leader")
-        .groupBy("digest")
-        .agg(*named(neighbourhoods="collect_list(struct(leader, owned, n_blocks))"))
-        .join(sets.select("digest", "copies", "bands", "least.key_a", "least.key_b"), "digest")
+    centres = residents.where("block = 0").groupBy("leader").applyInArrow(centre_of, residents.schema)
+    centres = centres.withColumn("block", F.expr("explode(sequence(0L, n_blocks - 1))"))
+    cores = centres.groupBy("leader", "block").cogroup(residents.groupBy("leader", "block"))
+    cores = cores.applyInArrow(gather, "digest BINARY, core BINARY")
+    cores = materialize(cores.join(candidates.select("digest", "copies"), "digest"), "cores")
+    sizes = materialize(cores.groupBy("core").agg(*named(n_rows="sum(copies)")), "core-sizes")
+    counted = cores.join(sizes, "core").selectExpr("digest", "core", "n_rows - copies AS n_links")
+    return materialize(counted, "core-links")
+
+
+def _tiles(candidates: DataFrame, memberships: DataFrame, cores: DataFrame, block_sets: int) -> DataFrame:
+    """Each candidate once for every pair of blocks in which it has to be compared.
+
+    A neighbourhood's largest core has blocks of its own. They come last, and meet only the outer blocks.
+    """
+    members = memberships.join(cores.select("digest", "core"), "digest", "left")
+    main = "max(IF(core IS NULL, NULL, struct(weight, n, core)))"
+    layouts = (
+        members.groupBy("leader", "core")
+        .agg(*named(weight="sum(weight)", n="count(*)"))
+        .groupBy("leader")
+        .agg(*named(weight="sum(weight)", n="sum(n)", main=main))
+        .selectExpr(
+            "leader",
+            "main.core AS inner_core",
+            f"{_n_blocks('nvl(main.weight, 0)', 'main.n', block_sets)} AS n_inner",
+            f"{_n_blocks('weight - nvl(main.weight, 0)', 'n - nvl(main.n, 0)', block_sets)} AS n_outer",
+        )
+    )
+    lot = "xxhash64(digest, leader)"
+    places = (
+        members.join(materialize(layouts, "neighbourhoods"), "leader")
+        .where("n_outer > 0")
+        .selectExpr(
+            "*",
+            f"IF(core = inner_core, n_outer + pmod({lot}, n_inner), pmod({lot}, n_outer)) AS block",
+            "IF(core = inner_core, n_outer, n_outer + n_inner) AS n_met",
+        )
+        .groupBy("digest", "core")
+        .agg(*named(places="collect_list(struct(leader, owned, block, n_met))"))
     )
-    with_texts = texts.select(*ROW_KEY, "text").dropDuplicates(ROW_KEY).join(materialize(members, "members"), ROW_KEY)
     return (
-        with_texts.selectExpr("digest", "copies", "bands", "BINARY(text) AS text", "inline(neighbourhoods)")
-        .selectExpr("*", "pmod(xxhash64(digest, leader), n_blocks) AS block")
-        .selectExpr("*", "explode(sequence(0, n_blocks - 1)) AS other_block")
+        candidates.join(places, "digest")
+        .selectExpr("* EXCEPT (places)", "inline(places)")
+        .selectExpr("*", "explode(sequence(0, n_met - 1)) AS other_block")
         .selectExpr("*", "least(block, other_block) AS low_block", "greatest(block, other_block) AS high_block")
-        .drop("n_blocks", "other_block")
+        .drop("n_met", "other_block")
     )
 
 
+def _n_blocks(weight: str, n_sets: str, block_sets: int) -> str:
+    return f"least(ceil(({weight}) / {block_sets}), {n_sets})"
+
+
 def _sketch(texts: pa.Array, *row: pa.Array, n: int, banding: Banding) -> tuple:
     sets = ShingleSets.of(texts, n)
     bands = arrays.to_lists(sets.bands(banding).view(np.int64).ravel(), banding.n_bands * np.arange(len(texts) + 1))
     return *row, sets.digests(), sets.sizes(), bands
-
-
-def _verify(tile: pa.Table, n: int, threshold: float) -> pa.Table:
-    """For each set with links in this tile: the rows it is linked to, and a set that stands for all it connects to."""
-    first, second = _candidates(tile)
-    if len(first):
-        sets = ShingleSets.of(tile["text"].combine_chunks(), n)
-        shared, sizes = sets.overlaps()[first, second], sets.sizes()
-        similar = shared / (sizes[first] + sizes[second] - shared) >= threshold
-        first, second = first[similar], second[similar]
-    ends, partners = np.concatenate([first, second]), np.concatenate([second, first])
-    n_links = np.zeros(tile.num_rows, np.int64)
-    np.add.at(n_links, ends, tile["copies"].to_numpy()[partners])
-    root = np.arange(tile.num_rows)
-    while (root[ends] != root[partners]).any():
-        np.minimum.at(root, root[ends], root[partners])
-        root = root[root]
-    linked, digests = np.flatnonzero(n_links), tile["digest"]
-    return pa.table({"digest": digests.take(linked), "root": digests.take(root[linked]), "n_links": n_links[linked]})
-
-
-def _candidates(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of rows, the first before the second, that this tile and no other has to verify."""
-    bands = arrays.from_lists(tile["bands"])[0].to_numpy().reshape(tile.num_rows, -1)
-    owned_bands, bounds = arrays.from_lists(tile["owned"])
-    owned = np.zeros(bands.shape, bool)
-    owned[arrays.owners(bounds), owned_bands.to_numpy()] = True
-    agree = bands[:, None] == bands
-    due = np.triu(agree.any(axis=2) & np.take_along_axis(owned, agree.argmax(axis=2), axis=1), 1)
-    if tile["low_block"][0] != tile["high_block"][0]:
-        block = tile["block"].to_numpy()
-        due &= block[:, None] != block
-    return due.nonzero()

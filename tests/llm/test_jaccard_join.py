@@ -8,10 +8,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from switchback.llm.jaccard_join import drop_near_duplicates, jaccard_join
+from switchback.llm import jaccard_join as module
+from switchback.llm.jaccard_join import JoinSettings, drop_near_duplicates, jaccard_join
 from switchback.llm.minhash import Banding, ShingleSets
 from tests import brute_force
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, rows_of, values
 from tests.llm.corpus import ODD_TEXTS, as_bytes, assert_clashing_kept, documents, with_clashing, words
 
 
@@ -55,7 +56,7 @@ def test_crowds_chains_copies_and_odd_rows(spark, block_sets):
     rows += [exact, exact[:12], exact[1:12], long, edited(rng, long, 50), long[:50_000], ["A", "b"], ["a", "B"], ["a"]]
     texts = [" ".join(row) for row in rows] + ODD_TEXTS * 2
     ids = [rng.choice([number, number, number, 7, None]) for number in range(len(texts))]
-    found = jaccard_join(with_clashing(documents(spark, texts, ids), "class_id"), block_sets=block_sets)
+    found = jaccard_join(with_clashing(documents(spark, texts, ids), "class_id"), JoinSettings(block_sets=block_sets))
     assert_same_rows(found, by_comparing_all(ids, texts))
 
 
@@ -70,6 +71,22 @@ def test_one_row_of_each_class_stays(spark):
     assert_clashing_kept(found)
 
 
+def test_a_crowd_of_close_variants_is_settled_without_comparing_its_pairs(spark, monkeypatch):
+    def counted_tiles(*arguments):
+        tiles = make_tiles(*arguments)
+        n_shipped.append(tiles.count())
+        return tiles
+
+    make_tiles, n_shipped = module._tiles, []
+    monkeypatch.setattr(module, "_tiles", counted_tiles)
+    rng, settings = random.Random(6), JoinSettings(block_sets=32)
+    original = words(rng, 400)
+    close, loose = ([" ".join(edited(rng, original, n_edits)) for _ in range(1000)] for n_edits in (2, 4))
+    assert set(values(jaccard_join(documents(spark, close), settings), "n_links")) == {999}
+    assert values(drop_near_duplicates(documents(spark, [*loose, "other"]), settings), "doc_id", "doc_id") == [0, 1000]
+    assert n_shipped == [0, 0]
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert jaccard_join(documents(spark, [])).isEmpty()
 
