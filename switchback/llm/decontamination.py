@@ -29,6 +29,7 @@ MAX_BROADCAST_BYTES = 64 << 20
 # The words of `ALPHANUMERIC`, in a text without capitals.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _ENTRY_OVERHEAD_BYTES = 40
+_HITS_AT_ONCE = 1 << 17
 
 
 def find_contamination(
@@ -164,28 +165,32 @@ class _WindowSet(NamedTuple):
     def scan(self, texts: pa.Array) -> tuple:
         words = Words(texts, ALPHANUMERIC)
         hit = np.zeros(len(words), bool)
-        found = [np.empty((2, 0), np.int64)]
+        found = [np.empty(0, np.int64)]
         for n, starts, text, entry in self._occurrences(words):
             hit |= arrays.coverage(starts, starts + n, len(words)) > 0
-            found.append(np.stack([text, entry]))
-        text, entry = np.unique(np.hstack(found), axis=1)
+            found.append(text << 32 | entry)
+        text, entry = np.divmod(np.unique(np.concatenate(found)), 1 << 32)
         items, item_bounds = arrays.from_lists(self.items.take(entry))
         by_text = item_bounds[arrays.group_bounds(text, len(texts))]
         return words.counts, words.spans_of(hit), arrays.to_lists(items, by_text)
 
     def _occurrences(self, words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each length of window: that length, and the first word, text and entry of each verified hit."""
+        """In batches of one length of window: that length, and the first word, text and entry of each verified hit."""
         word_hashes = words.hashes()
         for n in self.lengths:
             hashes = arrays.ngram_hashes(word_hashes, n)
-            starts = np.flatnonzero(self.occupied[hashes.view(np.int64) & len(self.occupied) - 1])
-            low, high = (np.searchsorted(self.hashes, hashes[starts], side) for side in ("left", "right"))
-            which, entry = arrays.expand(low, high - low)
-            starts = starts[which]
-            text = np.searchsorted(words.bounds, starts, "right") - 1
-            same_words = pc.equal(words.phrases(starts, n), self.phrases.take(entry)).to_numpy(zero_copy_only=False)
-            real = same_words & (starts + n <= words.bounds[text + 1])
-            yield n, starts[real], text[real], entry[real]
+            likely = np.flatnonzero(self.occupied[hashes.view(np.int64) & len(self.occupied) - 1])
+            for starts in np.array_split(likely, len(likely) // _HITS_AT_ONCE + 1):
+                yield n, *self._verified(words, n, starts, hashes[starts])
+
+    def _verified(self, words: Words, n: int, starts: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
+        low, high = (np.searchsorted(self.hashes, hashes, side) for side in ("left", "right"))
+        which, entry = arrays.expand(low, high - low)
+        starts = starts[which]
+        text = np.searchsorted(words.bounds, starts, "right") - 1
+        same_words = pc.equal(words.phrases(starts, n), self.phrases.take(entry)).to_numpy(zero_copy_only=False)
+        real = same_words & (starts + n <= words.bounds[text + 1])
+        return starts[real], text[real], entry[real]
 
 
 def _cut_spans(texts: pa.Array, spans: pa.Array) -> list[pa.Array]:

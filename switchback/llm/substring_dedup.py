@@ -95,7 +95,7 @@ def _suspect_stretches(texts: DataFrame, window: int) -> DataFrame:
 def _cleared_windows(texts: DataFrame, suspects: DataFrame, window: int) -> DataFrame:
     """The windows of suspect stretches that occur only once."""
     variants = suspects.groupBy("anchor", "content").agg(
-        *named(copies="count(*)", place="min(struct(key_a, key_b, start, stop))")
+        *named(copies="least(count(*), 2)", place="min(struct(key_a, key_b, start, stop))")
     )
     variants = materialize(variants.select("anchor", "copies", "place.*"), "variants")
     in_doubt = materialize(variants.where("copies = 1").select("anchor").distinct(), "anchors-in-doubt")
