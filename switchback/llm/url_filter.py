@@ -111,13 +111,14 @@ def mine_rules(
         miner.fit(baskets)
         .associationRules.where(f"startswith(consequent[0], '{_VERDICT_ITEM}')")
         .where(f"size(antecedent) <= {max_rule_tokens}")
-        .selectExpr("array_sort(antecedent) AS tokens", f"substr(consequent[0], {len(_VERDICT_ITEM) + 1}) AS verdict")
+        .selectExpr("antecedent AS tokens", f"substr(consequent[0], {len(_VERDICT_ITEM) + 1}) AS verdict")
     )
     proposed = materialize(proposed, "proposed-url-rules")
+    n_right = "sum(IF(label = verdict, count, 0))"
     counted = (
-        _matches(examples.selectExpr("url_tokens", "verdict AS label"), proposed)
+        _matches(baskets.groupBy("url_tokens", *named(label="verdict")).count(), proposed)
         .groupBy("tokens", "verdict")
-        .agg(*named(support=f"count_if(label = verdict) / {n_examples}", confidence="avg(INT(label = verdict))"))
+        .agg(*named(support=f"{n_right} / {n_examples}", confidence=f"{n_right} / sum(count)"))
     )
     sound = counted.where(f"support >= {double(min_support)} AND confidence >= {double(min_confidence)}")
     sound = materialize(sound, "sound-url-rules")
@@ -144,7 +145,7 @@ def judge_urls(
     key = {name: F.xxhash64(F.lit(seed), address) for seed, name in enumerate(_URL_KEY)}
     by_list = listed_rule(address, listed)
     unlisted = pages.where(by_list.isNull()).select(*named(**key, url_tokens=url_tokens(address)))
-    strongest = "max(struct(confidence, support, verdict, array_join(tokens, ' ') AS tokens))"
+    strongest = "max(struct(confidence, support, verdict, array_join(array_sort(tokens), ' ') AS tokens))"
     decided = _matches(unlisted, mined).groupBy(*_URL_KEY).agg(*named(best=strongest)).select(*_URL_KEY, "best.*")
     joined, found = look_up(pages, key, materialize(decided, "url-verdicts"))
     result = named(
@@ -163,7 +164,7 @@ def _part(url: Column, group: int) -> Column:
 
 
 def _baskets(examples: DataFrame, min_urls: float, basket_tokens: int) -> DataFrame:
-    """`items`: each example's verdict, and its frequent tokens that lean most to one verdict."""
+    """Each example's `verdict` and frequent `url_tokens`. Its `items` are the verdict and those that lean most."""
     postings = examples.selectExpr("xxhash64(url) AS example", "verdict", "explode(url_tokens) AS token")
     leanings = (
         postings.groupBy("token", "verdict")
@@ -172,24 +173,21 @@ def _baskets(examples: DataFrame, min_urls: float, basket_tokens: int) -> DataFr
         .agg(*named(n="max(n)", leaning="max(n) / sum(n)"))
         .where(f"n >= {double(min_urls)}")
     )
-    telling = f"slice(sort_array(collect_list(struct(leaning, n, token)), false).token, 1, {basket_tokens})"
+    items = f"array_append(slice(url_tokens, 1, {basket_tokens}), '{_VERDICT_ITEM}' || verdict)"
     return (
         postings.join(materialize(leanings, "frequent-url-tokens"), "token")
         .groupBy("example", "verdict")
-        .agg(*named(items=f"array_union({telling}, array('{_VERDICT_ITEM}' || verdict))"))
-        .select("items")
+        .agg(*named(url_tokens="sort_array(collect_list(struct(leaning, n, token)), false).token"))
+        .selectExpr("verdict", "url_tokens", f"{items} AS items")
     )
 
 
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row with each rule whose `tokens` are all among its `url_tokens`.
 
-    The inverted index lists a rule under just one token, the one that the fewest rules have. It is stored, so
-    Spark broadcasts it if it is small and otherwise splits the frequent tokens.
+    The inverted index lists a rule under its first token only, which FP-growth makes the rarest. Rules are a
+    stored table, so Spark broadcasts the index if it is small and otherwise splits the frequent tokens.
     """
-    postings = rules.selectExpr("struct(*) AS listed", "explode(tokens) AS token")
-    n_rules = postings.groupBy("token").agg(*named(n="count(*)"))
-    index = postings.join(n_rules, "token").groupBy("listed").agg(*named(token="min(struct(n, token)).token"))
-    index = materialize(index.select("token", "listed.*"), "url-rule-index")
+    index = rules.selectExpr("tokens[0] AS token", "*")
     probes = rows.selectExpr("*", "explode(url_tokens) AS token").join(index, "token")
     return probes.where("forall(tokens, wanted -> array_contains(url_tokens, wanted))").drop("token")
