@@ -19,11 +19,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from switchback.functions.sql import named
-from switchback.llm import arrays
+from switchback.llm import arrays, varints
 from switchback.llm.columns import flat_map_texts, per_text
 from switchback.llm.words import CASELESS, Words
 from switchback.scratch import materialize
@@ -38,7 +38,7 @@ _START, _END, _UNKNOWN, _FIRST_WORD = 1, 2, 3, 4
 _UNIFORM_SHARE = 0.01
 _COUNTING_CHUNK_BYTES = 4 << 20
 _MODELS = ("target", "background")
-_MESSAGE = "block BIGINT, shard BIGINT, target ARRAY<BIGINT>, background ARRAY<BIGINT>"
+_MESSAGE = "block INT, shard INT, target BINARY, background BINARY"
 _SCORES = "is_target BOOLEAN, n_tokens BIGINT, target_loss DOUBLE, background_loss DOUBLE, score DOUBLE"
 
 
@@ -84,27 +84,33 @@ def cross_entropy_difference(
     n_blocks = max(math.ceil((n_words + 2 * docs.count()) / block_tokens), 1)
 
     tokens = per_text(partial(_encode, vocabulary=vocabulary), "tokens ARRAY<INT>", text)["tokens"]
-    chosen = materialize(target_ids.select(*named(doc_id=F.col(doc_id), chosen="true")).distinct(), "target-ids")
     # Blocks are drawn once and stored, so that a task that is run again finds the same ones.
-    encoded = docs.select(*named(doc_id=F.col(doc_id), tokens=tokens)).join(chosen, "doc_id", "left")
-    block = f"pmod(xxhash64(monotonically_increasing_id()), {n_blocks})"
-    encoded = encoded.select(
-        "doc_id", "tokens", *named(is_target="chosen IS NOT NULL", n_tokens="size(tokens) - 1L", block=block)
-    )
-    encoded = materialize(encoded, "tokens")
-    totals = encoded.agg(*named(target="sum(IF(is_target, n_tokens, 0))", background="sum(n_tokens)")).first()
-    models = _Models(order, n_ids, prior_count, math.ceil(n_blocks * order / 4), totals.asDict())
+    block = f"INT(pmod(xxhash64(monotonically_increasing_id()), {n_blocks}))"
+    encoded = docs.select(*named(doc_id=F.col(doc_id), tokens=tokens))
+    encoded = materialize(encoded.select("*", *named(n_tokens="size(tokens) - 1L", block=block)), "tokens")
+    # A row of the target is marked by a twin without tokens, so that the join moves none.
+    marks = encoded.drop("tokens").join(target_ids.select(F.col(doc_id).alias("doc_id")), "doc_id", "left_semi")
+    marks = materialize(marks, "target-rows")
+    n_tokens = {model: rows.agg(F.sum("n_tokens")).first()[0] or 0 for model, rows in zip(_MODELS, (marks, encoded))}
+    models = _Models(order, n_ids, prior_count, math.ceil(n_blocks * order / 4), n_tokens)
 
     def ask(block: pa.Table) -> pa.Table:
-        return _count_block(block, models)
+        return _count_block(_with_is_target(block), models)
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _score_block(block, answers, models)
+        return _score_block(_with_is_target(block), answers, models)
 
-    questions = encoded.groupBy("block").applyInArrow(ask, f"{_MESSAGE}, ngrams ARRAY<BIGINT>")
-    answers = questions.groupBy("shard").applyInArrow(_answer, _MESSAGE)
+    blocks = _evenly_by(encoded.unionByName(marks, allowMissingColumns=True), "block")
+    questions = blocks.applyInArrow(ask, f"{_MESSAGE}, ngrams BINARY")
+    answers = _evenly_by(questions, "shard").applyInArrow(_answer, _MESSAGE)
     schema = f"doc_id {encoded.schema['doc_id'].dataType.simpleString()}, {_SCORES}"
-    return encoded.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
+    return blocks.cogroup(_evenly_by(answers, "block")).applyInArrow(score, schema)
+
+
+def _evenly_by(rows: DataFrame, number: str) -> GroupedData:
+    """Groups of equal size, dealt to the tasks in turn. Hashing would give some tasks several times their share."""
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(n_tasks, number).groupBy(number)
 
 
 def _vocabulary(docs: DataFrame, min_word_share: float, text: str) -> tuple[np.ndarray, int]:
@@ -131,6 +137,11 @@ def _encode(texts: pa.Array, vocabulary: np.ndarray) -> list[pa.Array]:
     return [arrays.to_lists(tokens, bounds)]
 
 
+def _with_is_target(block: pa.Table) -> pa.Table:
+    rows, marks = block.filter(block["tokens"].is_valid()), block.filter(block["tokens"].is_null())
+    return rows.append_column("is_target", pc.is_in(rows["doc_id"], marks["doc_id"]))
+
+
 class _BlockNgrams:
     """The n-grams of a block. Row k of `index` has the place in `distinct` of the k + 1 tokens that end at each token.
 
@@ -149,7 +160,7 @@ class _BlockNgrams:
             self.index.append(index + sum(map(len, distinct)))
             distinct.append(found)
         self.distinct = np.concatenate(distinct)
-        self.shard = (arrays.mix(self.distinct) % np.uint64(models.n_shards)).astype(np.int64)
+        self.shard = (arrays.mix(self.distinct) % np.uint64(models.n_shards)).astype(np.int32)
         self.asking_order = np.argsort(self.shard.astype(np.min_scalar_type(models.n_shards)), kind="stable")
 
     def counts(self, model: str) -> np.ndarray:
@@ -166,21 +177,21 @@ def _count_block(block: pa.Table, models: _Models) -> pa.Table:
     ngrams = _BlockNgrams(block, models)
     shard = ngrams.shard[ngrams.asking_order]
     bounds = arrays.run_bounds(shard)
-    lists = {model: ngrams.counts(model) for model in _MODELS} | {"ngrams": ngrams.distinct}
     return pa.table(
         {"block": pa.repeat(block["block"][0], len(bounds) - 1), "shard": shard[bounds[:-1]]}
-        | {name: arrays.to_lists(values[ngrams.asking_order], bounds) for name, values in lists.items()}
+        | {model: varints.pack(ngrams.counts(model)[ngrams.asking_order], bounds) for model in _MODELS}
+        | {"ngrams": varints.pack(ngrams.distinct[ngrams.asking_order], bounds, ascending=True)}
     )
 
 
 def _answer(questions: pa.Table) -> pa.Table:
-    ngrams, bounds = arrays.from_lists(questions["ngrams"])
-    index = ngrams.dictionary_encode().indices.to_numpy()
+    ngrams, bounds = varints.unpack(questions["ngrams"], ascending=True)
+    index = pa.array(ngrams).dictionary_encode().indices.to_numpy()
     answers = questions.select(["block", "shard"])
     for model in _MODELS:
         totals = np.zeros(index.max() + 1, np.int64)
-        np.add.at(totals, index, arrays.from_lists(questions[model])[0].to_numpy())
-        answers = answers.append_column(model, arrays.to_lists(totals[index], bounds))
+        np.add.at(totals, index, varints.unpack(questions[model])[0])
+        answers = answers.append_column(model, varints.pack(totals[index], bounds))
     return answers
 
 
@@ -191,7 +202,7 @@ def _score_block(block: pa.Table, answers: pa.Table, models: _Models) -> pa.Tabl
     losses = []
     for model in _MODELS:
         totals, counted = np.empty(len(ngrams.distinct), np.int64), ngrams.in_model[model]
-        totals[ngrams.asking_order] = arrays.from_lists(answers[model])[0].to_numpy()
+        totals[ngrams.asking_order] = varints.unpack(answers[model])[0]
         counts = [totals[index] - counted * own for index, own in zip(ngrams.index, own_counts)]
         n_others = models.n_tokens[model] - counted * n_tokens[ngrams.row]
         reserve = _UNIFORM_SHARE * n_others + 1

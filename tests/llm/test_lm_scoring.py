@@ -6,8 +6,13 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
+from switchback.llm import arrays, varints
 from switchback.llm.lm_scoring import cross_entropy_difference
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing
@@ -67,3 +72,12 @@ def test_without_a_target_its_model_is_uniform(spark):
     (row,) = rows_of(cross_entropy_difference(documents(spark, ["a a b b c"]), nothing))
     assert row["target_loss"] == pytest.approx(2)
     assert cross_entropy_difference(nothing, nothing).isEmpty()
+
+
+@given(st.lists(st.lists(st.integers(0, 2**63 - 1) | st.integers(0, 300), max_size=5)), st.booleans())
+def test_numbers_survive_packing(rows, ascending):
+    flat = [number for row in rows for number in (sorted(row) if ascending else row)]
+    bounds = arrays.bounds_of([len(row) for row in rows])
+    packed = varints.pack(np.array(flat, np.int64), bounds, ascending=ascending)
+    unpacked = varints.unpack(pa.chunked_array([packed]), ascending=ascending)
+    assert [part.tolist() for part in unpacked] == [flat, bounds.tolist()]
