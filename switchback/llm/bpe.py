@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from switchback.llm import arrays
-from switchback.llm.columns import per_text, with_fields
+from switchback.llm.columns import chunks, per_text, with_fields
 from switchback.llm.rank_queue import RankQueue
 
 # The published split pattern of the 50k byte-level vocabularies.
@@ -27,6 +27,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Large, since a chunk pays once for each rank and each distinct pre-token in it.
 _CHUNK_BYTES = 8 << 20
+_PAIRS_AT_ONCE = 1 << 17
 _ENCODED = "token_ids ARRAY<INT>, n_tokens BIGINT"
 
 
@@ -77,8 +78,9 @@ class Vocabulary:
 
     def _encode_texts(self, texts: pa.Array) -> pa.ListArray:
         split = regex.compile(self.pattern).findall
-        pieces = (split(text.decode(errors="replace")) for text in texts.to_pylist())
-        return _encode_distinct(*arrays.from_lists(pa.array(pieces, pa.list_(pa.binary()))), self._encode_pieces)
+        found = ([split(text.decode(errors="replace")) for text in texts[part].to_pylist()] for part in chunks(texts))
+        pieces = pa.chunked_array(found, pa.list_(pa.binary()))
+        return _encode_distinct(*arrays.from_lists(pieces), self._encode_pieces)
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         """The ids of each pre-token. One that is itself a token is taken whole, without merging."""
@@ -126,9 +128,11 @@ class _TokenList:
         self.vocabulary = vocabulary
         self.tokens, self.previous, self.next = tokens, positions - 1, positions + 1
         # The rank of the pair that starts at each position now. A queue entry with another rank is stale.
-        self.ranks = vocabulary.rank_of_pairs(tokens, np.roll(tokens, -1))
+        self.ranks = np.full_like(positions, vocabulary.size)
         self.queue = RankQueue(vocabulary.size)
-        self.queue.push(self.ranks, positions)
+        for some in np.array_split(positions[:-1], len(tokens) // _PAIRS_AT_ONCE + 1):
+            self.ranks[some] = vocabulary.rank_of_pairs(tokens[some], tokens[some + 1])
+            self.queue.push(self.ranks[some], some)
 
     def merge_all(self) -> np.ndarray:
         """Merge by rank, and from the left within a rank, until no pair is a token. Returns what is left."""
