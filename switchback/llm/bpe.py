@@ -24,6 +24,14 @@ from switchback.llm.rank_queue import RankQueue
 
 # The published split pattern of the 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Code points that became letters or numbers after Unicode 16. tiktoken splits by that version, where they are neither.
+_ASSIGNED_LATER = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686
+    16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2
+    1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5
+    1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
 
 # Large, since a chunk pays once for each rank and each distinct pre-token in it.
 _CHUNK_BYTES = 8 << 20
@@ -77,7 +85,7 @@ class Vocabulary:
         return np.where(self._pairs[found] == pairs, self._pair_ranks[found], self.size)
 
     def _encode_texts(self, texts: pa.Array) -> pa.ListArray:
-        split = regex.compile(self.pattern).findall
+        split = splitter(self.pattern)
         found = ([split(text.decode(errors="replace")) for text in texts[part].to_pylist()] for part in chunks(texts))
         pieces = pa.chunked_array(found, pa.list_(pa.binary()))
         return _encode_distinct(*arrays.from_lists(pieces), self._encode_pieces)
@@ -96,6 +104,16 @@ class Vocabulary:
         return arrays.to_lists(merged[~is_barrier], np.flatnonzero(is_barrier) - np.arange(len(barriers)))
 
 
+def splitter(pattern: str) -> Callable[[str], list[str]]:
+    """A function from a text to its pre-tokens. `SPLIT_PATTERN` knows the letters and numbers of Unicode 16 only."""
+    split = regex.compile(pattern).findall
+    if pattern != SPLIT_PATTERN:
+        return split
+    later = regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _ASSIGNED_LATER)
+    pinned = regex.compile(regex.sub(r"\\p\{[LN]\}", lambda kind: f"[{kind[0]}--[{later}]]", pattern), regex.V1)
+    return lambda text: split(text) if text.isascii() else pinned.findall(text)
+
+
 def _cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts in parts, cut before each space that a visible ASCII character follows, with each text's bounds.
 

@@ -58,6 +58,21 @@ def test_ranks_may_come_in_any_order_and_the_pattern_may_differ(tokens, texts):
     assert bpe.Vocabulary(ranks, r"\S+ ?| ").encode(as_bytes(texts)).to_pylist() == [encode(text) for text in texts]
 
 
+def test_the_planes_that_hold_letters_are_split_as_the_library_does():
+    # A letter or digit merges with any first byte, so the ids show whether a character joined its pre-token.
+    tokens = [*SINGLE_BYTES, *(lead + byte for lead in (b"a", b"1") for byte in SINGLE_BYTES)]
+    encode = library_encoder({token: rank for rank, token in enumerate(tokens)})
+    split = bpe.splitter(bpe.SPLIT_PATTERN)
+    characters = [chr(code) for code in range(0x40000) if not 0xD800 <= code <= 0xDFFF]
+    pairs = (lead + character for lead in "a1" for character in characters)
+    assert [pair for pair in pairs if (len(split(pair)) == 1) != (encode(pair)[0] >= len(SINGLE_BYTES))] == []
+
+
+def test_a_contraction_after_a_recently_assigned_letter(vocabulary, expected_ids):
+    texts = ["it\u088f's", "\U000323b0'll go", "7\U00011de0't"]
+    assert vocabulary.encode(as_bytes(texts)).to_pylist() == [expected_ids(text) for text in texts]
+
+
 def test_very_long_pre_tokens(vocabulary, expected_ids):
     letters = "".join(random.Random(1).choices("etaoinshrdlu", k=1_000_000))
     texts = [letters[:20_000], "a" * 20_001, "ab" * 9_000, " " * 10_000 + "x", "7" * 9_999, "漢" * 5_000]
