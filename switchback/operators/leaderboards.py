@@ -11,6 +11,7 @@ from switchback.operators.athletes import file_owners
 from switchback.operators.climbing import climbs_of, number_ascents
 from switchback.operators.enrich import DEFAULT_ENRICHMENT, Enrichment
 from switchback.operators.joins import as_other, near_pairs, spread_join
+from switchback.operators.ranking import with_ranks
 from switchback.scratch import materialize
 
 GATE_RADIUS_M = 100
@@ -46,12 +47,12 @@ def climb_leaderboards(
     of_gate = (f"other_{name} AS {name}" for name in (*_CLIMB, "length_cm", "is_top"))
     best = _best_times(visits.selectExpr("file_name", "progress_cm", "us", *of_gate), tolerance_pct)
     board = [*_CLIMB, "activity_type"]
-    return (
+    entries = (
         best.join(entrants, "file_name")
         .groupBy(*board, "athlete_id")
         .agg(*named(n_activities="count(*)", best_s="min(best_us) / 1e6"))
-        .selectExpr("*", f"rank() OVER (PARTITION BY {', '.join(board)} ORDER BY best_s) AS rank_no")
     )
+    return with_ranks(entries, board, "best_s", ["athlete_id"])
 
 
 def _gates(measured: DataFrame) -> DataFrame:

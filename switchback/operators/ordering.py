@@ -187,15 +187,18 @@ class OrderedGroups:
         )
 
 
-def order_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int = 1) -> OrderedGroups:
+def order_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int = 1, *, seed: int = 0
+) -> OrderedGroups:
     """Prepare `rows` for windows that look at most `reach` rows back or ahead. No `keys` means one group.
 
     This counts the groups at once, and the result may scan `rows` twice more, so they should come from a
-    stored table.
+    stored table. `seed` changes where groups are cut, and never the result.
     """
     spark, reach = rows.sparkSession, max(reach, 1)
     stride = max(min(_SAMPLES_PER_BLOCK, block_rows(spark)), 4 * reach)
-    sizes, sample = _count_and_sample(rows, keys, order, one_in=max(block_rows(spark) // stride, 1))
+    one_in = max(block_rows(spark) // stride, 1)
+    sizes, sample = _count_and_sample(rows, keys, order, one_in, seed)
     n_groups, n_rows, largest = sizes.selectExpr("count(*)", "nvl(sum(count), 0)", "nvl(max(count), 0)").first()
     groups = OrderedGroups(rows, keys, order, sizes, n_groups, largest)
     growth = max(math.ceil(n_rows / _MAX_BLOCKS / block_rows(spark)), 1)
@@ -205,13 +208,18 @@ def order_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], rea
     if largest <= limit:
         return groups
 
-    sample = sample.where(f"pmod(hash(_position), {growth}) = 0")
+    sample = sample.where(f"pmod(hash(_position), {growth}) = 0").withColumnRenamed("_position", "_sampled")
     if keys:
         # No more groups than blocks can be that large.
         sample = sample.join(F.broadcast(sizes.where(f"count > {limit}")), list(keys), "left_semi")
+    if one_in > 1 and largest > one_in * growth * task_rows(spark):
+        # Even the sample of the largest group is too much for one task, so it is cut into blocks in its turn.
+        samples = order_groups(materialize(sample, "sample"), keys, ["_sampled"], reach, seed=seed + 1)
+    else:
+        samples = OrderedGroups(sample, keys, ["_sampled"])
     # Twice the expected number. Leaving a cut out only makes a block longer.
     cuts_per_group = 2 * math.ceil(largest / target)
-    fences = _fences(sample, keys, reach, stride, cuts_per_group)
+    fences = _fences(samples, reach, stride, cuts_per_group)
     whole = rows.join(F.broadcast(fences.select(*keys)), list(keys), "left_anti") if keys else rows.limit(0)
     return replace(
         groups,
@@ -236,32 +244,29 @@ def _window(partition: Sequence[str], order: Sequence[str]) -> str:
 
 
 def _count_and_sample(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], one_in: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], one_in: int, seed: int
 ) -> tuple[DataFrame, DataFrame]:
     """From one scan, the `count` of each group and a sample of distinct rows, each as its keys and `_position`.
 
     The sample is drawn by hash, which gives a retried task the same rows.
     """
-    is_drawn = f"pmod(xxhash64({', '.join([*keys, *order])}), {one_in}) = 0"
+    is_drawn = f"pmod(xxhash64({seed:d}, {', '.join([*keys, *order])}), {one_in}) = 0"
     entries = f"IF({is_drawn}, array(NULL, struct({', '.join(order)})), array(NULL))"
     census = rows.selectExpr(*keys, f"explode({entries}) AS _position").groupBy(*keys, "_position").count()
     census = materialize(census, "census")
     return census.where("_position IS NULL").drop("_position"), census.where("_position IS NOT NULL").drop("count")
 
 
-def _fences(sample: DataFrame, keys: Sequence[str], reach: int, stride: int, cuts_per_group: int) -> DataFrame:
+def _fences(samples: OrderedGroups, reach: int, stride: int, cuts_per_group: int) -> DataFrame:
     """For each large group, a sorted array with three positions per cut: its margin's start, itself, the end.
 
     Sampled rows are real rows, so a margin of `reach` sampled rows holds at least `reach` rows.
     """
-    in_sample = _window(keys, ["_position"])
+    keys = samples.keys
     cuts = (
-        sample.selectExpr(
-            *keys,
-            f"row_number() OVER ({in_sample}) AS _sample_no",
-            f"""array(lag(_position, {reach}) OVER ({in_sample}), _position,
-                      lead(_position, {reach}) OVER ({in_sample})) AS _cut""",
-        )
+        samples.derive(_cut=f"array({samples.lag('_sampled', reach)}, _sampled, {samples.lag('_sampled', -reach)})")
+        .accumulate(_sample_no=ROW_NUMBER)
+        .to_frame()
         .where(f"_sample_no % {stride} = 0 AND _sample_no <= {stride * cuts_per_group} AND _cut[2] IS NOT NULL")
         .orderBy("_sample_no", *keys)
         .limit(2 * _MAX_BLOCKS)

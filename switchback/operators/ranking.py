@@ -1,4 +1,4 @@
-"""Top-k lists, modes and exact medians that never hold a whole group in one task."""
+"""Top-k lists, ranks, modes and exact medians that never hold a whole group in one task."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from switchback.functions.sql import named
-from switchback.operators.ordering import Running, block_rows, number_rows, order_groups
+from switchback.operators.ordering import ROW_NUMBER, Running, block_rows, number_rows, order_groups
 from switchback.scratch import materialize
 
 
@@ -27,6 +27,17 @@ def top_ranked(rows: DataFrame, n: int, measure: str, tie_breakers: Sequence[str
     return rows.orderBy(*order).limit(n).withColumn("rank_no", F.row_number().over(Window.orderBy(*order)))
 
 
+def with_ranks(rows: DataFrame, keys: Sequence[str], value: str, tie_breakers: Sequence[str]) -> DataFrame:
+    """Add `rank_no` by ascending `value` within each group. Equal values share a rank and leave a gap (1, 1, 3).
+
+    `tie_breakers` tell the rows of equal value apart, so that even a huge tie can be cut into blocks.
+    """
+    groups = order_groups(materialize(rows, "ranked"), keys, [value, *tie_breakers])
+    places = groups.derive(_tied=f"{value} <=> {groups.lag(value)}").accumulate(_place=ROW_NUMBER)
+    ranks = places.derive(_place="IF(_tied, 1, _place)").accumulate(rank_no=Running("max", "INT(_place)"))
+    return ranks.to_frame().select(*rows.columns, "rank_no")
+
+
 def most_frequent(label: str, count: str) -> str:
     """SQL aggregate for the label with the greatest count, the least label on ties. Takes one row per label."""
     return f"min(struct(-{count} AS rarity, {label} AS label)).label"

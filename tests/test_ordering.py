@@ -7,8 +7,9 @@ import statistics
 
 import pytest
 
+from switchback.operators import ordering
 from switchback.operators.ordering import ROW_NUMBER, OrderedGroups, Running, number_rows, order_groups
-from switchback.operators.ranking import exact_median, top_ranked
+from switchback.operators.ranking import exact_median, top_ranked, with_ranks
 from tests.brute_force import grouped
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of, values
@@ -60,6 +61,22 @@ def test_blocks_stay_near_their_size_even_where_times_tie(spark, block_size):
     assert {block["_block"] for block in blocks if block["key"] != "hot"} == {0}
 
 
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_a_sample_too_large_for_one_task_is_split_too(spark, block_size, monkeypatch, keys):
+    samples, fences = [], ordering._fences
+    monkeypatch.setattr(ordering, "_fences", lambda sample, *rest: samples.append(sample) or fences(sample, *rest))
+    block_size(512)
+    rows = spark.range(45_000).selectExpr(
+        "IF(id % 3 > 0, 'hot', STRING(id DIV 100)) AS key", "nullif(id % 7, 0) AS tick", "id", "DOUBLE(id % 11) AS v"
+    )
+    groups = order_groups(rows, keys, ORDER, reach=3)
+    assert [sample.is_split for sample in samples] == [False, True]
+    for split in (samples[-1], groups):
+        assert split.blocks.groupBy(*keys, "_block").count().where("count > 1000").isEmpty()
+    found, expected = (windowed(each, 3).toArrow().sort_by("id") for each in (groups, OrderedGroups(rows, keys, ORDER)))
+    assert found.to_pydict() == expected.to_pydict()
+
+
 def test_small_groups_and_empty_input_are_not_split(spark):
     assert not order_groups(frame(spark, SCHEMA, skewed_rows(100)), ["key"], ORDER).is_split
     assert windowed(order_groups(frame(spark, SCHEMA, []), ["key"], ORDER), 1).isEmpty()
@@ -89,6 +106,16 @@ def test_medians_are_exact(spark):
     assert_same_rows(exact_median(frame(spark, SCHEMA, rows), ["key"], "v", "middle"), expected)
 
 
+@pytest.mark.parametrize("block", [40, 5000])
+def test_equal_values_share_a_rank_across_blocks(spark, block_size, block):
+    block_size(block)
+    rows = frame(spark, SCHEMA, skewed_rows(1500))
+    expected = rows.selectExpr("*", "rank() OVER (PARTITION BY key ORDER BY v) AS rank_no")
+    ranked = with_ranks(rows, ["key"], "v", ["id"])
+    assert ranked.dtypes == expected.dtypes
+    assert_same_rows(ranked, expected)
+
+
 def test_top_lists_take_any_length_but_a_negative_one(spark):
     rows = frame(spark, SCHEMA, [{"id": 1, "v": 5}, {"id": 2, "v": None}, {"id": 3, "v": 9}, {"id": 0, "v": 5}])
     assert values(top_ranked(rows, 99, "v", ["id"]), "id", "rank_no") == [3, 0, 1, 2]
