@@ -1,7 +1,8 @@
 """From raw documents to token ids: keep known languages, drop near copies, cut repeats, drop leaks, tokenise.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input tables. All
-but the last return the columns of `documents`.
+but the last return the columns of `documents`. Further columns are passed on, any column may hold nulls, and an
+empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -23,27 +24,45 @@ from switchback.sources.tables import use_all_cores
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letters, or too little of any language that the corpus is labelled with."""
-    return keep_known_languages(docs, fit_language_filters(docs))
+    """Drop the documents that have no letters, or too little of any language that the corpus is labelled with.
+
+    Null and empty texts go. A row with a null `lang` is judged like any other, and repeated rows stay or go
+    together. If no language can be learned, as in a corpus without labels, every text with a letter stays.
+    """
+    filters = fit_language_filters(docs)
+    return keep_known_languages(docs, filters) if filters.languages else docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of copies and near copies."""
+    """Keep the document with the least id of each group of copies and near copies.
+
+    A null id comes last. Of repeated rows one stays. A null or blank text is no copy of another document's.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every long passage that still occurs twice, and drop the documents of which nothing is left."""
+    """Cut out every long passage that still occurs twice, and drop the documents of which nothing is left.
+
+    Every occurrence goes, also in repeated rows. Null, empty and short texts stay. `n_chars` is counted anew.
+    """
     return remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the benchmark."""
+    """Drop the documents that quote the benchmark.
+
+    Null and empty texts stay, and repeated rows stay or go together. An empty benchmark drops nothing.
+    """
     return decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"), remove="documents")
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its `token_ids`. `round_trips` says whether they decode to that text again."""
+    """Replace each text by its `token_ids`. `round_trips` says whether they decode to that text again.
+
+    Every row stays, and a null or empty text has no tokens. Columns named `token_ids`, `n_tokens` or `round_trips`
+    are replaced, and one named `decoded` is dropped.
+    """
     tokenised = bpe.round_trip(docs, read_vocabulary())
     return tokenised.withColumn("round_trips", F.expr("decoded = BINARY(coalesce(text, ''))")).drop("text", "decoded")
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pyarrow as pa
+import pytest
 
 import corpus_pipeline
 from switchback.llm.queries import read_vocabulary
@@ -15,10 +17,14 @@ from tests.llm.corpus import assert_clashing_kept, prose, with_clashing
 DOCUMENTS = {"doc_id": "BIGINT", "text": "STRING", "lang": "STRING", "source": "STRING", "n_chars": "BIGINT"}
 
 
-def run_on(spark, folder, rows: list[dict], items: list[str | None]):
+def write_tables(spark, folder, rows: list[dict], items: list[str | None]) -> None:
     benchmark = ({"item_id": number, "text": text} for number, text in enumerate(items))
     frame(spark, {"item_id": "BIGINT", "text": "STRING"}, benchmark).write.parquet(f"{folder}/benchmark.parquet")
     with_clashing(frame(spark, DOCUMENTS, rows), "score", "n_tokens").write.parquet(f"{folder}/documents.parquet")
+
+
+def run_on(spark, folder, rows: list[dict], items: list[str | None]):
+    write_tables(spark, folder, rows, items)
     return corpus_pipeline.run(spark, str(folder))
 
 
@@ -39,5 +45,37 @@ def test_each_stage_removes_its_own_kind_and_clean_documents_come_through(spark,
     assert_clashing_kept(found)
 
 
+@pytest.mark.parametrize(
+    ("name", "dropped"),
+    [
+        ("language_id", [None, 1, 2]),
+        ("ngram_jaccard_join", [4]),
+        ("substring_dedup", [4, 4]),
+        ("decontamination", [5]),
+        ("byte_bpe", []),
+    ],
+)
+def test_each_stage_takes_odd_rows_that_no_earlier_stage_removed(spark, tmp_path, name, dropped):
+    rng = random.Random(2)
+    texts = {1: None, 2: "", 3: prose(rng, 20_000), 4: prose(rng, 60), 5: prose(rng, 12)}
+    rows = [{"doc_id": number, "text": texts[number], "lang": "xx"} for number in [*texts, 4]]
+    rows.append(dict.fromkeys(DOCUMENTS))
+    write_tables(spark, tmp_path, rows, [texts[5], None, ""])
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    found = rows_of(result)
+    assert Counter([row["doc_id"] for row in found] + dropped) == Counter(row["doc_id"] for row in rows)
+    assert name == "byte_bpe" or result.dtypes == docs.dtypes
+    assert_clashing_kept(found)
+
+
+def test_a_corpus_without_language_labels_keeps_the_texts_with_letters(spark, tmp_path):
+    texts = ["kalo misu", "ξένη", "12 !!", "", None]
+    docs = frame(spark, DOCUMENTS, ({"doc_id": number, "text": text} for number, text in enumerate(texts)))
+    kept = corpus_pipeline.keep_identified(spark, docs, str(tmp_path))
+    assert sorted(row["doc_id"] for row in rows_of(kept)) == [0, 1]
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     assert run_on(spark, tmp_path, [], []).isEmpty()
