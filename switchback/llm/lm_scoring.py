@@ -1,7 +1,7 @@
 """Cross-entropy difference (Moore and Lewis, 2010): how much more a document is like a target than like the corpus.
 
 Two n-gram models with the same vocabulary, order and smoothing are counted, one over the target documents and one
-over all. Only the vocabulary is small. The n-gram counts are complete, and stay spread over the cluster:
+over all. Like the vocabulary, the n-gram counts are complete, and stay spread over the cluster:
 
 1. Documents are dealt into blocks. Each block sends its distinct n-grams, with its own counts, to their shards.
 2. Each shard adds up the counts and answers every block with the totals, in the order asked.
@@ -13,30 +13,26 @@ An n-gram travels once for each block that has it, so even the most frequent one
 from __future__ import annotations
 
 import math
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from switchback.functions.sql import named
 from switchback.llm import arrays, varints
-from switchback.llm.columns import flat_map_texts, per_text
-from switchback.llm.words import CASELESS, Words
+from switchback.llm.vocabulary import START, encode_texts, evenly_by
 from switchback.scratch import materialize
 
 ORDER = 2
-MIN_WORD_SHARE = 1e-6
 PRIOR_COUNT = 1000.0
 BLOCK_TOKENS = 1 << 19
 
-# Token 0 is left unused, so that n-grams of different orders get different numbers.
-_START, _END, _UNKNOWN, _FIRST_WORD = 1, 2, 3, 4
+# Numbers below this spell out their n-gram. An n-gram too long for that gets a hash from here up.
+_FIRST_HASH = 1 << 62
 _UNIFORM_SHARE = 0.01
-_COUNTING_CHUNK_BYTES = 4 << 20
 _MODELS = ("target", "background")
 _MESSAGE = "block INT, shard INT, target BINARY, background BINARY"
 _SCORES = "is_target BOOLEAN, n_tokens BIGINT, target_loss DOUBLE, background_loss DOUBLE, score DOUBLE"
@@ -46,6 +42,7 @@ class _Models(NamedTuple):
     """What the two models have besides their n-gram counts."""
 
     order: int
+    n_known: int
     n_ids: int
     prior_count: float
     n_shards: int
@@ -57,7 +54,7 @@ def cross_entropy_difference(
     target_ids: DataFrame,
     *,
     order: int = ORDER,
-    min_word_share: float = MIN_WORD_SHARE,
+    min_word_share: float = 0.0,
     prior_count: float = PRIOR_COUNT,
     block_tokens: int = BLOCK_TOKENS,
     doc_id: str = "doc_id",
@@ -69,30 +66,27 @@ def cross_entropy_difference(
     the score is the target's loss less the background's: the lower, the more the document is like the target.
 
     Tokens are the words, split at ASCII white space and with A-Z lowered, and the end of the text. A word is in
-    the vocabulary if it occurs twice and makes up `min_word_share` of all words, so at most 1 / min_word_share
-    are; the rest count as one unknown word. Single tokens leave 1% to a uniform distribution, and each higher
-    order is smoothed towards the one below with the weight of `prior_count` observations. A row is scored as if
-    it had not been counted, so belonging to the target earns it nothing.
+    the vocabulary if it occurs twice, however large the corpus; those that occur once count as one unknown word.
+    For a coarser model, `min_word_share` also asks for that share of all words. Single tokens leave 1% to a uniform
+    distribution, and each higher order is smoothed towards the one below with the weight of `prior_count`
+    observations. A row is scored as if it had not been counted, so belonging to the target earns it nothing.
 
     A null or empty text has the one end token. A repeated row counts each time. A null id is never in the target.
     With no target, the target model is uniform.
     """
-    vocabulary, n_words = _vocabulary(docs, min_word_share, text)
-    n_ids = _FIRST_WORD + len(vocabulary)
-    if order < 1 or n_ids**order >= 2**63:
-        raise ValueError(f"Cannot number n-grams of order {order} over {n_ids} tokens in 63 bits")
-    n_blocks = max(math.ceil((n_words + 2 * docs.count()) / block_tokens), 1)
+    if order < 1:
+        raise ValueError(f"The order must be at least 1, not {order}")
+    texts = encode_texts(docs, min_word_share, block_tokens, doc_id, text)
+    n_blocks = max(math.ceil(texts.total_length / block_tokens), 1)
 
-    tokens = per_text(partial(_encode, vocabulary=vocabulary), "tokens ARRAY<INT>", text)["tokens"]
     # Blocks are drawn once and stored, so that a task that is run again finds the same ones.
     block = f"INT(pmod(xxhash64(monotonically_increasing_id()), {n_blocks}))"
-    encoded = docs.select(*named(doc_id=F.col(doc_id), tokens=tokens))
-    encoded = materialize(encoded.select("*", *named(n_tokens="size(tokens) - 1L", block=block)), "tokens")
+    encoded = materialize(texts.rows.select("doc_id", "tokens", *named(n_tokens="n_words + 1", block=block)), "tokens")
     # A row of the target is marked by a twin without tokens, so that the join moves none.
     marks = encoded.drop("tokens").join(target_ids.select(F.col(doc_id).alias("doc_id")), "doc_id", "left_semi")
     marks = materialize(marks, "target-rows")
     n_tokens = {model: rows.agg(F.sum("n_tokens")).first()[0] or 0 for model, rows in zip(_MODELS, (marks, encoded))}
-    models = _Models(order, n_ids, prior_count, math.ceil(n_blocks * order / 4), n_tokens)
+    models = _Models(order, texts.n_known, texts.n_ids, prior_count, math.ceil(n_blocks * order / 4), n_tokens)
 
     def ask(block: pa.Table) -> pa.Table:
         return _count_block(_with_is_target(block), models)
@@ -100,41 +94,11 @@ def cross_entropy_difference(
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         return _score_block(_with_is_target(block), answers, models)
 
-    blocks = _evenly_by(encoded.unionByName(marks, allowMissingColumns=True), "block")
+    blocks = evenly_by(encoded.unionByName(marks, allowMissingColumns=True), "block")
     questions = blocks.applyInArrow(ask, f"{_MESSAGE}, ngrams BINARY")
-    answers = _evenly_by(questions, "shard").applyInArrow(_answer, _MESSAGE)
+    answers = evenly_by(questions, "shard").applyInArrow(_answer, _MESSAGE)
     schema = f"doc_id {encoded.schema['doc_id'].dataType.simpleString()}, {_SCORES}"
-    return blocks.cogroup(_evenly_by(answers, "block")).applyInArrow(score, schema)
-
-
-def _evenly_by(rows: DataFrame, number: str) -> GroupedData:
-    """Groups of equal size, dealt to the tasks in turn. Hashing would give some tasks several times their share."""
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionById(n_tasks, number).groupBy(number)
-
-
-def _vocabulary(docs: DataFrame, min_word_share: float, text: str) -> tuple[np.ndarray, int]:
-    """The hashes of the words of the vocabulary, most frequent first, and the number of all words."""
-    counts = flat_map_texts(docs, _count_words, "word BIGINT, n BIGINT", text, chunk_bytes=_COUNTING_CHUNK_BYTES)
-    counts = materialize(counts.groupBy("word").agg(*named(n="sum(n)")), "word-counts")
-    n_words = counts.agg(F.sum("n")).first()[0] or 0
-    frequent = counts.where(F.col("n") >= max(min_word_share * n_words, 2)).toArrow()
-    return frequent.sort_by([("n", "descending"), ("word", "ascending")])["word"].to_numpy().view(np.uint64), n_words
-
-
-def _count_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(Words(texts, CASELESS).hashes(), return_counts=True)
-
-
-def _encode(texts: pa.Array, vocabulary: np.ndarray) -> list[pa.Array]:
-    """Each text's token ids, from the start token to the end token."""
-    words = Words(texts, CASELESS)
-    bounds = arrays.bounds_of(words.counts + 2)
-    tokens = np.full(bounds[-1], _END, np.int32)
-    tokens[bounds[:-1]] = _START
-    places = pc.index_in(words.hashes(), pa.array(vocabulary)).fill_null(_UNKNOWN - _FIRST_WORD).to_numpy()
-    tokens[arrays.expand(bounds[:-1] + 1, words.counts)[1]] = _FIRST_WORD + places
-    return [arrays.to_lists(tokens, bounds)]
+    return blocks.cogroup(evenly_by(answers, "block")).applyInArrow(score, schema)
 
 
 def _with_is_target(block: pa.Table) -> pa.Table:
@@ -149,19 +113,24 @@ class _BlockNgrams:
     """
 
     def __init__(self, block: pa.Table, models: _Models):
-        tokens, self.bounds = arrays.from_lists(block["tokens"])
-        tokens = tokens.to_numpy()
+        tokens, self.bounds = varints.unpack(block["tokens"])
         self.row = arrays.owners(self.bounds)
         self.in_model = {"target": block["is_target"].to_numpy()[self.row], "background": np.ones(len(tokens), bool)}
         numbers, distinct, self.index = np.zeros(len(tokens), np.int64), [], []
-        for _ in range(models.order):
-            numbers = np.where(tokens == _START, numbers, np.roll(numbers, 1)) * models.n_ids + tokens
+        for length in range(1, models.order + 1):
+            before = np.where(tokens == START, numbers, np.roll(numbers, 1))
+            if models.n_ids**length <= _FIRST_HASH:
+                numbers = before * models.n_ids + tokens
+            else:
+                numbers = _FIRST_HASH + arrays.hash_pairs(arrays.mix(before), tokens).view(np.int64) % _FIRST_HASH
             found, index = np.unique(numbers, return_inverse=True)
             self.index.append(index + sum(map(len, distinct)))
             distinct.append(found)
         self.distinct = np.concatenate(distinct)
         self.shard = (arrays.mix(self.distinct) % np.uint64(models.n_shards)).astype(np.int32)
-        self.asking_order = np.argsort(self.shard.astype(np.min_scalar_type(models.n_shards)), kind="stable")
+        ascending = np.argsort(self.distinct, kind="stable")
+        by_shard = np.argsort(self.shard[ascending].astype(np.min_scalar_type(models.n_shards)), kind="stable")
+        self.asking_order = ascending[by_shard]
 
     def counts(self, model: str) -> np.ndarray:
         """How often each distinct n-gram occurs in the block's rows that the model is counted over."""
@@ -206,7 +175,8 @@ def _score_block(block: pa.Table, answers: pa.Table, models: _Models) -> pa.Tabl
         counts = [totals[index] - counted * own for index, own in zip(ngrams.index, own_counts)]
         n_others = models.n_tokens[model] - counted * n_tokens[ngrams.row]
         reserve = _UNIFORM_SHARE * n_others + 1
-        chance = (counts[0] + reserve / (models.n_ids - _END)) / (n_others + reserve)
+        # Besides a known word, a token can be the unknown word or the end.
+        chance = (counts[0] + reserve / (models.n_known + 2)) / (n_others + reserve)
         for shorter, longer in zip(counts, counts[1:]):
             chance = (longer + models.prior_count * chance) / (np.roll(shorter, 1) + models.prior_count)
         chance[ngrams.bounds[:-1]] = 1

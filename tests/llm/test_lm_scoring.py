@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from switchback.llm import arrays, varints
 from switchback.llm.lm_scoring import cross_entropy_difference
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing
+from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing, words
 
 
 def by_counting(ids: list, texts: list, target: set, order: int, min_share: float, prior: float) -> list[dict]:
@@ -58,6 +58,23 @@ def test_losses_do_not_depend_on_blocks_and_shards(spark, order, block_tokens):
     assert_same_rows(found, by_counting(ids, texts, set(target) - {None}, order, 0.004, 5.0))
 
 
+def test_a_word_seen_twice_is_known_among_millions(spark):
+    docs = documents(spark, ["ka " * 700_000] * 3 + ["rare pair", "rare pair once"])
+    found = rows_of(cross_entropy_difference(docs, documents(spark, [])))
+    # The empty target's model is uniform over three words, the unknown word and the end.
+    assert [row["target_loss"] for row in found] == pytest.approx([math.log2(5)] * 5)
+
+
+@pytest.mark.parametrize("order", [2, 9])
+def test_rare_words_are_matched_across_chunks_at_any_order(spark, order):
+    rng = random.Random(3)
+    texts = [" ".join(words(rng, 30, 900)) for _ in range(40)]
+    texts += texts[:4] + ODD_TEXTS
+    docs, ids = documents(spark, texts), [*range(len(texts))]
+    found = cross_entropy_difference(docs, docs.where("doc_id % 2 = 0"), order=order, prior_count=5.0, block_tokens=50)
+    assert_same_rows(found, by_counting(ids, texts, set(ids[::2]), order, 0, 5.0))
+
+
 def test_texts_like_the_target_score_lower_whatever_their_length(spark):
     rng, styles = random.Random(2), [["ka", "lo", "mi"], ["su", "te", "ran"]]
     texts = [prose(rng, 100, styles[number % 2]) for number in range(60)] + [prose(rng, 90_000, s) for s in styles]
