@@ -1,12 +1,13 @@
 """Allowing and blocking URLs: by a hand-written list, and by association rules mined from labelled URLs.
 
-Everything runs in the JVM. FP-growth proposes combinations of URL tokens that go with a verdict; those with
-enough support and confidence become rules, which URLs find through an inverted index.
+Everything runs in the JVM. FP-growth proposes combinations of URL tokens that go with a verdict, and counting level
+by level adds those of URLs too long for it. Combinations with enough support and confidence become rules, which
+URLs find through an inverted index.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -93,9 +94,9 @@ def mine_rules(
     `min_urls`. Confidence is their share among the URLs with those tokens. A rule is left out if a shorter one
     within it says the same. Repeated rows count once, and rows with a null count for nothing.
 
-    FP-growth lists every subset of a frequent basket, so a URL's basket holds only its `basket_tokens` most
-    telling frequent tokens. That also bounds the rules, to 2^basket_tokens / min_support. Their support and
-    confidence are then counted on all tokens of all labelled URLs.
+    FP-growth lists every subset of a frequent basket, so it is given only a URL's `basket_tokens` most telling
+    frequent tokens. The combinations of URLs that have more are counted level by level, over all their tokens.
+    So `basket_tokens` divides the work between the two searches, and does not change the rules.
     """
     examples = labelled.select("url", "verdict").dropna().distinct()
     examples = materialize(examples.select("*", url_tokens(F.col("url")).alias("url_tokens")), "labelled-urls")
@@ -113,10 +114,16 @@ def mine_rules(
         .where(f"size(antecedent) <= {max_rule_tokens}")
         .selectExpr("antecedent AS tokens", f"substr(consequent[0], {len(_VERDICT_ITEM) + 1}) AS verdict")
     )
-    proposed = materialize(proposed, "proposed-url-rules")
+    distinct = materialize(baskets.groupBy("url_tokens", *named(label="verdict")).count(), "distinct-url-baskets")
+    holds = (f"n / {n_examples} >= {double(min_support)}", f"n / total >= {double(min_confidence)}")
+    for more in _rules_of_long_baskets(distinct, basket_tokens, max_rule_tokens, *holds):
+        proposed = proposed.unionByName(more)
+    # Both searches may find a rule, with its tokens in different orders.
+    proposed = proposed.groupBy(F.sort_array("tokens"), "verdict").agg(*named(tokens="max(tokens)"))
+    proposed = materialize(proposed.select("tokens", "verdict"), "proposed-url-rules")
     n_right = "sum(IF(label = verdict, count, 0))"
     counted = (
-        _matches(baskets.groupBy("url_tokens", *named(label="verdict")).count(), proposed)
+        _matches(_spread(distinct), proposed)
         .groupBy("tokens", "verdict")
         .agg(*named(support=f"{n_right} / {n_examples}", confidence=f"{n_right} / sum(count)"))
     )
@@ -182,6 +189,40 @@ def _baskets(examples: DataFrame, min_urls: float, basket_tokens: int) -> DataFr
     )
 
 
+def _rules_of_long_baskets(
+    baskets: DataFrame, basket_tokens: int, max_rule_tokens: int, is_frequent: str, is_confident: str
+) -> Iterator[DataFrame]:
+    """For each number of `tokens`, the rules that lie within some basket of more than `basket_tokens`.
+
+    The two conditions are SQL over `total`, the URLs with a combination, and `n`, those of them with one verdict.
+    A combination is extended only while it is frequent with a verdict that it does not settle yet: otherwise every
+    longer one is too rare, or says the same. All baskets list their tokens in one order, so each arises once.
+    """
+    is_long = f"size(url_tokens) > {basket_tokens}"
+    if baskets.where(is_long).isEmpty():
+        return
+    start = named(is_long=is_long, tokens="CAST(array() AS ARRAY<STRING>)", rest="url_tokens")
+    step = named(tokens="array_append(tokens, token)", rest="slice(rest, place + 2, size(rest))")
+    rows = _spread(baskets).select("label", "count", *start)
+    for _ in range(max_rule_tokens):
+        rows = rows.selectExpr("*", "posexplode(rest) AS (place, token)").select("label", "count", "is_long", *step)
+        counts = (
+            rows.groupBy("tokens", *named(verdict="label"))
+            .agg(*named(n="sum(count)", is_long="bool_or(is_long)"))
+            .groupBy("tokens")
+            .agg(*named(total="sum(n)", verdicts="collect_list(struct(verdict, n, is_long))"))
+            .selectExpr("tokens", "total", "inline(verdicts)")
+        )
+        frequent = materialize(counts.where(f"is_long AND {is_frequent}"), "frequent-url-combinations")
+        yield frequent.where(is_confident).select("tokens", "verdict")
+        rows = rows.join(frequent.where(f"NOT ({is_confident})").select("tokens"), "tokens", "left_semi")
+
+
+def _spread(baskets: DataFrame) -> DataFrame:
+    """Baskets take few bytes and much work, so Spark would leave them to too few tasks."""
+    return baskets.repartition(int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "url_tokens")
+
+
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row with each rule whose `tokens` are all among its `url_tokens`.
 
