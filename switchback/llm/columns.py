@@ -14,11 +14,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from switchback.llm import arrays
+from switchback.session import use_small_batches
 
 # Working arrays take some dozen bytes for each byte of text. At this size they stay in the processor's cache.
 CHUNK_BYTES = 1 << 19
-# Texts reach Python in batches, which both sides hold twice over. Spark's default is 64 MB.
-BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 << 20
 ROW_KEY = ["key_a", "key_b"]
 
 # Takes the texts of a chunk as UTF-8 bytes, then any other columns; returns the columns of its result.
@@ -46,7 +45,7 @@ def per_text(
     function: ChunkFunction, schema: str, text: str, *others: Column, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:
     """A struct column with the result of `function` for each row. Columns not passed stay in the JVM."""
-    _use_small_batches(SparkSession.active())
+    use_small_batches(SparkSession.active())
     result_type = StructType.fromDDL(schema)
     fields = to_arrow_schema(result_type)
 
@@ -64,7 +63,7 @@ def flat_map_texts(
     rows: DataFrame, function: ChunkFunction, schema: str, text: str, *others: Column, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
     """The rows, any number of them, that `function` makes of each chunk."""
-    _use_small_batches(rows.sparkSession)
+    use_small_batches(rows.sparkSession)
     result_type = StructType.fromDDL(schema)
     fields = to_arrow_schema(result_type)
 
@@ -108,12 +107,6 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def _use_small_batches(spark: SparkSession) -> None:
-    """Results are computed later, so the setting has to stay. A session's own choice is left alone."""
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
-
-
 def _numbered(*columns: Column) -> list[Column]:
     return [column.alias(f"input_{number}") for number, column in enumerate(columns)]
 

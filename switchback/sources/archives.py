@@ -23,6 +23,7 @@ from switchback.functions.sql import named
 from switchback.operators.ordering import number_rows
 from switchback.schemas import GPX_FILE
 from switchback.scratch import materialize
+from switchback.session import use_small_batches
 from switchback.sources import filesystem
 from switchback.sources.folders import list_files, open_uri, with_content
 from switchback.sources.tables import use_all_cores
@@ -43,7 +44,8 @@ ENTRY = pa.schema(
     }
 )
 _ENTRIES_PER_BATCH = 1024
-_BYTES_PER_BATCH = 16 << 20
+# A batch exists several times over while it is built and sent, and a worker keeps that memory after its task.
+_BYTES_PER_BATCH = 1 << 20
 # An archive whose GPX members are larger than this is never held unpacked as a whole.
 _HELD_BYTES = 64 << 20
 
@@ -74,6 +76,7 @@ def read_gpx_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def unpack_archives(archives: DataFrame) -> DataFrame:
     """One row for each archive, with `damage` or `n_members`, and one for each GPX member of a sound archive."""
+    use_small_batches(archives.sparkSession)
     inputs = archives.selectExpr("archive_id", "archive_path", "unix_micros(uploaded_at) AS uploaded_us", "zip_bytes")
     return describe_entries(use_all_cores(inputs).mapInArrow(_unpack_batches, from_arrow_schema(ENTRY)))
 
@@ -159,7 +162,8 @@ def in_batches(entries: Iterable[dict], schema: pa.Schema) -> Iterator[pa.Record
 
 
 def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    archives = (archive for batch in batches for archive in batch.to_pylist())
+    """Archives are copied out of their batch one at a time."""
+    archives = (batch.slice(position, 1).to_pylist()[0] for batch in batches for position in range(len(batch)))
     entries = (row | entry for row in archives for entry in or_damage(partial(_unpack, row.pop("zip_bytes"))))
     return in_batches(entries, ENTRY)
 

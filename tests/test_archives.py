@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 import zipfile
 
 import pytest
@@ -16,6 +17,7 @@ from switchback.queries.enrichment import ACTIVITY_SUMMARY_SQL
 from switchback.schemas import FIX_KEY
 from switchback.scratch import materialize
 from switchback.sources.archives import (
+    _unpack_batches,
     gpx_members,
     latest_members,
     list_gpx_archives,
@@ -26,7 +28,7 @@ from switchback.sources.filesystem import qualified
 from switchback.sources.gpx import explode_gpx_points, parse_gpx_documents
 from switchback.sources.zip_files import unpack_archive_files
 from tests import brute_force
-from tests.building import deliver, frame, numbered
+from tests.building import arrow_table, deliver, frame, numbered, zip_of
 from tests.comparing import assert_same_rows, only, rows_of, sql_rows, table_rows, values
 from tests.odd_files import ODD_ARCHIVES
 
@@ -93,6 +95,31 @@ def test_one_export_beyond_the_limits_of_plain_zip_is_unpacked_by_several_tasks(
     assert stored == {f"{number}.gpx": (65_000 + number, 66) for number in range(1000)}
 
 
+def test_unpacking_holds_only_a_few_archives_of_a_batch():
+    zip_bytes = zip_of(("a.gpx", "x" * 100_000))
+    (batch,) = arrow_table("gpx_archives", [{"zip_bytes": zip_bytes}] * 300).to_batches()
+    tracemalloc.start()
+    try:
+        n_entries = sum(map(len, _unpack_batches(iter([batch]))))
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert n_entries == 600
+    assert peak_bytes < batch.nbytes / 10
+
+
+def test_archives_reach_python_in_small_batches(spark, monkeypatch):
+    def unpack_small_batches(batches):
+        for batch in batches:
+            if batch.nbytes > 8 << 20:
+                raise MemoryError(f"A batch of {batch.nbytes} bytes")
+            yield from _unpack_batches(iter([batch]))
+
+    monkeypatch.setattr("switchback.sources.archives._unpack_batches", unpack_small_batches)
+    rows = numbered([{"zip_bytes": zip_of(("a.gpx", "x" * 500_000))}] * 100, "archive_id")
+    assert gpx_members(unpack_archives(frame(spark.newSession(), "gpx_archives", rows))).count() == 100
+
+
 def test_winners_are_chosen_without_shuffling_content(spark, capsys):
     entries = materialize(unpack_archives(frame(spark, "gpx_archives", ODD_ARCHIVES)), "entries")
     latest_members(gpx_members(entries)).explain()
